@@ -240,7 +240,7 @@ SELECT city, state, CAST(SUM(quantity) AS BIGINT) AS units, {REVENUE} AS revenue
        COUNT(DISTINCT order_id) AS orders
 FROM report_lines GROUP BY city, state"""
 
-PRODUCT_REVENUE_SQL = CLEAN_LINES_CTE + f"""
+PRODUCT_REVENUE_2019_SQL = CLEAN_LINES_CTE + f"""
 SELECT product, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS units, {REVENUE} AS revenue,
        COUNT(DISTINCT order_id) AS orders
 FROM report_lines GROUP BY product"""
