@@ -237,3 +237,15 @@ SELECT
      SELECT 1 FROM credits c WHERE c.title = r.title AND c.year = r.year)) AS unmatched_ratings,
   (SELECT COUNT(*) FROM (SELECT DISTINCT title, year FROM credits c WHERE year IS NOT NULL AND NOT EXISTS (
      SELECT 1 FROM ratings r WHERE r.title = c.title AND r.year = c.year)) f) AS unrated_films"""
+
+
+def costar_components(spark, tables_dir):
+    return films.costar_components(typed_credits(spark, tables_dir))
+
+
+def costar_distance(spark, tables_dir):
+    return films.costar_distance(typed_credits(spark, tables_dir))
+
+
+def actor_pagerank(spark, tables_dir):
+    return films.actor_pagerank(typed_credits(spark, tables_dir))

@@ -318,3 +318,37 @@ def film_analysis(credits: DataFrame, ratings: DataFrame, k: int = 3) -> FilmAna
         best_film_cast=best_film_cast(credits, winners),
         top_costar_pairs=top_costar_pairs(credits, k),
     )
+
+
+# ---------------------------------------------------------------- the co-star graph
+
+def costar_components(credits: DataFrame) -> DataFrame:
+    """(actor, component): each actor with the smallest actor name of its connected
+    group of co-stars; an actor without co-stars is alone."""
+    from tablekit.operators.graph import connected_components
+
+    return connected_components(credits, FILM, "actor").select(F.col("item").alias("actor"), "component")
+
+
+def most_credited_actor(credits: DataFrame) -> str | None:
+    """The actor with the most distinct films, ties to the smallest name."""
+    row = top_k(actor_film_counts(credits), [F.col("films").desc(), F.col("actor").asc()], 1).first()
+    return row["actor"] if row else None
+
+
+def costar_distance(credits: DataFrame, source: str | None = None) -> DataFrame:
+    """(actor, hops): fewest co-star steps from ``source`` (by default the most credited
+    actor) to every reachable actor, the source included with 0."""
+    from tablekit.operators.graph import hop_distances
+
+    start = source if source is not None else most_credited_actor(credits)
+    if start is None:
+        return credits.sparkSession.createDataFrame([], "actor string, hops int")
+    return hop_distances(credits, FILM, "actor", start).select(F.col("item").alias("actor"), "hops")
+
+
+def actor_pagerank(credits: DataFrame, damping: float = 0.85) -> DataFrame:
+    """(actor, rank): PageRank of every actor in the co-star graph; ranks sum to 1."""
+    from tablekit.operators.graph import pagerank
+
+    return pagerank(credits, FILM, "actor", damping).select(F.col("item").alias("actor"), "rank")
