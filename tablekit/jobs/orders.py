@@ -314,3 +314,100 @@ LATE_LINES_BY_FILE_SQL = CLEAN_LINES_CTE + """
 SELECT file_name, COUNT(*) AS lines, CAST(SUM(CASE WHEN late THEN 1 ELSE 0 END) AS BIGINT) AS late_lines,
        MAX(CASE WHEN late THEN epoch_us(received_at - order_ts) / 86400000000.0 END) AS max_delay_days
 FROM flagged GROUP BY file_name"""
+
+ORDER_TIME_PARSE_SQL = r"""
+WITH d AS (SELECT DISTINCT order_date FROM order_lines WHERE order_date IS NOT NULL),
+t AS (
+  SELECT order_date,
+         regexp_extract(order_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}) ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?$',
+                        ['m', 'd', 'y', 'h', 'mi', 's']) AS tp
+  FROM d)
+SELECT order_date,
+       CASE WHEN regexp_full_match(order_date, '([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}) ([0-9]{1,2}):([0-9]{2})(:[0-9]{2})?')
+                 AND CAST(CASE WHEN tp.s = '' THEN '0' ELSE tp.s END AS INTEGER) < 60
+            THEN try(make_timestamp(
+                   CASE WHEN length(tp.y) = 4 THEN CAST(tp.y AS INTEGER)
+                        WHEN CAST(tp.y AS INTEGER) < 69 THEN 2000 + CAST(tp.y AS INTEGER)
+                        ELSE 1900 + CAST(tp.y AS INTEGER) END,
+                   CAST(tp.m AS INTEGER), CAST(tp.d AS INTEGER), CAST(tp.h AS INTEGER), CAST(tp.mi AS INTEGER),
+                   CAST(CASE WHEN tp.s = '' THEN '0' ELSE tp.s END AS INTEGER))) END AS order_ts
+FROM t"""
+
+PUBLISH_ORDER_LINES_SQL = CLEAN_ORDER_LINES_SQL
+SALES_REPORTS_SQL = MONTHLY_REVENUE_SQL
+REFRESH_LATE_PARTITIONS_SQL = CLEAN_ORDER_LINES_SQL
+
+# Raw lines with their first rejection reason (NULL when accepted).
+QUARANTINE_ORDER_LINES_SQL = r"""
+WITH t AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(quantity, '[+-]?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END AS q,
+    CASE WHEN regexp_full_match(price, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(price AS DOUBLE) END AS p,
+    regexp_extract(order_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}) ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?$',
+                   ['m', 'd', 'y', 'h', 'mi', 's']) AS tp
+  FROM order_lines
+), d AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(order_date, '([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}) ([0-9]{1,2}):([0-9]{2})(:[0-9]{2})?')
+              AND CAST(CASE WHEN tp.s = '' THEN '0' ELSE tp.s END AS INTEGER) < 60
+         THEN try(make_timestamp(
+                CASE WHEN length(tp.y) = 4 THEN CAST(tp.y AS INTEGER)
+                     WHEN CAST(tp.y AS INTEGER) < 69 THEN 2000 + CAST(tp.y AS INTEGER)
+                     ELSE 1900 + CAST(tp.y AS INTEGER) END,
+                CAST(tp.m AS INTEGER), CAST(tp.d AS INTEGER), CAST(tp.h AS INTEGER), CAST(tp.mi AS INTEGER),
+                CAST(CASE WHEN tp.s = '' THEN '0' ELSE tp.s END AS INTEGER))) END AS ts
+  FROM t
+), r AS (
+  SELECT order_id, product, quantity, price, order_date, address, received_at, file_name,
+    CASE WHEN order_id IS NULL AND product IS NULL AND quantity IS NULL AND price IS NULL AND order_date IS NULL AND address IS NULL THEN 'blank'
+         WHEN order_id = 'Order ID' THEN 'header'
+         WHEN order_id IS NULL OR product IS NULL OR quantity IS NULL OR price IS NULL OR order_date IS NULL OR address IS NULL THEN 'missing_field'
+         WHEN q IS NULL THEN 'bad_quantity'
+         WHEN p IS NULL THEN 'bad_price'
+         WHEN ts IS NULL THEN 'bad_date' END AS reason
+  FROM d
+)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+ORDER_LINES_QUALITY_BY_FILE_SQL = QUARANTINE_ORDER_LINES_SQL.replace(
+    "SELECT * FROM r WHERE reason IS NOT NULL", ""
+).replace("         WHEN ts IS NULL THEN 'bad_date' END AS reason", "         END AS reason, ts") + """
+, k AS (
+  SELECT *, CASE WHEN reason = 'blank' THEN 'blank' WHEN reason = 'header' THEN 'header'
+                 WHEN reason = 'missing_field' THEN 'incomplete' WHEN reason IS NOT NULL THEN 'bad_number' ELSE 'clean' END AS k
+  FROM r),
+  rep AS (SELECT file_name, SUM(n - 1) AS repeated FROM (
+    SELECT file_name, COUNT(*) AS n FROM order_lines
+    GROUP BY order_id, product, quantity, price, order_date, address, received_at, file_name) g GROUP BY file_name)
+SELECT k.file_name, COUNT(*) AS lines,
+  COUNT(*) FILTER (WHERE k = 'header') AS header_lines, COUNT(*) FILTER (WHERE k = 'blank') AS blank_lines,
+  COUNT(*) FILTER (WHERE k = 'incomplete') AS incomplete_lines, COUNT(*) FILTER (WHERE k = 'bad_number') AS bad_number_lines,
+  COUNT(*) FILTER (WHERE k = 'clean') AS clean_lines, COUNT(*) FILTER (WHERE k = 'clean' AND ts IS NULL) AS bad_date_lines,
+  CAST(MAX(rep.repeated) AS BIGINT) AS repeated_lines
+FROM k JOIN rep ON rep.file_name = k.file_name GROUP BY k.file_name"""
+
+STREAM_CLEAN_ORDER_LINES_SQL = CLEAN_ORDER_LINES_SQL
+STREAM_DEDUP_ORDER_LINES_SQL = DEDUP_ORDER_LINES_SQL
+
+STREAM_PRODUCT_TOTALS_SQL = CLEAN_LINES_CTE + f"""
+SELECT product, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS units, {REVENUE} AS revenue
+FROM clean_lines GROUP BY product"""
+
+STREAM_LATE_LINES_SQL = CLEAN_LINES_CTE + """
+SELECT order_id, product, order_ts, received_at, file_name, epoch_us(received_at - order_ts) / 86400000000.0 AS delay_days
+FROM clean_lines WHERE order_ts IS NOT NULL AND epoch_us(received_at - order_ts) / 86400000000.0 > 7"""
+
+# Files arrive in name order; a file's lines ordered before (latest time of all earlier
+# files minus 24 hours) are dropped.
+STREAM_HOURLY_REVENUE_SQL = CLEAN_LINES_CTE + f"""
+, per_file AS (
+  SELECT file_name, MAX(order_ts) AS mx FROM (SELECT DISTINCT file_name FROM order_lines) f
+  LEFT JOIN clean_lines USING (file_name) GROUP BY file_name),
+  marks AS (
+  SELECT file_name, MAX(mx) OVER (ORDER BY file_name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 24 HOUR AS wm
+  FROM per_file)
+SELECT date_trunc('hour', order_ts) AS window_start, date_trunc('hour', order_ts) + INTERVAL 1 HOUR AS window_end,
+       COUNT(*) AS lines, {REVENUE} AS revenue
+FROM clean_lines JOIN marks USING (file_name)
+WHERE order_ts IS NOT NULL AND (wm IS NULL OR order_ts >= wm)
+GROUP BY 1, 2"""

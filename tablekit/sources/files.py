@@ -108,3 +108,21 @@ def sql_over_views(spark: SparkSession, text: str, tables: Mapping[str, DataFram
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(text)
+
+
+def _type_name(data_type) -> str:
+    name = data_type.simpleString()
+    return name if name in ("int", "bigint", "double") else "string"
+
+
+def infer_csv_types(spark: SparkSession, path: str, columns: int | None = None) -> DataFrame:
+    """(position, column, type) for each column of CSV files read together with a header.
+
+    Spark's inference pass reads every value of every file (no sampling); a column is
+    ``int`` or ``bigint`` when all non-empty values are whole numbers of that range,
+    ``double`` when all are decimal numbers, and ``string`` otherwise.
+    """
+    schema = scan_csv(spark, path, header=True, infer=True, samplingRatio=1.0).schema
+    fields = schema.fields[:columns] if columns else schema.fields
+    rows = [(i + 1, f.name, _type_name(f.dataType)) for i, f in enumerate(fields)]
+    return spark.createDataFrame(rows, "position int, column string, type string")
