@@ -62,33 +62,32 @@ def address_parts(col) -> dict[str, Column]:
     }
 
 
-def parse_order_time_ntz(col) -> Column:
-    """Wall-clock order time as TIMESTAMP_NTZ, or NULL for impossible dates and junk."""
-    c = as_column(col)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, ORDER_TIME_TEXT, i)
-
-    year_text = part(3)
-    short_year = year_text.try_cast("int")
-    year = F.when(F.length(year_text) == 4, short_year).otherwise(
-        F.when(short_year < CENTURY_PIVOT, short_year + 2000).otherwise(short_year + 1900)
-    )
-    seconds = F.when(part(6) == "", F.lit(0)).otherwise(part(6).try_cast("int"))
-    stamp = F.try_make_timestamp_ntz(
-        year,
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
-        part(4).try_cast("int"),
-        part(5).try_cast("int"),
-        seconds,
-    )
-    return F.when(c.rlike(ORDER_TIME_TEXT) & (seconds < 60), stamp)
+# Accepted layouts, tried in this order; the regular expression above admits exactly
+# these shapes.
+SHORT_YEAR_FORMATS = ("M/d/yy H:mm", "M/d/yy H:mm:ss")
+LONG_YEAR_FORMATS = ("M/d/yyyy H:mm", "M/d/yyyy H:mm:ss")
 
 
 def parse_order_time(col) -> Column:
-    """Order time as a TIMESTAMP holding the written wall-clock time in the session zone."""
-    return parse_order_time_ntz(col).cast("timestamp")
+    """Order time as a TIMESTAMP holding the written wall-clock time in the session zone,
+    or NULL for impossible dates or times and for other text.
+
+    One regular-expression check admits the layout; Spark's strict datetime parser then
+    reads the fields and rejects impossible values such as 30 February or second 60.
+    Two-digit years are placed in 1969 to 2068. The expression stays cheap where the
+    optimizer evaluates it more than once, as in a pushed-down filter on the year.
+    Assumes the session's default (non-legacy) time-parser policy.
+    """
+    c = as_column(col)
+    short = F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in SHORT_YEAR_FORMATS])
+    long = F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in LONG_YEAR_FORMATS])
+    pivoted = F.when(F.year(short) >= 2000 + CENTURY_PIVOT, short - F.expr("INTERVAL 100 YEARS")).otherwise(short)
+    return F.when(c.rlike(ORDER_TIME_TEXT), F.coalesce(pivoted, long))
+
+
+def parse_order_time_ntz(col) -> Column:
+    """Wall-clock order time as TIMESTAMP_NTZ."""
+    return parse_order_time(col).cast("timestamp_ntz")
 
 
 def valid_double(col) -> Column:
