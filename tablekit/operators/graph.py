@@ -111,19 +111,24 @@ def pagerank(
     vertices = members.select("item").distinct().join(degree, "item", "left").fillna({"deg": 0})
     n = vertices.count()
     ranks = vertices.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    dangling = ranks.where(F.col("deg") == 0).count() / n
     base = (1.0 - damping) / n
     for i in range(1, max_rounds + 1):
-        dangling = ranks.where(F.col("deg") == 0).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         share = ranks.where(F.col("deg") > 0).select(F.col("item").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
         incoming = edges.join(share, "src").groupBy(F.col("dst").alias("item")).agg(F.sum("share").alias("incoming"))
         updated = ranks.select("item", "deg", F.col("rank").alias("old")).join(incoming, "item", "left").select(
             "item",
             "deg",
             "old",
-            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("incoming"), F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
+            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
         )
         updated = updated.checkpoint(eager=True) if i % checkpoint_every == 0 else updated.persist()
-        change = updated.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        # One job per round: the change since the last round and the rank held by items
+        # without neighbours, which the next round spreads evenly.
+        change, dangling = updated.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)),
+        ).first()
         ranks.unpersist()
         ranks = updated.select("item", "deg", "rank")
         if change is not None and change < tolerance:
