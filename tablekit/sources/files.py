@@ -110,19 +110,44 @@ def sql_over_views(spark: SparkSession, text: str, tables: Mapping[str, DataFram
     return spark.sql(text)
 
 
-def _type_name(data_type) -> str:
-    name = data_type.simpleString()
-    return name if name in ("int", "bigint", "double") else "string"
+# Value shapes used to name a column's type.
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
 def infer_csv_types(spark: SparkSession, path: str, columns: int | None = None) -> DataFrame:
     """(position, column, type) for each column of CSV files read together with a header.
 
-    Spark's inference pass reads every value of every file (no sampling); a column is
-    ``int`` or ``bigint`` when all non-empty values are whole numbers of that range,
-    ``double`` when all are decimal numbers, and ``string`` otherwise.
+    Every field is read as text, so header lines repeated inside the files stay data
+    rows (Spark's own inference would silently skip them), and one aggregate pass over
+    all values names each column: ``int`` when every non-empty value is a whole number
+    within 32 bits, ``bigint`` within 64 bits, ``double`` when every one is a decimal
+    number, otherwise ``string`` (also for a column without values).
     """
-    schema = scan_csv(spark, path, header=True, infer=True, samplingRatio=1.0).schema
-    fields = schema.fields[:columns] if columns else schema.fields
-    rows = [(i + 1, f.name, _type_name(f.dataType)) for i, f in enumerate(fields)]
-    return spark.createDataFrame(rows, "position int, column string, type string")
+    text = spark.read.csv(path, header=True, inferSchema=False)
+    names = text.columns[:columns] if columns else text.columns
+    checks = []
+    for i, name in enumerate(names):
+        v = F.col(f"`{name}`")
+        whole = v.rlike(WHOLE_NUMBER)
+        checks += [
+            F.count(v).alias(f"n{i}"),
+            F.bool_and(F.when(v.isNotNull(), whole & v.try_cast("int").isNotNull())).alias(f"i{i}"),
+            F.bool_and(F.when(v.isNotNull(), whole & v.try_cast("long").isNotNull())).alias(f"l{i}"),
+            F.bool_and(F.when(v.isNotNull(), v.rlike(DECIMAL_NUMBER))).alias(f"d{i}"),
+        ]
+    flags = text.agg(*checks)
+    per_column = [
+        F.struct(
+            F.lit(i + 1).alias("position"),
+            F.lit(name).alias("column"),
+            F.when(F.col(f"n{i}") == 0, "string")
+            .when(F.col(f"i{i}"), "int")
+            .when(F.col(f"l{i}"), "bigint")
+            .when(F.col(f"d{i}"), "double")
+            .otherwise("string")
+            .alias("type"),
+        )
+        for i, name in enumerate(names)
+    ]
+    return flags.select(F.explode(F.array(*per_column)).alias("c")).select("c.position", "c.column", "c.type")

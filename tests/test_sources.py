@@ -43,10 +43,17 @@ def test_order_exports_folder(spark, scratch):
 def test_infer_csv_types(spark, scratch):
     write(f"{scratch}/a.csv", "i,b,d,s\n1,3000000000,1.5,x\n2,4,2,y\n")
     write(f"{scratch}/b.csv", "i,b,d,s\n,5,3,\n")
+    write(f"{scratch}/c.csv", "i,b,d,s\n,,,\n")
     got = rows(infer_csv_types(spark, scratch))
     assert got == [(1, "i", "int"), (2, "b", "bigint"), (3, "d", "double"), (4, "s", "string")]
 
 
+def test_infer_csv_types_keeps_repeated_headers(spark, scratch):
+    write(f"{scratch}/a.csv", "n,m\n1,2\nn,m\n3,4\n")
+    write(f"{scratch}/b.csv", "n,m\n5,\n")
+    assert rows(infer_csv_types(spark, scratch, columns=1)) == [(1, "n", "string")]
+
+
 def test_tsv_positional_and_unclosed_quote(spark, scratch):
     write(f"{scratch}/c.tsv", "Zoë Ann\tThe \"Long Night\t 1999 \nBob\tPlain\t1999.0\n")
     quoted = rows(scan_tsv(spark, f"{scratch}/c.tsv", ["actor", "title", "year"], quote=""))
