@@ -63,6 +63,19 @@ def join_on_key(credits: DataFrame, ratings: DataFrame, key: str = "title") -> D
     return left.join(right, key, "inner").select(key, "actor", "credit_year", "rating", "rating_year")
 
 
+@dataclass
+class KeyJoin:
+    credits_preview: DataFrame
+    ratings_preview: DataFrame
+    joined: DataFrame
+
+
+def preview_and_join(credits: DataFrame, ratings: DataFrame, key: str = "title", n: int = 5) -> KeyJoin:
+    """The file preview job: the first ``n`` rows of each input (read from the first
+    partitions only, without a sort) and the two inputs joined on ``key``."""
+    return KeyJoin(credits.limit(n), ratings.limit(n), join_on_key(credits, ratings, key))
+
+
 def best_film_per_year(credits: DataFrame, ratings: DataFrame) -> DataFrame:
     """(year, title, rating): per year, the highest valid rating among films with at least
     one credit; ties go to the smallest title.

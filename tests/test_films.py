@@ -145,3 +145,13 @@ def test_top_actors_by_avg_rating(spark):
     ratings = spark.createDataFrame([(float(i + 1), f"f{i}", "2000") for i in range(5)] + [(5.0, "f0", "2000")], RATINGS)
     got = [tuple(r) for r in films.top_actors_by_avg_rating(films.type_credits(credits), films.type_ratings(ratings), 5, 20).collect()]
     assert got == [("x", 5, pytest.approx(3.4)), ("y", 5, pytest.approx(3.4))]
+
+
+def test_preview_and_join(film_tables):
+    credits, ratings = film_tables
+    result = films.preview_and_join(credits, ratings, "title", 5)
+    assert result.credits_preview.count() == 5 and result.ratings_preview.count() == 5
+    # remakes pair with every rating of the same title, whatever the year
+    dawn = result.joined.where("title = 'Dawn'").collect()
+    assert len(dawn) == 4 * 3
+    assert {(r["credit_year"], r["rating_year"]) for r in dawn} == {(1999, 1999), (2005, 1999), (1999, 2005), (2005, 2005)}
