@@ -411,3 +411,26 @@ SELECT date_trunc('hour', order_ts) AS window_start, date_trunc('hour', order_ts
 FROM clean_lines JOIN marks USING (file_name)
 WHERE order_ts IS NOT NULL AND (wm IS NULL OR order_ts >= wm)
 GROUP BY 1, 2"""
+
+
+def order_value_histogram(spark, tables_dir):
+    return orders.order_value_histogram(report_lines(spark, tables_dir))
+
+
+def city_month_units(spark, tables_dir):
+    return orders.city_month_units(report_lines(spark, tables_dir))
+
+
+CITY_MONTH_UNITS_SQL = CLEAN_LINES_CTE + "SELECT city, state, " + ", ".join(
+    f"CAST(coalesce(SUM(quantity) FILTER (WHERE month = {m}), 0) AS BIGINT) AS m{m:02d}" for m in range(1, 13)
+) + " FROM report_lines GROUP BY city, state"
+
+ORDER_VALUE_HISTOGRAM_SQL = CLEAN_LINES_CTE + f"""
+, v AS (SELECT order_id, {REVENUE} AS x FROM report_lines GROUP BY order_id),
+r AS (SELECT CASE WHEN MIN(x) = MAX(x) THEN MIN(x) - 0.5 ELSE MIN(x) END AS lo,
+             CASE WHEN MIN(x) = MAX(x) THEN MAX(x) + 0.5 ELSE MAX(x) END AS hi FROM v),
+b AS (SELECT CAST(range AS INTEGER) AS bin FROM range(20)),
+c AS (SELECT CAST(least(floor((x - lo) / ((hi - lo) / 20)), 19) AS INTEGER) AS bin, COUNT(*) AS n FROM v, r GROUP BY 1)
+SELECT b.bin, lo + b.bin * ((hi - lo) / 20) AS lower, lo + b.bin * ((hi - lo) / 20) + (hi - lo) / 20 AS upper,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM b CROSS JOIN r LEFT JOIN c ON c.bin = b.bin WHERE r.lo IS NOT NULL"""

@@ -46,6 +46,13 @@ def type_ratings(raw: DataFrame) -> DataFrame:
     return raw.select(F.col("rating").cast("double").alias("rating"), "title", parse_year_text("year").alias("year"))
 
 
+def film_keys(df: DataFrame) -> DataFrame:
+    """Distinct (title, year) keys with a year. De-duplicating before a semi or anti join
+    is a map-side-combined aggregate, so a film with thousands of rows sends one key to
+    the join instead of all of its rows."""
+    return df.where(F.col("year").isNotNull()).select(*FILM).distinct()
+
+
 def credit_rating_join(credits: DataFrame, ratings: DataFrame) -> DataFrame:
     """(title, year, actor, rating): every credit paired with every rating of its film."""
     return credits.join(ratings, FILM, "inner").select("title", "year", "actor", "rating")
@@ -88,7 +95,7 @@ def best_film_per_year(credits: DataFrame, ratings: DataFrame) -> DataFrame:
         ratings.where(F.col("year").isNotNull())
         .withColumn("rating", valid_double("rating"))
         .where(F.col("rating").isNotNull())
-        .join(credits.select(*FILM), FILM, "left_semi")
+        .join(film_keys(credits), FILM, "left_semi")
     )
     best = F.min(F.struct((-F.col("rating")).alias("neg"), F.col("title").alias("title")))
     return candidates.groupBy("year").agg(best.alias("b")).select(
@@ -123,18 +130,19 @@ def high_rated_credits(joined: DataFrame, above: float = 7.0) -> DataFrame:
 
 def film_max_rating(ratings: DataFrame) -> DataFrame:
     """(year, title, rating): highest valid rating of every rated film, sorted by year with
-    the NULL year first; NULL when a film only has NULL or NaN ratings."""
+    the NULL year first; NULL when a film only has NULL or NaN ratings. Titles order the
+    rows within a year, which lets the range partitioner split a busy year."""
     return (
         ratings.groupBy("year", "title")
         .agg(F.max(valid_double("rating")).alias("rating"))
-        .orderBy(F.col("year").asc_nulls_first())
+        .orderBy(F.col("year").asc_nulls_first(), F.col("title"))
     )
 
 
 # Same question in SQL over views named credits and ratings.
 FILM_MAX_RATING_VIEW_SQL = """
 SELECT year, title, MAX(CASE WHEN NOT isnan(rating) THEN rating END) AS rating
-FROM ratings GROUP BY year, title ORDER BY year ASC NULLS FIRST
+FROM ratings GROUP BY year, title ORDER BY year ASC NULLS FIRST, title
 """
 ACTOR_AVG_RATING_VIEW_SQL = """
 SELECT c.actor,
@@ -170,13 +178,13 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
 
 def ratings_without_credits(credits: DataFrame, ratings: DataFrame) -> DataFrame:
     """Rating rows whose film has no credit row; NULL years never match, so they are listed."""
-    return ratings.join(credits.select(*FILM), FILM, "left_anti").select("rating", "title", "year")
+    return ratings.join(film_keys(credits), FILM, "left_anti").select("rating", "title", "year")
 
 
 def films_without_ratings(credits: DataFrame, ratings: DataFrame) -> DataFrame:
     """(title, year, actors): credited films with a year that no rating row matches."""
     films = credits.where(F.col("year").isNotNull()).groupBy(*FILM).agg(F.count_distinct("actor").alias("actors"))
-    return films.join(ratings.select(*FILM), FILM, "left_anti").select("title", "year", "actors")
+    return films.join(film_keys(ratings), FILM, "left_anti").select("title", "year", "actors")
 
 
 def actor_film_counts(credits: DataFrame) -> DataFrame:

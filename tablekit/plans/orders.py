@@ -455,3 +455,27 @@ def late_lines_by_file(raw: DataFrame) -> DataFrame:
         F.sum(late.cast("long")).alias("late_lines"),
         F.max(F.when(late, delay)).cast("double").alias("max_delay_days"),
     )
+
+
+def order_value_histogram(lines: DataFrame, bins: int = 20) -> DataFrame:
+    """(bin, lower, upper, count): equal-width histogram of order values (the sum of
+    quantity times price over an order's lines), the last bin holding the maximum."""
+    from tablekit.operators.profiling import equal_width_histogram
+
+    values = lines.groupBy("order_id").agg(exact_sum(line_value()).alias("value"))
+    return equal_width_histogram(values, "value", bins)
+
+
+MONTHS = tuple(range(1, 13))
+
+
+def city_month_units(lines: DataFrame) -> DataFrame:
+    """One row per (city, state) with the units sold in each month as columns m01 to m12.
+
+    The month list is fixed, so the pivot needs no pass to discover its values and runs
+    as one aggregation combined map-side.
+    """
+    wide = lines.groupBy("city", "state").pivot("month", list(MONTHS)).agg(F.sum("quantity").cast("long"))
+    return wide.select(
+        "city", "state", *[F.coalesce(F.col(str(m)), F.lit(0)).cast("long").alias(f"m{m:02d}") for m in MONTHS]
+    )
