@@ -115,7 +115,7 @@ def film_analysis(spark, tables_dir):
     return films.film_analysis(*_both(spark, tables_dir)).top_costar_pairs
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in plain SQL (DuckDB)
 
 # Typed credits and ratings as CTEs named credits and ratings.
 TYPED_FILMS_CTE = r"""

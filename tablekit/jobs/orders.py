@@ -156,7 +156,7 @@ def refresh_late_partitions(spark, tables_dir):
     return store.refresh_late_partitions(spark, raw_lines(spark, tables_dir), target)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in plain SQL (DuckDB)
 
 # Clean order lines, as a CTE named clean_lines over the order_lines table.
 CLEAN_LINES_CTE = r"""

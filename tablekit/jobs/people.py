@@ -22,7 +22,7 @@ def people_flag_mismatch(spark, tables_dir):
     return people.people_flag_mismatch(_people(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in plain SQL (DuckDB)
 
 ENRICH_PEOPLE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY name, age NULLS FIRST, city NULLS FIRST) - 1 AS BIGINT) AS id,

@@ -38,7 +38,7 @@ def staff_sales_by_city(spark, tables_dir):
     return staff.staff_sales_by_city(staff.clean_staff_sales(_staff(spark, tables_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in plain SQL (DuckDB)
 
 NULLS = "(CAST(name IS NULL AS INTEGER) + CAST(units IS NULL AS INTEGER) + CAST(amount IS NULL AS INTEGER) " \
         "+ CAST(city IS NULL AS INTEGER) + CAST(code IS NULL AS INTEGER))"

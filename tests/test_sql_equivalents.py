@@ -1,4 +1,4 @@
-"""Each job that has reference SQL beside it must return the same rows as DuckDB does
+"""Each job that has equivalent SQL beside it must return the same rows as DuckDB does
 over the same tables."""
 
 import glob
@@ -46,7 +46,7 @@ def duck(tables):
 
 
 @pytest.mark.parametrize("module, job, sql", list(cases()))
-def test_job_matches_reference_sql(spark, tables, duck, module, job, sql):
+def test_job_matches_equivalent_sql(spark, tables, duck, module, job, sql):
     got = [tuple(norm(x) for x in r) for r in getattr(module, job)(spark, tables).collect()]
     expected = [tuple(norm(x) for x in r) for r in duck.execute(sql).fetchall()]
     assert ordered(got) == ordered(expected)
