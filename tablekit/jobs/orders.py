@@ -434,3 +434,18 @@ c AS (SELECT CAST(least(floor((x - lo) / ((hi - lo) / 20)), 19) AS INTEGER) AS b
 SELECT b.bin, lo + b.bin * ((hi - lo) / 20) AS lower, lo + b.bin * ((hi - lo) / 20) + (hi - lo) / 20 AS upper,
        CAST(coalesce(c.n, 0) AS BIGINT) AS count
 FROM b CROSS JOIN r LEFT JOIN c ON c.bin = b.bin WHERE r.lo IS NOT NULL"""
+
+DESCRIBE_ORDER_LINES_SQL = CLEAN_LINES_CTE + """
+, f AS (SELECT CAST(quantity AS DOUBLE) AS q, price AS p, quantity * price AS v FROM report_lines),
+s AS (SELECT COUNT(q) AS cq, AVG(q) AS mq, stddev_samp(q) AS sq, MIN(q) AS lq, quantile_cont(q, [0.25, 0.5, 0.75]) AS qq, MAX(q) AS hq,
+             COUNT(p) AS cp, AVG(p) AS mp, stddev_samp(p) AS sp, MIN(p) AS lp, quantile_cont(p, [0.25, 0.5, 0.75]) AS qp, MAX(p) AS hp,
+             COUNT(v) AS cv, AVG(v) AS mv, stddev_samp(v) AS sv, MIN(v) AS lv, quantile_cont(v, [0.25, 0.5, 0.75]) AS qv, MAX(v) AS hv
+      FROM f)
+SELECT 'count' AS statistic, CAST(cq AS DOUBLE) AS quantity, CAST(cp AS DOUBLE) AS price, CAST(cv AS DOUBLE) AS line_value FROM s
+UNION ALL SELECT 'mean', mq, mp, mv FROM s
+UNION ALL SELECT 'std', sq, sp, sv FROM s
+UNION ALL SELECT 'min', lq, lp, lv FROM s
+UNION ALL SELECT '25%', qq[1], qp[1], qv[1] FROM s
+UNION ALL SELECT '50%', qq[2], qp[2], qv[2] FROM s
+UNION ALL SELECT '75%', qq[3], qp[3], qv[3] FROM s
+UNION ALL SELECT 'max', hq, hp, hv FROM s"""
