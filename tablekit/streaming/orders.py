@@ -125,6 +125,11 @@ def read_product_totals(spark: SparkSession, out: str) -> DataFrame:
     return versions.groupBy("product").agg(latest.alias("t")).select("product", "t.lines", "t.units", "t.revenue")
 
 
+BATCH_OUTPUT_SCHEMA = (
+    "window_start timestamp, window_end timestamp, lines bigint, revenue decimal(38,6), max_ts timestamp, batch_id bigint"
+)
+
+
 def hourly_revenue_to_store(
     lines: DataFrame,
     out: str,
@@ -135,32 +140,44 @@ def hourly_revenue_to_store(
 ) -> StreamingQuery:
     """Hourly (lines, revenue) windows by order time, with an event-time watermark.
 
-    When a file arrives, the watermark is the latest order time of all earlier files minus
-    ``delay``; its lines ordered before the watermark are dropped and never counted. The
-    watermark is kept per batch next to the output (one row per batch), so a batch that is
-    replayed after a restart sees exactly the watermark it saw the first time and
-    overwrites its own output folder.
+    Read the input with one file per trigger: when a file arrives, the watermark is the
+    latest order time of all earlier files minus ``delay``, and its lines ordered before
+    the watermark are dropped and never counted. Each batch writes, in one job, its
+    partial windows plus one row holding its latest order time under its batch id, so a
+    batch replayed after a restart sees exactly the watermark it saw the first time and
+    overwrites its own folder.
     """
     spark = lines.sparkSession
     clean = orders.clean_order_lines(lines).where(F.col("order_ts").isNotNull()).select("order_ts", "quantity", "price")
-    marks_dir, windows_dir = f"{out}/_marks", f"{out}/windows"
     delay_expr = F.expr(f"INTERVAL {delay}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         watermark = None
-        if path_exists(spark, marks_dir):
-            earlier = spark.read.schema("max_ts timestamp, batch_id bigint").parquet(marks_dir)
-            watermark = earlier.where(F.col("batch_id") < batch_id).select(F.max("max_ts")).first()[0]
+        if path_exists(spark, out):
+            earlier = spark.read.schema(BATCH_OUTPUT_SCHEMA).parquet(out).where(
+                (F.col("batch_id") < batch_id) & F.col("window_start").isNull()
+            )
+            watermark = earlier.select(F.max("max_ts")).first()[0]
         kept = batch if watermark is None else batch.where(F.col("order_ts") >= F.lit(watermark) - delay_expr)
         windows = (
             kept.groupBy(F.window("order_ts", "1 hour").alias("w"))
-            .agg(F.count("*").alias("lines"), F.sum(line_value()).alias("revenue"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines", "revenue")
+            .agg(F.count("*").alias("lines"), F.sum(line_value()).cast("decimal(38,6)").alias("revenue"))
+            .select(
+                F.col("w.start").alias("window_start"),
+                F.col("w.end").alias("window_end"),
+                "lines",
+                "revenue",
+                F.lit(None).cast("timestamp").alias("max_ts"),
+            )
+        )
+        mark = batch.agg(F.max("order_ts").alias("max_ts")).select(
+            F.lit(None).cast("timestamp").alias("window_start"),
+            F.lit(None).cast("timestamp").alias("window_end"),
+            F.lit(None).cast("long").alias("lines"),
+            F.lit(None).cast("decimal(38,6)").alias("revenue"),
+            "max_ts",
         )
-        windows.write.mode("overwrite").parquet(f"{windows_dir}/batch_id={batch_id}")
-        batch.agg(F.max("order_ts").alias("max_ts")).write.mode("overwrite").parquet(f"{marks_dir}/batch_id={batch_id}")
-        batch.unpersist()
+        windows.unionByName(mark).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     writer = clean.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -169,9 +186,7 @@ def hourly_revenue_to_store(
 
 def read_hourly_revenue(spark: SparkSession, out: str) -> DataFrame:
     """Final windows: per-batch partial windows added up."""
-    parts = spark.read.schema(
-        "window_start timestamp, window_end timestamp, lines bigint, revenue decimal(38,6), batch_id bigint"
-    ).parquet(f"{out}/windows")
+    parts = spark.read.schema(BATCH_OUTPUT_SCHEMA).parquet(out).where(F.col("window_start").isNotNull())
     return parts.groupBy("window_start", "window_end").agg(
         F.sum("lines").cast("long").alias("lines"), F.sum("revenue").cast("double").alias("revenue")
     )
