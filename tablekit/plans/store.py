@@ -72,11 +72,11 @@ def merge_late_files(spark: SparkSession, raw_new: DataFrame, store: str) -> int
     """
     known = merged_files(spark, store)
     fresh = raw_new.join(known, SOURCE, "left_anti")
-    names = fresh.select(SOURCE).distinct()
-    new_lines = _store_rows(orders.clean_order_lines(fresh, keep=(SOURCE,))).checkpoint(eager=True)
+    names = fresh.select(SOURCE).distinct().checkpoint(eager=True)
     n_files = names.count()
     if n_files == 0:
         return 0
+    new_lines = _store_rows(orders.clean_order_lines(fresh, keep=(SOURCE,))).checkpoint(eager=True)
     touched = new_lines.select(F.struct(*PARTITIONS).alias("ym")).distinct()
     current = scan_partitioned(spark, store, STORE_SCHEMA_DDL).withColumn("ym", F.struct(*PARTITIONS))
     kept = current.join(touched, "ym", "left_semi").join(names, SOURCE, "left_anti").drop("ym")

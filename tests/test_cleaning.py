@@ -99,3 +99,13 @@ def test_units_band_counts_keeps_unknown(spark):
     data = [("a", None, 1, "c", "d"), ("a", 3, 1, "c", "d"), ("a", 9, 1, "c", "d")]
     got = dict(rows(units_band_counts(spark.createDataFrame(data, STAFF))))
     assert got == {"Alto": 1, "Bajo": 1, "Desconocido": 1, "Medio": 0}
+
+
+def test_replace_when_and_rename(spark):
+    from tablekit.operators.cleaning import rename_columns, replace_when
+
+    df = spark.createDataFrame([(None, 1), ("b", 2)], "name string, v int")
+    got = replace_when(df, "name", F.col("name").isNull(), F.lit("Empleado"))
+    assert rows(got) == [("Empleado", 1), ("b", 2)]
+    assert rename_columns(df, ["n", "w"]).columns == ["n", "w"]
+    assert rename_columns(df, {"v": "value"}).columns == ["name", "value"]

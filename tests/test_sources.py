@@ -101,3 +101,13 @@ def test_partitioned_store_overwrite_and_pruning(spark, scratch):
     assert rows(pruned) == [(9, 2019, 1)]
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_tsv_with_header_and_sql_over_views(spark, scratch):
+    from tablekit.sources.files import scan_tsv_header, sql_over_views
+
+    write(f"{scratch}/h.tsv", "movieId\ttitle\n1\tDawn\n2\tEcho\n")
+    movies = scan_tsv_header(spark, f"{scratch}/h.tsv")
+    assert dict(movies.dtypes) == {"movieId": "int", "title": "string"}
+    got = sql_over_views(spark, "SELECT `title` FROM movies_view WHERE movieId > 1", {"movies_view": movies})
+    assert rows(got) == [("Echo",)]
