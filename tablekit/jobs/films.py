@@ -37,7 +37,7 @@ def credits_with_ratings_left(spark, tables_dir):
 
 
 def join_credits_ratings_on_title(spark, tables_dir):
-    return films.preview_and_join(*_both(spark, tables_dir), key="title").joined
+    return films.preview_and_join(*_both(spark, tables_dir), key="title", show=True).joined
 
 
 def best_film_per_year(spark, tables_dir):

@@ -15,7 +15,7 @@ def clean_staff_sales(spark, tables_dir):
 
 
 def classify_staff_sales(spark, tables_dir):
-    return staff.classify_staff_sales(spark, _staff(spark, tables_dir))
+    return staff.classify_staff_sales(spark, _staff(spark, tables_dir), verify=True)
 
 
 def profile_staff_sales(spark, tables_dir):

@@ -77,10 +77,15 @@ class KeyJoin:
     joined: DataFrame
 
 
-def preview_and_join(credits: DataFrame, ratings: DataFrame, key: str = "title", n: int = 5) -> KeyJoin:
+def preview_and_join(credits: DataFrame, ratings: DataFrame, key: str = "title", n: int = 5, show: bool = False) -> KeyJoin:
     """The file preview job: the first ``n`` rows of each input (read from the first
-    partitions only, without a sort) and the two inputs joined on ``key``."""
-    return KeyJoin(credits.limit(n), ratings.limit(n), join_on_key(credits, ratings, key))
+    partitions only, without a sort), printed when ``show`` is set, and the two inputs
+    joined on ``key``."""
+    result = KeyJoin(credits.limit(n), ratings.limit(n), join_on_key(credits, ratings, key))
+    if show:
+        result.credits_preview.show(n, truncate=False)
+        result.ratings_preview.show(n, truncate=False)
+    return result
 
 
 def best_film_per_year(credits: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -293,8 +298,9 @@ class FilmQuestions:
 
 
 def film_questions_native(credits: DataFrame, ratings: DataFrame, above: float = 7.0) -> FilmQuestions:
-    """The DataFrame film questions over one inner join on (title, year)."""
-    joined = credit_rating_join(credits, ratings)
+    """The DataFrame film questions over one inner join on (title, year), persisted
+    because two of the outputs read it."""
+    joined = credit_rating_join(credits, ratings).persist()
     return FilmQuestions(
         best_film_per_year=best_film_per_year(credits, ratings),
         film_max_rating=film_max_rating(ratings),
