@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -129,5 +130,3 @@ def test_sales_reports_read_one_year(spark, scratch):
     assert reports.cleaned_rows == 2
     assert [tuple(r) for r in reports.monthly_revenue.collect()] == [(1, 10.0)]
 
-
-import os  # noqa: E402
