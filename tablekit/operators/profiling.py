@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.operators.columns import as_column
+from tablekit.operators.columns import as_column, exact_mean
 
 STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 QUARTILES = (0.25, 0.5, 0.75)
@@ -17,7 +17,9 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
     """One row per statistic (count, mean, std, min, 25%, 50%, 75%, max), one double column
     per input column.
 
-    The standard deviation is the sample one (NULL below two values). Quartiles interpolate
+    The mean is an exact decimal sum divided by the count, so it does not depend on how
+    the rows are partitioned. The standard deviation is the sample one (NULL below two
+    values). Quartiles interpolate
     linearly at position p(n - 1) of the sorted values, as pandas does. With ``exact`` they
     come from Spark's ``percentile``, whose buffer holds one entry per distinct value, so it
     suits columns with a bounded set of values; pass ``exact=False`` for
@@ -34,7 +36,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
         aggs.append(
             F.struct(
                 F.count(v).cast("double").alias("count"),
-                F.avg(v).alias("mean"),
+                exact_mean(v, "decimal(38,12)").alias("mean"),
                 F.stddev_samp(v).alias("std"),
                 F.min(v).alias("min"),
                 q.alias("q"),

@@ -230,7 +230,7 @@ def top_actors_by_avg_rating(credits: DataFrame, ratings: DataFrame, min_films:
         .distinct()
         .join(scores, FILM, "inner")
         .groupBy("actor")
-        .agg(F.count("*").alias("films"), F.avg("score").alias("avg_rating"))
+        .agg(F.count("*").alias("films"), exact_mean("score", "decimal(38,18)").alias("avg_rating"))
         .where(F.col("films") >= min_films)
     )
     return top_k(per_actor, [F.col("avg_rating").desc(), F.col("films").desc(), F.col("actor").asc()], k)

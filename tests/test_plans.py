@@ -43,3 +43,24 @@ def test_top_per_group_limits_before_shuffle(spark, small_tables):
 
 def test_top_pairs_use_top_k(spark, small_tables):
     assert "TakeOrderedAndProject" in plan(films.top_costar_pairs(spark, small_tables))
+
+
+def all_jobs():
+    import inspect
+
+    for module in (orders, films, people, staff):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if not name.startswith("_") and fn.__module__ == module.__name__ and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
+                yield pytest.param(fn, id=f"{module.__name__.rsplit('.', 1)[1]}.{name}")
+
+
+UNPARTITIONED_WINDOW = "Window ["
+
+
+@pytest.mark.parametrize("job", list(all_jobs()))
+def test_every_job_stays_in_the_jvm_and_never_windows_the_whole_table(spark, small_tables, job):
+    text = plan(job(spark, small_tables))
+    assert not any(node in text for node in ("BatchEvalPython", "ArrowEvalPython"))
+    for line in text.splitlines():
+        if UNPARTITIONED_WINDOW in line:
+            assert "], [], [" not in line, line
