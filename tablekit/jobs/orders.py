@@ -131,8 +131,8 @@ def quarantine_order_lines(spark, tables_dir):
     new folders and returns the rejected lines read back."""
     accepted, rejected = orders.split_valid_lines(raw_lines(spark, tables_dir))
     accepted_dir, rejected_dir = work_dir(spark, "accepted-lines"), work_dir(spark, "rejected-lines")
-    accepted.write.mode("overwrite").parquet(accepted_dir)
-    rejected.write.mode("overwrite").parquet(rejected_dir)
+    accepted.write.mode("errorifexists").parquet(accepted_dir)
+    rejected.write.mode("errorifexists").parquet(rejected_dir)
     return spark.read.parquet(rejected_dir)
 
 

@@ -81,7 +81,7 @@ def merge_late_files(spark: SparkSession, raw_new: DataFrame, store: str) -> int
     current = scan_partitioned(spark, store, STORE_SCHEMA_DDL).withColumn("ym", F.struct(*PARTITIONS))
     kept = current.join(touched, "ym", "left_semi").join(names, SOURCE, "left_anti").drop("ym")
     staging = work_dir(spark, "store-merge")
-    kept.unionByName(new_lines).write.mode("overwrite").parquet(staging)
+    kept.unionByName(new_lines).write.mode("errorifexists").parquet(staging)
     staged = spark.read.schema(STORE_SCHEMA_DDL).parquet(staging)
     overwrite_partitions(staged, store, PARTITIONS)
     names.write.mode("append").parquet(_manifest_path(store))

@@ -60,8 +60,9 @@ def scan_json(spark: SparkSession, path: str, multiline: bool = False, schema: S
     return reader.json(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write text exports, keeping surrounding spaces; NULL becomes an empty field."""
+def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write text exports, keeping surrounding spaces; NULL becomes an empty field. By
+    default the target must not exist yet."""
     writer = df.write.mode(mode).options(**KEEP_SPACES).option("header", "true" if header else "false").option("sep", sep)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

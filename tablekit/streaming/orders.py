@@ -111,6 +111,7 @@ def product_totals_to_store(lines: DataFrame, out: str, checkpoint: str, availab
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # a replayed batch replaces only the folder it wrote itself
         batch.withColumn("revenue", F.col("revenue").cast("double")).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
