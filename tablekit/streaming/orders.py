@@ -58,22 +58,54 @@ def read_clean_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(orders.CLEAN_SCHEMA_DDL).parquet(store).select(*orders.CLEAN_COLUMNS)
 
 
+DEDUP_STORE_SCHEMA = orders.RAW_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ") + ", batch_id bigint"
+
+
 def dedup_lines_to_store(lines: DataFrame, store: str, checkpoint: str, available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    """Pass each distinct raw line on once, however far apart its repeats arrive, then
-    clean it. The keys seen so far live in the checkpointed state store, spread over
-    its partitions by a hash of the whole line."""
-    distinct = lines.dropDuplicates(list(orders.RAW_SCHEMA.fieldNames()))
-    writer = (
-        orders.clean_order_lines(distinct)
-        .writeStream.format("parquet")
-        .option("path", store)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    """Keep each distinct raw line once, however far apart its repeats arrive.
+
+    Per micro-batch: copies inside the batch are collapsed first (an aggregate combined
+    map-side, so a line repeated millions of times costs one row after the map stage),
+    then lines already stored by earlier batches are removed with an anti join. Repeats
+    share their export file name, so only the stored folders of the batch's file names are
+    read. New lines are written under their file name and batch id with a dynamic
+    partition overwrite: a batch replayed after a restart replaces exactly its own output.
+    Read the result with :func:`read_dedup_store`.
+    """
+    spark = lines.sparkSession
+    fields = list(orders.RAW_SCHEMA.fieldNames())
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        distinct = batch.distinct().withColumn("__line", F.struct(*fields))
+        if path_exists(spark, store):
+            names = distinct.select("file_name").distinct()
+            seen = (
+                spark.read.schema(DEDUP_STORE_SCHEMA)
+                .parquet(store)
+                .where(F.col("batch_id") < batch_id)
+                .join(names, "file_name", "left_semi")
+                .select(F.struct(*fields).alias("__line"))
+            )
+            distinct = distinct.join(seen, "__line", "left_anti")
+        (
+            distinct.drop("__line")
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_name", "batch_id")
+            .parquet(store)
+        )
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _finish(writer.start(), wait)
 
 
+def read_dedup_store(spark: SparkSession, store: str) -> DataFrame:
+    """The distinct raw lines kept so far, cleaned as clean order lines."""
+    return orders.clean_order_lines(spark.read.schema(DEDUP_STORE_SCHEMA).parquet(store))
+
+
 def late_lines_to_store(lines: DataFrame, store: str, checkpoint: str, delay_days: float = 7.0, available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Write each clean line that reached the exports more than ``delay_days`` after it was
     ordered, with its delay in days, as soon as its file is processed."""

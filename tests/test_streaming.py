@@ -56,7 +56,11 @@ def test_dedup_stream_across_files_and_restart(spark, scratch):
     streaming.dedup_lines_to_store(streaming.read_line_stream(spark, landing), store, ckpt)
     land(landing, 1, [repeat, line("9")])
     streaming.dedup_lines_to_store(streaming.read_line_stream(spark, landing), store, ckpt)
-    assert sorted(r["order_id"] for r in streaming.read_clean_store(spark, store).collect()) == ["7", "8", "9"]
+    assert sorted(r["order_id"] for r in streaming.read_dedup_store(spark, store).collect()) == ["7", "8", "9"]
+    # the same line under another export file name is a different raw line
+    land(landing, 2, [line("7", file="orders_2019_04.csv")])
+    streaming.dedup_lines_to_store(streaming.read_line_stream(spark, landing), store, ckpt)
+    assert sorted(r["order_id"] for r in streaming.read_dedup_store(spark, store).collect()) == ["7", "7", "8", "9"]
 
 
 def test_hourly_revenue_drops_lines_behind_watermark(spark, scratch):
