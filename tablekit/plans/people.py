@@ -11,9 +11,9 @@ from tablekit.sources.files import scan_json
 PEOPLE_SCHEMA = "name string, age bigint, city string, over_30 boolean"
 
 
-def read_people_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Person records from JSON: one object per line, or with ``multiline`` one array of
-    objects per file. Fields missing from a record are NULL."""
+def read_people_export(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+    """Person records from JSON: one object per line, or one array of objects per file; by
+    default each file's layout is detected. Fields missing from a record are NULL."""
     return scan_json(spark, path, multiline=multiline, schema=PEOPLE_SCHEMA).select("name", "age", "city", "over_30")
 
 

@@ -51,15 +51,62 @@ def scan_tsv_header(spark: SparkSession, path: str, infer: bool = True) -> DataF
     return spark.read.csv(path, sep="\t", header=True, inferSchema=infer)
 
 
-def scan_json(spark: SparkSession, path: str, multiline: bool = False, schema: StructType | str | None = None) -> DataFrame:
-    """JSON records: one object per line, or with ``multiline`` a file holding one JSON
-    array (or one object) per file."""
+def scan_json(spark: SparkSession, path: str, multiline: bool | None = False, schema: StructType | str | None = None) -> DataFrame:
+    """JSON records: one object per line (``multiline=False``), one array of objects (or
+    one object) per file (``multiline=True``), or, with ``multiline=None``, each file in
+    the layout its first non-blank character shows. Detection reads only the start of
+    each file; the records themselves are always parsed by Spark's JSON reader."""
+    if multiline is None:
+        arrays, lines = _json_layouts(spark, path)
+        parts = [scan_json(spark, files, True, schema) for files in (arrays,) if files]
+        parts += [scan_json(spark, files, False, schema) for files in (lines,) if files]
+        if not parts:
+            return scan_json(spark, path, False, schema)
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part, allowMissingColumns=True)
+        return out
     reader = spark.read.option("multiLine", "true" if multiline else "false")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
 
 
+def _json_layouts(spark: SparkSession, path: str, sniff_bytes: int = 4096) -> tuple[list[str], list[str]]:
+    """Split the files under ``path`` (folder or glob) into array-layout and line-layout files."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    statuses = fs.globStatus(root) or []
+    files = []
+    for status in statuses:
+        if status.isDirectory():
+            for child in fs.listStatus(status.getPath()):
+                name = child.getPath().getName()
+                if child.isFile() and not name.startswith(("_", ".")):
+                    files.append(child.getPath())
+        else:
+            files.append(status.getPath())
+    arrays, lines = [], []
+    for f in files:
+        stream = fs.open(f)
+        try:
+            head = bytearray()
+            while len(head) < sniff_bytes:
+                b = stream.read()
+                if b < 0:
+                    break
+                head.append(b)
+                if chr(b) not in " \t\r\n\ufeff":
+                    break
+        finally:
+            stream.close()
+        first = head.decode("utf-8", "ignore").strip(" \t\r\n\ufeff")[:1]
+        (arrays if first == "[" else lines).append(f.toString())
+    return arrays, lines
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write text exports, keeping surrounding spaces; NULL becomes an empty field. By
     default the target must not exist yet."""
