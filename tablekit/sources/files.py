@@ -72,6 +72,10 @@ def scan_json(spark: SparkSession, path: str, multiline: bool | None = False, sc
     return reader.json(path)
 
 
+# Spaces, tabs, line breaks and the bytes of a UTF-8 byte-order mark.
+SKIPPED_LEADING_BYTES = frozenset({0x20, 0x09, 0x0D, 0x0A, 0xEF, 0xBB, 0xBF})
+
+
 def _json_layouts(spark: SparkSession, path: str, sniff_bytes: int = 4096) -> tuple[list[str], list[str]]:
     """Split the files under ``path`` (folder or glob) into array-layout and line-layout files."""
     jvm = spark.sparkContext._jvm
@@ -98,7 +102,7 @@ def _json_layouts(spark: SparkSession, path: str, sniff_bytes: int = 4096) -> tu
                 if b < 0:
                     break
                 head.append(b)
-                if chr(b) not in " \t\r\n\ufeff":
+                if b not in SKIPPED_LEADING_BYTES:
                     break
         finally:
             stream.close()

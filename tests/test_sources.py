@@ -116,7 +116,7 @@ def test_tsv_with_header_and_sql_over_views(spark, scratch):
 def test_json_layout_detected_per_file(spark, scratch):
     # invented person records in both layouts inside one folder
     records = [{"name": "Ana", "age": 31, "city": "Ashby", "over_30": True}, {"name": "Bo", "age": 30}]
-    write(f"{scratch}/mixed/a.json", "\n  [\n" + ",\n".join(json.dumps(r) for r in records) + "\n]\n")
+    write(f"{scratch}/mixed/a.json", "\ufeff\n  [\n" + ",\n".join(json.dumps(r) for r in records) + "\n]\n")
     write(f"{scratch}/mixed/b.json", json.dumps({"name": "Cy", "age": 5, "city": None, "over_30": False}) + "\n")
     got = rows(read_people_export(spark, f"{scratch}/mixed"))
     assert got == [("Ana", 31, "Ashby", True), ("Bo", 30, None, None), ("Cy", 5, None, False)]
