@@ -295,6 +295,12 @@ class FilmQuestions:
     film_max_rating: DataFrame
     actor_avg_rating: DataFrame
     high_rated_credits: DataFrame
+    joined: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached join once every output has been consumed."""
+        if self.joined is not None:
+            self.joined.unpersist()
 
 
 def film_questions_native(credits: DataFrame, ratings: DataFrame, above: float = 7.0) -> FilmQuestions:
@@ -306,6 +312,7 @@ def film_questions_native(credits: DataFrame, ratings: DataFrame, above: float =
         film_max_rating=film_max_rating(ratings),
         actor_avg_rating=actor_avg_rating(joined),
         high_rated_credits=high_rated_credits(joined, above),
+        joined=joined,
     )
 
 
@@ -326,6 +333,12 @@ class FilmAnalysis:
     best_film_per_year: DataFrame
     best_film_cast: DataFrame
     top_costar_pairs: DataFrame
+    cached: tuple = ()
+
+    def release(self) -> None:
+        """Drop the cached join and winners once every output has been consumed."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def film_analysis(credits: DataFrame, ratings: DataFrame, k: int = 3) -> FilmAnalysis:
@@ -344,6 +357,7 @@ def film_analysis(credits: DataFrame, ratings: DataFrame, k: int = 3) -> FilmAna
         best_film_per_year=winners,
         best_film_cast=best_film_cast(credits, winners),
         top_costar_pairs=top_costar_pairs(credits, k),
+        cached=(joined, winners),
     )
 
 

@@ -130,6 +130,8 @@ def test_film_analysis_side_outputs(film_tables):
     assert result.joined_rows == films.credit_rating_join(credits, ratings).count()
     assert rows(result.best_film_per_year) == [(1999, "Dawn", 8.0), (2005, "Fog", 9.5)]
     assert rows(result.top_costar_pairs) == [("Ana", "Bo", 1), ("Bo", "Di", 1)]
+    result.release()
+    assert all(not df.is_cached for df in result.cached)
 
 
 def test_film_data_quality(spark, film_tables):
