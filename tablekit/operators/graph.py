@@ -31,24 +31,30 @@ def connected_components(df: DataFrame, group_cols: Sequence[str], item_col: str
     groups; an item in no shared group names its own component.
 
     Minimum labels alternate between items and groups: a group takes the smallest label
-    of its items, an item the smallest label of its groups. Each round moves labels one
-    co-star hop, and the loop ends when no label changes. Both steps are aggregations that
+    of its items, an item the smallest label of its groups and then its label's label.
+    The loop ends when no label changes. Both steps are aggregations that
     combine map-side, so a very large group is never gathered into one task.
     """
     members = _members(df, group_cols, item_col)
     labels = members.select("item").distinct().select("item", F.col("item").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         group_label = members.join(labels, "item").groupBy(GROUP).agg(F.min("label").alias("glabel"))
+        propagated = members.join(group_label, GROUP).groupBy("item").agg(F.min("glabel").alias("label"))
+        # Pointer jumping: an item also takes its label's label, which stays inside the
+        # component and halves the remaining distance, so long chains need about
+        # log(diameter) rounds instead of one round per hop.
+        hop = propagated.select(F.col("item").alias("label"), F.col("label").alias("label2"))
         updated = (
-            members.join(group_label, GROUP)
-            .groupBy("item")
-            .agg(F.min("glabel").alias("label"))
+            propagated.join(hop, "label", "left")
+            .select("item", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
         changed = updated.join(labels.withColumnRenamed("label", "old"), "item").where(F.col("label") < F.col("old")).limit(1).count()
         labels = updated
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     return labels.select(F.col("item"), F.col("label").alias("component"))
 
 
@@ -76,6 +82,8 @@ def hop_distances(df: DataFrame, group_cols: Sequence[str], item_col: str, sourc
         )
         if nxt.limit(1).count() == 0:
             break
+        if hop == max_rounds:
+            raise RuntimeError(f"frontier not exhausted after {max_rounds} rounds")
         reached = reached.unionByName(nxt.withColumn("hops", F.lit(hop))).checkpoint(eager=True)
         seen_groups = seen_groups.unionByName(groups).checkpoint(eager=True)
         frontier = nxt

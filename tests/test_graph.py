@@ -70,3 +70,10 @@ def test_pagerank_matches_power_iteration(spark):
     for v in verts:
         assert got[v] == pytest.approx(r[v], rel=1e-8)
     assert sum(got.values()) == pytest.approx(1.0)
+
+
+def test_components_on_a_long_chain(spark):
+    n = 120
+    data = [(f"f{i:03d}", f"a{i:03d}") for i in range(n)] + [(f"f{i:03d}", f"a{i + 1:03d}") for i in range(n)]
+    got = {r["item"]: r["component"] for r in connected_components(make(spark, data), ["film"], "actor", max_rounds=40).collect()}
+    assert set(got.values()) == {"a000"} and len(got) == n + 1
