@@ -99,31 +99,50 @@ def pagerank(
     max_rounds: int = 200,
     checkpoint_every: int = 5,
     max_group_items: int = 2048,
+    max_degree_per_task: int = 100_000,
 ) -> DataFrame:
     """(item, rank) on the undirected graph whose edges join items sharing a group.
 
     Solves r(v) = (1 - d)/N + d * (sum of r(u)/deg(u) over neighbours u + D/N), D being the
     rank held by items without neighbours, by power iteration until the total absolute
     change falls below ``tolerance``. The edge list is partitioned by source once and
-    reused by every round, so a round only shuffles the rank vector and the partial sums.
+    reused by every round, so a round only shuffles the rank vector and the partial sums;
+    sources with more than ``max_degree_per_task`` neighbours are split over several
+    partitions.
     """
     members = _members(df, group_cols, item_col)
     pairs = group_pairs(members, "a", "b", max_group_items).select("a", "b").distinct()
-    edges = (
+    directed = (
         pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
         .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .repartition("src")
         .checkpoint(eager=True)
     )
-    degree = edges.groupBy(F.col("src").alias("item")).agg(F.count("*").alias("deg"))
+    degree = directed.groupBy(F.col("src").alias("item")).agg(F.count("*").alias("deg")).checkpoint(eager=True)
+    # A source with more than max_degree_per_task neighbours has its edges split over
+    # several tasks by a hash of the neighbour; its rank share is sent to each of them.
+    fan = degree.where(F.col("deg") > max_degree_per_task).select(
+        F.col("item").alias("src"), F.ceil(F.col("deg") / F.lit(max_degree_per_task)).cast("int").alias("fan")
+    )
+    edges = (
+        directed.join(fan, "src", "left")
+        .withColumn("salt", F.pmod(F.xxhash64("dst"), F.coalesce(F.col("fan"), F.lit(1))).cast("int"))
+        .select("src", "salt", "dst")
+        .repartition("src", "salt")
+        .checkpoint(eager=True)
+    )
     vertices = members.select("item").distinct().join(degree, "item", "left").fillna({"deg": 0})
     n = vertices.count()
     ranks = vertices.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
     dangling = ranks.where(F.col("deg") == 0).count() / n
     base = (1.0 - damping) / n
     for i in range(1, max_rounds + 1):
-        share = ranks.where(F.col("deg") > 0).select(F.col("item").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
-        incoming = edges.join(share, "src").groupBy(F.col("dst").alias("item")).agg(F.sum("share").alias("incoming"))
+        share = (
+            ranks.where(F.col("deg") > 0)
+            .select(F.col("item").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
+            .join(fan, "src", "left")
+            .select("src", "share", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("fan"), F.lit(1)) - 1)).alias("salt"))
+        )
+        incoming = edges.join(share, ["src", "salt"]).groupBy(F.col("dst").alias("item")).agg(F.sum("share").alias("incoming"))
         updated = ranks.select("item", "deg", F.col("rank").alias("old")).join(incoming, "item", "left").select(
             "item",
             "deg",

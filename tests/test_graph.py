@@ -65,11 +65,12 @@ def test_pagerank_matches_power_iteration(spark):
     for _ in range(500):
         dangling = sum(r[v] for v in verts if not adj[v])
         r = {v: 0.15 / n + 0.85 * (sum(r[u] / len(adj[u]) for u in adj[v]) + dangling / n) for v in verts}
-    got = {x["item"]: x["rank"] for x in pagerank(make(spark, DATA), ["film"], "actor").collect()}
-    assert set(got) == verts
-    for v in verts:
-        assert got[v] == pytest.approx(r[v], rel=1e-8)
-    assert sum(got.values()) == pytest.approx(1.0)
+    for limit in (100_000, 1):
+        got = {x["item"]: x["rank"] for x in pagerank(make(spark, DATA), ["film"], "actor", max_degree_per_task=limit).collect()}
+        assert set(got) == verts
+        for v in verts:
+            assert got[v] == pytest.approx(r[v], rel=1e-8)
+        assert sum(got.values()) == pytest.approx(1.0)
 
 
 def test_components_on_a_long_chain(spark):
