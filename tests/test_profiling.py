@@ -1,9 +1,7 @@
-import math
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tablekit.operators.profiling import approx_quantiles, describe_numeric, equal_width_histogram, fixed_bin_histogram
 

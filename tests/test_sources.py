@@ -1,7 +1,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from tablekit.plans.films import read_credit_export, type_credits
 from tablekit.plans.orders import EXPORT_HEADER, read_order_exports

@@ -2,7 +2,7 @@ import pytest
 
 from tablekit.plans.staff import classify_staff_sales, profile_staff_sales, staff_sales_by_city, clean_staff_sales, units_histogram
 
-from .conftest import rows
+
 
 STAFF = "name string, units int, amount int, city string, code string"
 DATA = [("Ana", 10, 2300, "Ashby", "A01"), ("Bo", None, None, None, None), ("Cy", 3, 30, "Ashby", "C03"),
