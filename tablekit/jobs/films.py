@@ -249,3 +249,14 @@ def costar_distance(spark, tables_dir):
 
 def actor_pagerank(spark, tables_dir):
     return films.actor_pagerank(typed_credits(spark, tables_dir))
+
+
+def costar_pair_years(spark, tables_dir):
+    return films.costar_pair_years(typed_credits(spark, tables_dir))
+
+
+COSTAR_PAIR_YEARS_SQL = TYPED_FILMS_CTE + """
+, members AS (SELECT DISTINCT title, year, actor FROM credits WHERE actor IS NOT NULL)
+SELECT a.actor AS actor_a, b.actor AS actor_b, COUNT(*) AS films, MIN(a.year) AS first_year, MAX(a.year) AS last_year
+FROM members a JOIN members b ON a.title = b.title AND a.year IS NOT DISTINCT FROM b.year AND a.actor < b.actor
+GROUP BY 1, 2"""

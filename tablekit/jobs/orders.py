@@ -449,3 +449,15 @@ UNION ALL SELECT '25%', qq[1], qp[1], qv[1] FROM s
 UNION ALL SELECT '50%', qq[2], qp[2], qv[2] FROM s
 UNION ALL SELECT '75%', qq[3], qp[3], qv[3] FROM s
 UNION ALL SELECT 'max', hq, hp, hv FROM s"""
+
+
+def product_month_revenue_share(spark, tables_dir):
+    return orders.product_month_revenue_share(report_lines(spark, tables_dir))
+
+
+PRODUCT_MONTH_REVENUE_SHARE_SQL = CLEAN_LINES_CTE + """
+, p AS (SELECT month, product, SUM(CAST(quantity AS DECIMAL(10,0)) * CAST(price AS DECIMAL(20,6))) AS v
+        FROM report_lines GROUP BY month, product),
+  t AS (SELECT month, SUM(v) AS total FROM p GROUP BY month)
+SELECT p.month, p.product, CAST(v AS DOUBLE) AS revenue, CAST(v AS DOUBLE) / CAST(total AS DOUBLE) AS share
+FROM p JOIN t ON t.month = p.month"""

@@ -101,3 +101,13 @@ UNION ALL SELECT '25%', qu[1], qa[1] FROM s
 UNION ALL SELECT '50%', qu[2], qa[2] FROM s
 UNION ALL SELECT '75%', qu[3], qa[3] FROM s
 UNION ALL SELECT 'max', hu, ha FROM s"""
+
+
+def staff_code_conflicts(spark, tables_dir):
+    return staff.code_conflicts(_staff(spark, tables_dir))
+
+
+STAFF_CODE_CONFLICTS_SQL = """
+SELECT code, COUNT(*) AS names, list_sort(list(name)) AS name_list FROM (
+  SELECT DISTINCT code, name FROM staff_sales WHERE code IS NOT NULL AND name IS NOT NULL) d
+GROUP BY code HAVING COUNT(*) > 1"""

@@ -393,3 +393,16 @@ def actor_pagerank(credits: DataFrame, damping: float = 0.85) -> DataFrame:
     from tablekit.operators.graph import pagerank
 
     return pagerank(credits, FILM, "actor", damping).select(F.col("item").alias("actor"), "rank")
+
+
+def costar_pair_years(credits: DataFrame, max_group_items: int = 2048) -> DataFrame:
+    """(actor_a, actor_b, films, first_year, last_year): for every co-star pair, the films
+    shared and the first and last year they shared one (NULL years ignored for the span)."""
+    from tablekit.operators.pairs import GROUP, group_members, group_pairs
+
+    pairs = group_pairs(group_members(credits, FILM, "actor"), "actor_a", "actor_b", max_group_items)
+    return pairs.groupBy("actor_a", "actor_b").agg(
+        F.count("*").alias("films"),
+        F.min(F.col(f"{GROUP}.year")).alias("first_year"),
+        F.max(F.col(f"{GROUP}.year")).alias("last_year"),
+    )

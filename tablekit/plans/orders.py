@@ -479,3 +479,17 @@ def city_month_units(lines: DataFrame) -> DataFrame:
     return wide.select(
         "city", "state", *[F.coalesce(F.col(str(m)), F.lit(0)).cast("long").alias(f"m{m:02d}") for m in MONTHS]
     )
+
+
+def product_month_revenue_share(lines: DataFrame) -> DataFrame:
+    """(month, product, revenue, share): each product's revenue in a month and its share of
+    that month's revenue. Month totals come from the per-product totals (one row per
+    month), so no window gathers a month's lines."""
+    per_product = lines.groupBy("month", "product").agg(F.sum(line_value()).alias("value"))
+    totals = per_product.groupBy("month").agg(F.sum("value").alias("total"))
+    return per_product.join(totals, "month").select(
+        "month",
+        "product",
+        F.col("value").cast("double").alias("revenue"),
+        (F.col("value").cast("double") / F.col("total").cast("double")).alias("share"),
+    )

@@ -107,3 +107,14 @@ def staff_sales_by_city(clean: DataFrame) -> DataFrame:
         F.sum("units").cast("long").alias("units"),
         F.sum("amount").cast("long").alias("amount"),
     )
+
+
+def code_conflicts(staff: DataFrame) -> DataFrame:
+    """(code, names, name_list): staff codes recorded with more than one distinct name, a
+    check on the export; names are de-duplicated before they are listed."""
+    pairs = staff.where(F.col("code").isNotNull() & F.col("name").isNotNull()).select("code", "name").distinct()
+    return (
+        pairs.groupBy("code")
+        .agg(F.count("*").alias("names"), F.sort_array(F.collect_list("name")).alias("name_list"))
+        .where(F.col("names") > 1)
+    )

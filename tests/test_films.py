@@ -157,3 +157,10 @@ def test_preview_and_join(film_tables):
     dawn = result.joined.where("title = 'Dawn'").collect()
     assert len(dawn) == 4 * 3
     assert {(r["credit_year"], r["rating_year"]) for r in dawn} == {(1999, 1999), (2005, 1999), (1999, 2005), (2005, 2005)}
+
+
+def test_costar_pair_years(spark):
+    credits = films.type_credits(spark.createDataFrame(
+        [("a", "x", "1990"), ("b", "x", "1990"), ("a", "y", "2001"), ("b", "y", "2001"), ("a", "z", None), ("b", "z", None)],
+        CREDITS))
+    assert rows(films.costar_pair_years(credits)) == [("a", "b", 3, 1990, 2001)]

@@ -130,3 +130,10 @@ def test_sales_reports_read_one_year(spark, scratch):
     assert reports.cleaned_rows == 2
     assert [tuple(r) for r in reports.monthly_revenue.collect()] == [(1, 10.0)]
 
+
+
+def test_product_month_revenue_share(spark):
+    data = [line("1", "A", "1", "3"), line("2", "B", "1", "1"), line("3", "A", "1", "2", date="04/01/19 10:00")]
+    lines = orders.lines_of_year(orders.clean_order_lines(raw_lines(spark, data)))
+    got = rows(orders.product_month_revenue_share(lines))
+    assert got == [(3, "A", 3.0, 0.75), (3, "B", 1.0, 0.25), (4, "A", 2.0, 1.0)]

@@ -37,3 +37,11 @@ def test_sales_by_city(spark):
     # Bo has four NULLs and is dropped; the row without a town is filled with C.V.
     assert got["C.V."] == (1, 4, 100)
     assert "Bo" not in {r["name"] for r in clean.collect()}
+
+
+def test_code_conflicts(spark):
+    from tablekit.plans.staff import code_conflicts
+
+    data = [("Ana", 1, 1, "x", "K07"), ("Bo", 1, 1, "x", "K07"), ("Ana", 2, 2, "y", "K07"), ("Cy", 1, 1, "x", "Z01"), (None, 1, 1, "x", "Z01")]
+    got = [tuple(r) for r in code_conflicts(spark.createDataFrame(data, STAFF)).collect()]
+    assert got == [("K07", 2, ["Ana", "Bo"])]
