@@ -13,17 +13,39 @@ def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_lines")
 
 
+_PUBLISHED: dict = {}
+
+
+def published_store(spark: SparkSession, tables_dir: str, refresh: bool = False) -> str:
+    """The year/month store of clean lines for ``tables_dir``.
+
+    Reports read clean lines from this store, as the sales job does, instead of cleaning
+    the raw table again for every report: it is published once per session and tables
+    folder (the tables are treated as fixed inputs; ``refresh`` publishes again), and a
+    report of one year reads only that year's folders, split over many files.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if refresh or key not in _PUBLISHED:
+        target = work_dir(spark, "order-store")
+        store.publish_order_lines(spark, raw_lines(spark, tables_dir), target)
+        _PUBLISHED[key] = target
+    return _PUBLISHED[key]
+
+
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orders.clean_order_lines(raw_lines(spark, tables_dir))
+    """Clean lines of all years, from the published store."""
+    return store.read_store(spark, published_store(spark, tables_dir))
 
 
-def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return orders.lines_of_year(clean_lines(spark, tables_dir))
+def report_lines(spark: SparkSession, tables_dir: str, year: int = orders.REPORT_YEAR) -> DataFrame:
+    """Clean lines of ``year``, read from that year's partitions of the published store."""
+    return store.read_store(spark, published_store(spark, tables_dir), year=year)
 
 
 def clean_order_lines(spark, tables_dir):
-    """Typed, filtered and enriched order lines (all years, repeats kept)."""
-    return clean_lines(spark, tables_dir)
+    """Typed, filtered and enriched order lines (all years, repeats kept), cleaned from
+    the raw table."""
+    return orders.clean_order_lines(raw_lines(spark, tables_dir))
 
 
 def dedup_order_lines(spark, tables_dir):

@@ -25,12 +25,20 @@ def test_no_python_evaluation(spark, small_tables, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_order_scan_is_pruned_and_filtered(spark, small_tables):
-    text = plan(orders.monthly_revenue(spark, small_tables))
+def test_cleaning_scan_is_pruned_and_filtered(spark, small_tables):
+    text = plan(orders.clean_order_lines(spark, small_tables))
     assert "received_at" not in text.split("ReadSchema:")[1].split("\n")[0]
     assert "IsNotNull(order_id)" in text and "Not(EqualTo(order_id,Order ID))" in text
 
 
+def test_reports_read_one_year_of_the_store(spark, small_tables):
+    text = plan(orders.monthly_revenue(spark, small_tables))
+    scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(year" in scan and "(year" in scan and "= 2019)" in scan
+    read_schema = scan.split("ReadSchema:")[1]
+    assert "quantity" in read_schema and "order_date" not in read_schema and "file_name" not in read_schema
+
+
 def test_best_film_is_an_aggregate_not_a_window(spark, small_tables):
     text = plan(films.best_film_per_year(spark, small_tables))
     assert "Window" not in text and "SortMergeJoin" in text or "BroadcastHashJoin" in text
