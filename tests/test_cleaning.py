@@ -1,3 +1,5 @@
+# Every row in this module is made up for the tests, including the deliberately malformed
+# values (unreadable numbers and dates, stray spaces, repeated header lines).
 
 import pytest
 from pyspark.sql import functions as F
