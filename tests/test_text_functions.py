@@ -108,3 +108,40 @@ def spark_sql_band(name):
     from pyspark.sql import functions as F
 
     return F.expr(f"{name}(units)").alias("b")
+
+
+def python_order_time(text):
+    """Plain-Python statement of the order-time rule, for comparison."""
+    import re
+
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}) ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?", text)
+    if not m:
+        return None
+    month, day, year, hour, minute = (int(g) for g in m.groups()[:5])
+    if len(m.group(3)) == 2:
+        year += 2000 if year < 69 else 1900
+    try:
+        return dt.datetime(year, month, day, hour, minute, int(m.group(6) or 0))
+    except ValueError:
+        return None
+
+
+def test_order_time_matches_plain_python(spark):
+    import random
+
+    rnd = random.Random(5)
+
+    def num(lo, hi, pad):
+        v = rnd.randint(lo, hi)
+        return f"{v:02d}" if pad and rnd.random() < 0.5 else str(v)
+
+    texts = []
+    for _ in range(3000):
+        year = rnd.choice([f"{rnd.randint(0, 99):02d}", str(rnd.randint(1900, 2100)), str(rnd.randint(0, 999))])
+        secs = rnd.choice(["", f":{rnd.randint(0, 61):02d}", f":{rnd.randint(0, 9)}"])
+        texts.append(f"{num(0, 13, True)}/{num(0, 32, True)}/{year} {num(0, 25, True)}:{rnd.randint(0, 61):02d}{secs}")
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(parse_order_time("v")).collect()]
+    expected = [python_order_time(t) for t in texts]
+    assert got == expected
+    assert sum(v is not None for v in expected) > 500
