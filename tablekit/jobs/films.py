@@ -260,3 +260,26 @@ COSTAR_PAIR_YEARS_SQL = TYPED_FILMS_CTE + """
 SELECT a.actor AS actor_a, b.actor AS actor_b, COUNT(*) AS films, MIN(a.year) AS first_year, MAX(a.year) AS last_year
 FROM members a JOIN members b ON a.title = b.title AND a.year IS NOT DISTINCT FROM b.year AND a.actor < b.actor
 GROUP BY 1, 2"""
+
+# Co-star graph: vertices are credited actors, edges join actors sharing a (title, year).
+COSTAR_EDGES_CTE = TYPED_FILMS_CTE.replace("WITH credits AS", "WITH RECURSIVE credits AS") + """
+, members AS (SELECT DISTINCT title, year, actor FROM credits WHERE actor IS NOT NULL),
+  edges AS (SELECT DISTINCT a.actor AS src, b.actor AS dst FROM members a JOIN members b
+            ON a.title = b.title AND a.year IS NOT DISTINCT FROM b.year AND a.actor <> b.actor)"""
+
+COSTAR_COMPONENTS_SQL = COSTAR_EDGES_CTE + """
+, reach(actor, other) AS (
+    SELECT DISTINCT actor, actor FROM members
+    UNION
+    SELECT r.actor, e.dst FROM reach r JOIN edges e ON e.src = r.other)
+SELECT actor, MIN(other) AS component FROM reach GROUP BY actor"""
+
+# Hops are bounded by the number of actors, which no shortest path can exceed.
+COSTAR_DISTANCE_SQL = COSTAR_EDGES_CTE + """
+, source AS (SELECT actor FROM members GROUP BY actor ORDER BY COUNT(DISTINCT (title, year)) DESC, actor LIMIT 1),
+  bound AS (SELECT COUNT(DISTINCT actor) AS n FROM members),
+  reach(actor, hops) AS (
+    SELECT actor, 0 FROM source
+    UNION
+    SELECT e.dst, r.hops + 1 FROM reach r JOIN edges e ON e.src = r.actor, bound WHERE r.hops + 1 < bound.n)
+SELECT actor, CAST(MIN(hops) AS INTEGER) AS hops FROM reach GROUP BY actor"""
