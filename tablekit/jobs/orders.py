@@ -150,12 +150,17 @@ def late_lines_by_file(spark, tables_dir):
 
 def quarantine_order_lines(spark, tables_dir):
     """Writes accepted lines (as clean lines) and rejected lines (with their reason) to two
-    new folders and returns the rejected lines read back."""
+    new folders, checks that together they account for every input line, and returns the
+    rejected lines read back."""
     accepted, rejected = orders.split_valid_lines(raw_lines(spark, tables_dir))
     accepted_dir, rejected_dir = work_dir(spark, "accepted-lines"), work_dir(spark, "rejected-lines")
     accepted.write.mode("errorifexists").parquet(accepted_dir)
     rejected.write.mode("errorifexists").parquet(rejected_dir)
-    return spark.read.parquet(rejected_dir)
+    kept, set_aside = spark.read.parquet(accepted_dir), spark.read.parquet(rejected_dir)
+    total = raw_lines(spark, tables_dir).count()
+    if kept.count() + set_aside.count() != total:
+        raise AssertionError("accepted and rejected lines do not add up to the input lines")
+    return set_aside
 
 
 def publish_order_lines(spark, tables_dir):
