@@ -177,10 +177,14 @@ def sales_reports(spark, tables_dir):
 
 
 def refresh_late_partitions(spark, tables_dir):
-    """Loads files up to December 2019 into a new store, merges the later files and
-    returns the final store."""
+    """Loads files up to December 2019 into a new store, merges the later files, checks
+    that merging them again is a no-op, and returns the final store."""
     target = work_dir(spark, "order-store")
-    return store.refresh_late_partitions(spark, raw_lines(spark, tables_dir), target)
+    raw = raw_lines(spark, tables_dir)
+    final = store.refresh_late_partitions(spark, raw, target)
+    if store.merge_late_files(spark, raw.where(raw.file_name > "orders_2019_12.csv"), target) != 0:
+        raise AssertionError("merging the same files again changed the store")
+    return final
 
 
 # ---------------------------------------------------------------- the same results in plain SQL (DuckDB)
