@@ -107,3 +107,32 @@ def test_late_lines_stream(spark, scratch):
     streaming.late_lines_to_store(streaming.read_line_stream(spark, landing), out, ckpt)
     got = streaming.read_stream_output(spark, out, streaming.LATE_LINES_SCHEMA).collect()
     assert [(r["order_id"], r["delay_days"]) for r in got] == [("2", pytest.approx(8.5))]
+
+
+def forget_last_commit(ckpt):
+    """Simulate a crash after the last batch wrote its output but before it was committed."""
+    commits = os.path.join(ckpt, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return int(last)
+
+
+@pytest.mark.parametrize("job", ["hourly", "dedup", "totals"])
+def test_replayed_batch_after_crash_counts_once(spark, scratch, job):
+    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    land(landing, 0, [line("1", date="03/10/19 12:30", price="1"), line("1", date="03/10/19 12:30", price="1")])
+    land(landing, 1, [line("2", date="03/09/19 12:29", price="2"), line("3", date="03/11/19 09:00", price="8"),
+                      line("1", date="03/10/19 12:30", price="1")])
+    run, read = {
+        "hourly": (streaming.hourly_revenue_to_store, streaming.read_hourly_revenue),
+        "dedup": (streaming.dedup_lines_to_store, streaming.read_dedup_store),
+        "totals": (streaming.product_totals_to_store, streaming.read_product_totals),
+    }[job]
+    run(streaming.read_line_stream(spark, landing), out, ckpt)
+    before = rows(read(spark, out))
+    assert forget_last_commit(ckpt) == 1
+    run(streaming.read_line_stream(spark, landing), out, ckpt)
+    assert rows(read(spark, out)) == before
