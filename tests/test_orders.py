@@ -139,3 +139,24 @@ def test_product_month_revenue_share(spark):
     lines = orders.lines_of_year(orders.clean_order_lines(raw_lines(spark, data)))
     got = rows(orders.product_month_revenue_share(lines))
     assert got == [(3, "A", 3.0, 0.75), (3, "B", 1.0, 0.25), (4, "A", 2.0, 1.0)]
+
+
+def test_merge_interrupted_before_recording_files_is_repeatable(spark, scratch):
+    data = [
+        line("1", "A", date="12/30/19 10:00", file="orders_2019_12.csv"),
+        line("4", "C", date="12/29/19 10:00", file="orders_2020_01.csv"),
+        line("5", "C", date="01/01/20 01:00", file="orders_2020_01.csv"),
+    ]
+    raw = raw_lines(spark, data)
+    target = f"{scratch}/store"
+    store.publish_order_lines(spark, raw.where(F.col("file_name") <= "orders_2019_12.csv"), target)
+    manifest = os.path.join(target, store.MANIFEST)
+    recorded = set(os.listdir(manifest))
+    late = raw.where(F.col("file_name") > "orders_2019_12.csv")
+    assert store.merge_late_files(spark, late, target) == 1
+    expected = rows(store.read_store(spark, target))
+    # simulate a crash after the partitions were rewritten but before the files were recorded
+    for name in set(os.listdir(manifest)) - recorded:
+        os.remove(os.path.join(manifest, name))
+    assert store.merge_late_files(spark, late, target) == 1
+    assert rows(store.read_store(spark, target)) == expected == rows(orders.clean_order_lines(raw))
