@@ -62,17 +62,24 @@ def hop_distances(df: DataFrame, group_cols: Sequence[str], item_col: str, sourc
     """(item, hops): breadth-first co-star distance from ``source`` to every reachable item.
 
     Each round expands the frontier to its groups not yet visited, then to their items
-    not yet reached. Unreachable items get no row; the source has hops 0.
+    not yet reached. Both are written to the checkpoint folder; the reached items and the
+    visited groups are unions of those written pieces, so their lineage never grows
+    deeper than one round. Unreachable items get no row; the source has hops 0.
     """
     spark = df.sparkSession
     members = _members(df, group_cols, item_col)
-    reached = members.where(F.col("item") == source).select("item").distinct().withColumn("hops", F.lit(0))
-    reached = reached.checkpoint(eager=True)
-    frontier = reached.select("item")
+    start = members.where(F.col("item") == source).select("item").distinct().checkpoint(eager=True)
+    reached = start.withColumn("hops", F.lit(0))
+    frontier = start
     seen_groups = spark.createDataFrame([], members.select(GROUP).schema)
     for hop in range(1, max_rounds + 1):
-        groups = members.join(frontier, "item", "left_semi").select(GROUP).distinct().join(seen_groups, GROUP, "left_anti")
-        groups = groups.checkpoint(eager=True)
+        groups = (
+            members.join(frontier, "item", "left_semi")
+            .select(GROUP)
+            .distinct()
+            .join(seen_groups, GROUP, "left_anti")
+            .checkpoint(eager=True)
+        )
         nxt = (
             members.join(groups, GROUP, "left_semi")
             .select("item")
@@ -84,8 +91,8 @@ def hop_distances(df: DataFrame, group_cols: Sequence[str], item_col: str, sourc
             break
         if hop == max_rounds:
             raise RuntimeError(f"frontier not exhausted after {max_rounds} rounds")
-        reached = reached.unionByName(nxt.withColumn("hops", F.lit(hop))).checkpoint(eager=True)
-        seen_groups = seen_groups.unionByName(groups).checkpoint(eager=True)
+        reached = reached.unionByName(nxt.withColumn("hops", F.lit(hop)))
+        seen_groups = seen_groups.unionByName(groups)
         frontier = nxt
     return reached.select("item", F.col("hops").cast("int").alias("hops"))
 
