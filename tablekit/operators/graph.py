@@ -124,7 +124,7 @@ def pagerank(
         .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
         .checkpoint(eager=True)
     )
-    degree = directed.groupBy(F.col("src").alias("item")).agg(F.count("*").alias("deg")).checkpoint(eager=True)
+    degree = directed.groupBy(F.col("src").alias("item")).agg(F.count("*").alias("deg"))
     # A source with more than max_degree_per_task neighbours has its edges split over
     # several tasks by a hash of the neighbour; its rank share is sent to each of them.
     fan = degree.where(F.col("deg") > max_degree_per_task).select(
