@@ -283,3 +283,12 @@ COSTAR_DISTANCE_SQL = COSTAR_EDGES_CTE + """
     UNION
     SELECT e.dst, r.hops + 1 FROM reach r JOIN edges e ON e.src = r.actor, bound WHERE r.hops + 1 < bound.n)
 SELECT actor, CAST(MIN(hops) AS INTEGER) AS hops FROM reach GROUP BY actor"""
+
+
+def film_rating_spread(spark, tables_dir):
+    return films.film_rating_spread(typed_ratings(spark, tables_dir))
+
+
+FILM_RATING_SPREAD_SQL = TYPED_FILMS_CTE + """
+SELECT title, year, COUNT(*) AS ratings, MIN(rating) AS low, MAX(rating) AS high
+FROM valid_ratings GROUP BY title, year HAVING MAX(rating) - MIN(rating) > 2.0"""

@@ -406,3 +406,15 @@ def costar_pair_years(credits: DataFrame, max_group_items: int = 2048) -> DataFr
         F.min(F.col(f"{GROUP}.year")).alias("first_year"),
         F.max(F.col(f"{GROUP}.year")).alias("last_year"),
     )
+
+
+def film_rating_spread(ratings: DataFrame, min_spread: float = 2.0) -> DataFrame:
+    """(title, year, ratings, low, high): films whose valid ratings differ by more than
+    ``min_spread`` points, a check on the rating export."""
+    valid = ratings.withColumn("rating", valid_double("rating")).where(F.col("rating").isNotNull())
+    return (
+        valid.groupBy(*FILM)
+        .agg(F.count("*").alias("ratings"), F.min("rating").alias("low"), F.max("rating").alias("high"))
+        .where(F.col("high") - F.col("low") > min_spread)
+        .select("title", "year", "ratings", "low", "high")
+    )

@@ -166,3 +166,10 @@ def test_costar_pair_years(spark):
         [("a", "x", "1990"), ("b", "x", "1990"), ("a", "y", "2001"), ("b", "y", "2001"), ("a", "z", None), ("b", "z", None)],
         CREDITS))
     assert rows(films.costar_pair_years(credits)) == [("a", "b", 3, 1990, 2001)]
+
+
+def test_film_rating_spread(spark):
+    ratings = films.type_ratings(spark.createDataFrame(
+        [(9.0, "a", "2000"), (6.5, "a", "2000"), (NAN, "a", "2000"), (7.0, "b", "2000"), (5.0, "b", "2000"), (3.0, "c", None), (8.0, "c", None)],
+        RATINGS))
+    assert rows(films.film_rating_spread(ratings)) == [("a", 2000, 2, 6.5, 9.0), ("c", None, 2, 3.0, 8.0)]
