@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tablekit.functions.bands import band_units, register_band_function
 from tablekit.functions.text import (
@@ -145,3 +147,22 @@ def test_order_time_matches_plain_python(spark):
     expected = [python_order_time(t) for t in texts]
     assert got == expected
     assert sum(v is not None for v in expected) > 500
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=["a", "B", " ", ",", "1", "é"], max_size=24), min_size=1, max_size=20))
+def test_address_parts_match_plain_split(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "address string")
+    parts = address_parts("address")
+    got = [tuple(r) for r in df.select(parts["city"], parts["state"], parts["zip"]).collect()]
+
+    def item(items, i):
+        return items[i] if i < len(items) else None
+
+    expected = []
+    for t in texts:
+        items = t.split(", ")
+        region = item(items, 2)
+        region_items = region.split(" ") if region is not None else []
+        expected.append((item(items, 1), item(region_items, 0), item(region_items, 1)))
+    assert got == expected
