@@ -2,6 +2,8 @@
 # values (unreadable numbers and dates, stray spaces, repeated header lines).
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablekit.operators.cleaning import (
@@ -110,3 +112,27 @@ def test_replace_when_and_rename(spark):
     assert rows(got) == [("Empleado", 1), ("b", 2)]
     assert rename_columns(df, ["n", "w"]).columns == ["n", "w"]
     assert rename_columns(df, {"v": "value"}).columns == ["name", "value"]
+
+
+def python_clean_staff(data):
+    """Plain-Python statement of the staff-sales cleaning rule, for comparison."""
+    survivors = [r for r in data if sum(v is None for v in r) < 4]
+    units = [r[1] for r in survivors if r[1] is not None]
+    amounts = [r[2] for r in survivors if r[2] is not None]
+    mean_units = round(sum(units) / len(units)) if units else 0
+    min_amount = min(amounts) if amounts else 0
+    return [
+        (r[0] if r[0] is not None else "Empleado", r[1] if r[1] is not None else mean_units,
+         r[2] if r[2] is not None else min_amount, r[3] if r[3] is not None else "C.V.",
+         r[4] if r[4] is not None else "XYZ")
+        for r in survivors
+    ]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(
+    st.sampled_from([None, "Ana", "Bo"]), st.sampled_from([None, 0, 1, 2, 3, 5]), st.sampled_from([None, 0, 30, 125]),
+    st.sampled_from([None, "Ashby"]), st.sampled_from([None, "K07"])), max_size=25))
+def test_clean_staff_sales_matches_plain_python(spark, data):
+    got = rows(clean_staff_sales(spark.createDataFrame(data, STAFF)))
+    assert got == sorted(python_clean_staff(data), key=lambda t: tuple((v is not None, v) for v in t))
