@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablekit.plans import orders, store
@@ -160,3 +162,21 @@ def test_merge_interrupted_before_recording_files_is_repeatable(spark, scratch):
         os.remove(os.path.join(manifest, name))
     assert store.merge_late_files(spark, late, target) == 1
     assert rows(store.read_store(spark, target)) == expected == rows(orders.clean_order_lines(raw))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(
+    st.sampled_from(["1", "2", "Order ID", None]), st.sampled_from(["A", "B ", "Product", None]),
+    st.sampled_from(["1", "one", "Quantity Ordered", None]), st.sampled_from(["9.99", "N/A", None]),
+    st.sampled_from(["03/01/19 10:00", "02/30/19 08:05", "TBD", None]), st.sampled_from(["1 Oak St, Ashby, NY 10001", None]),
+    st.sampled_from(["f1.csv", "f2.csv"])), max_size=30))
+def test_validation_laws(spark, data):
+    raw = raw_lines(spark, [(*d[:6], T, d[6]) for d in data])
+    accepted, rejected = orders.split_valid_lines(raw)
+    assert accepted.count() + rejected.count() == len(data)
+    per_file = orders.quality_by_file(raw).collect()
+    assert sum(r["lines"] for r in per_file) == len(data)
+    for r in per_file:
+        assert r["header_lines"] + r["blank_lines"] + r["incomplete_lines"] + r["bad_number_lines"] + r["clean_lines"] == r["lines"]
+    assert sum(r["repeated_lines"] for r in per_file) == len(data) - len(set(data))
+    assert sum(r["clean_lines"] for r in per_file) == orders.clean_order_lines(raw).count()
