@@ -158,9 +158,8 @@ def read_product_totals(spark: SparkSession, out: str) -> DataFrame:
     return versions.groupBy("product").agg(latest.alias("t")).select("product", "t.lines", "t.units", "t.revenue")
 
 
-BATCH_OUTPUT_SCHEMA = (
-    "window_start timestamp, window_end timestamp, lines bigint, revenue decimal(38,6), max_ts timestamp, batch_id bigint"
-)
+BATCH_LEAF_SCHEMA = "window_start timestamp, window_end timestamp, lines bigint, revenue decimal(38,6), max_ts timestamp"
+BATCH_OUTPUT_SCHEMA = BATCH_LEAF_SCHEMA + ", batch_id bigint"
 
 
 def hourly_revenue_to_store(
@@ -176,22 +175,23 @@ def hourly_revenue_to_store(
     Read the input with one file per trigger: when a file arrives, the watermark is the
     latest order time of all earlier files minus ``delay``, and its lines ordered before
     the watermark are dropped and never counted. Each batch writes, in one job, its
-    partial windows plus one row holding its latest order time under its batch id, so a
-    batch replayed after a restart sees exactly the watermark it saw the first time and
-    overwrites its own folder.
+    partial windows plus one row holding the latest order time seen so far, under its
+    batch id; the next batch reads only that row. A batch replayed after a restart sees
+    exactly the watermark it saw the first time and overwrites its own folder.
     """
     spark = lines.sparkSession
     clean = orders.clean_order_lines(lines).where(F.col("order_ts").isNotNull()).select("order_ts", "quantity", "price")
     delay_expr = F.expr(f"INTERVAL {delay}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        watermark = None
-        if path_exists(spark, out):
-            earlier = spark.read.schema(BATCH_OUTPUT_SCHEMA).parquet(out).where(
-                (F.col("batch_id") < batch_id) & F.col("window_start").isNull()
-            )
-            watermark = earlier.select(F.max("max_ts")).first()[0]
-        kept = batch if watermark is None else batch.where(F.col("order_ts") >= F.lit(watermark) - delay_expr)
+        # The latest order time of all earlier files, carried forward by the previous batch,
+        # so a batch reads one small row however long the stream has run.
+        latest = None
+        previous = f"{out}/batch_id={batch_id - 1}"
+        if batch_id > 0 and path_exists(spark, previous):
+            marks = spark.read.schema(BATCH_LEAF_SCHEMA).parquet(previous).where(F.col("window_start").isNull())
+            latest = marks.select(F.max("max_ts")).first()[0]
+        kept = batch if latest is None else batch.where(F.col("order_ts") >= F.lit(latest) - delay_expr)
         windows = (
             kept.groupBy(F.window("order_ts", "1 hour").alias("w"))
             .agg(F.count("*").alias("lines"), F.sum(line_value()).cast("decimal(38,6)").alias("revenue"))
@@ -203,7 +203,8 @@ def hourly_revenue_to_store(
                 F.lit(None).cast("timestamp").alias("max_ts"),
             )
         )
-        mark = batch.agg(F.max("order_ts").alias("max_ts")).select(
+        running = F.max("order_ts") if latest is None else F.greatest(F.max("order_ts"), F.lit(latest))
+        mark = batch.agg(running.alias("max_ts")).select(
             F.lit(None).cast("timestamp").alias("window_start"),
             F.lit(None).cast("timestamp").alias("window_end"),
             F.lit(None).cast("long").alias("lines"),
