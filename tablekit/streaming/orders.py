@@ -58,6 +58,8 @@ def read_clean_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(orders.CLEAN_SCHEMA_DDL).parquet(store).select(*orders.CLEAN_COLUMNS)
 
 
+# Folder name Spark gives a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 DEDUP_STORE_SCHEMA = orders.RAW_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ") + ", batch_id bigint"
 
 
@@ -68,22 +70,27 @@ def dedup_lines_to_store(lines: DataFrame, store: str, checkpoint: str, availabl
     map-side, so a line repeated millions of times costs one row after the map stage),
     then lines already stored by earlier batches are removed with an anti join. Repeats
     share their export file name, so only the stored folders of the batch's file names are
-    read. New lines are written under their file name and batch id with a dynamic
+    listed and read, however long the stream has run. New lines are written under their file name and batch id with a dynamic
     partition overwrite: a batch replayed after a restart replaces exactly its own output.
     Read the result with :func:`read_dedup_store`.
     """
     spark = lines.sparkSession
     fields = list(orders.RAW_SCHEMA.fieldNames())
 
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         distinct = batch.distinct().withColumn("__line", F.struct(*fields))
-        if path_exists(spark, store):
-            names = distinct.select("file_name").distinct()
+        # The export files of this batch: a short list, bounded by the files per trigger.
+        names = [r[0] for r in distinct.select("file_name").distinct().collect()]
+        folders = [f"{store}/file_name={escape(n) if n is not None else NULL_PARTITION}" for n in names]
+        folders = [f for f in folders if path_exists(spark, f)]
+        if folders:
             seen = (
-                spark.read.schema(DEDUP_STORE_SCHEMA)
-                .parquet(store)
+                spark.read.option("basePath", store)
+                .schema(DEDUP_STORE_SCHEMA)
+                .parquet(*folders)
                 .where(F.col("batch_id") < batch_id)
-                .join(names, "file_name", "left_semi")
                 .select(F.struct(*fields).alias("__line"))
             )
             distinct = distinct.join(seen, "__line", "left_anti")

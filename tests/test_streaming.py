@@ -136,3 +136,13 @@ def test_replayed_batch_after_crash_counts_once(spark, scratch, job):
     assert forget_last_commit(ckpt) == 1
     run(streaming.read_line_stream(spark, landing), out, ckpt)
     assert rows(read(spark, out)) == before
+
+
+def test_dedup_stream_with_missing_file_name(spark, scratch):
+    landing, store, ckpt = f"{scratch}/in", f"{scratch}/store", f"{scratch}/ckpt"
+    orphan = line("6", file=None)
+    land(landing, 0, [orphan, orphan])
+    streaming.dedup_lines_to_store(streaming.read_line_stream(spark, landing), store, ckpt)
+    land(landing, 1, [orphan])
+    streaming.dedup_lines_to_store(streaming.read_line_stream(spark, landing), store, ckpt)
+    assert [r["order_id"] for r in streaming.read_dedup_store(spark, store).collect()] == ["6"]
