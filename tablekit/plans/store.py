@@ -61,6 +61,19 @@ def publish_order_lines(spark: SparkSession, raw: DataFrame, store: str) -> Publ
     return Published(store, read_store(spark, store).count())
 
 
+def partition_predicate(pairs) -> "F.Column":
+    """``(year, month) in pairs`` written so Spark prunes partitions; NULL matches NULL."""
+    clauses = []
+    for year, month in pairs:
+        y = F.col("year").isNull() if year is None else F.col("year") == year
+        m = F.col("month").isNull() if month is None else F.col("month") == month
+        clauses.append(y & m)
+    predicate = F.lit(False)
+    for clause in clauses:
+        predicate = predicate | clause
+    return predicate
+
+
 def merge_late_files(spark: SparkSession, raw_new: DataFrame, store: str) -> int:
     """Merge newly arrived export files into the store, rewriting only the year-month
     partitions that receive lines; returns the number of new files merged.
@@ -77,9 +90,11 @@ def merge_late_files(spark: SparkSession, raw_new: DataFrame, store: str) -> int
     if n_files == 0:
         return 0
     new_lines = _store_rows(orders.clean_order_lines(fresh, keep=(SOURCE,))).checkpoint(eager=True)
-    touched = new_lines.select(F.struct(*PARTITIONS).alias("ym")).distinct()
-    current = scan_partitioned(spark, store, STORE_SCHEMA_DDL).withColumn("ym", F.struct(*PARTITIONS))
-    kept = current.join(touched, "ym", "left_semi").join(names, SOURCE, "left_anti").drop("ym")
+    # The touched year-month pairs number at most one per month, so they become an explicit
+    # partition predicate and only those folders of the store are read.
+    touched = new_lines.select(*PARTITIONS).distinct().collect()
+    current = scan_partitioned(spark, store, STORE_SCHEMA_DDL).where(partition_predicate(touched))
+    kept = current.join(names, SOURCE, "left_anti")
     staging = work_dir(spark, "store-merge")
     kept.unionByName(new_lines).write.mode("errorifexists").parquet(staging)
     staged = spark.read.schema(STORE_SCHEMA_DDL).parquet(staging)

@@ -180,3 +180,19 @@ def test_validation_laws(spark, data):
         assert r["header_lines"] + r["blank_lines"] + r["incomplete_lines"] + r["bad_number_lines"] + r["clean_lines"] == r["lines"]
     assert sum(r["repeated_lines"] for r in per_file) == len(data) - len(set(data))
     assert sum(r["clean_lines"] for r in per_file) == orders.clean_order_lines(raw).count()
+
+
+def test_merge_reads_only_touched_partitions(spark, scratch):
+    from tablekit.plans.store import STORE_SCHEMA_DDL, partition_predicate
+    from tablekit.sources.files import scan_partitioned
+
+    data = [line("1", "A", date="03/01/19 10:00", file="orders_2019_03.csv"),
+            line("2", "A", date="TBD", file="orders_2019_03.csv"),
+            line("3", "A", date="05/01/19 10:00", file="orders_2019_05.csv")]
+    target = f"{scratch}/store"
+    store.publish_order_lines(spark, raw_lines(spark, data), target)
+    pruned = scan_partitioned(spark, target, STORE_SCHEMA_DDL).where(partition_predicate([(2019, 5), (None, None)]))
+    assert sorted(r["order_id"] for r in pruned.collect()) == ["2", "3"]
+    pruned.collect()
+    text = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in text and "month#" in text
