@@ -144,21 +144,21 @@ def film_max_rating(ratings: DataFrame) -> DataFrame:
     )
 
 
-# Same question in SQL over views named credits and ratings.
+# Same questions in SQL; {credits} and {ratings} stand for the registered views.
 FILM_MAX_RATING_VIEW_SQL = """
 SELECT year, title, MAX(CASE WHEN NOT isnan(rating) THEN rating END) AS rating
-FROM ratings GROUP BY year, title ORDER BY year ASC NULLS FIRST, title
+FROM {ratings} GROUP BY year, title ORDER BY year ASC NULLS FIRST, title
 """
 ACTOR_AVG_RATING_VIEW_SQL = """
 SELECT c.actor,
        CAST(SUM(CAST(CASE WHEN NOT isnan(r.rating) THEN r.rating END AS DECIMAL(20,4))) AS DOUBLE)
          / COUNT(CASE WHEN NOT isnan(r.rating) THEN r.rating END) AS avg_rating
-FROM credits c JOIN ratings r ON c.title = r.title AND c.year = r.year
+FROM {credits} c JOIN {ratings} r ON c.title = r.title AND c.year = r.year
 GROUP BY c.actor
 """
 HIGH_RATED_CREDITS_VIEW_SQL = """
 SELECT r.title, r.rating, c.actor, r.year
-FROM ratings r JOIN credits c ON r.title = c.title AND r.year = c.year
+FROM {ratings} r JOIN {credits} c ON r.title = c.title AND r.year = c.year
 WHERE r.rating > {above} AND NOT isnan(r.rating)
 """
 
@@ -323,7 +323,7 @@ def film_questions_sql(spark: SparkSession, credits: DataFrame, ratings: DataFra
         best_film_per_year=best_film_per_year(credits, ratings),
         film_max_rating=sql_over_views(spark, FILM_MAX_RATING_VIEW_SQL, views),
         actor_avg_rating=sql_over_views(spark, ACTOR_AVG_RATING_VIEW_SQL, views),
-        high_rated_credits=sql_over_views(spark, HIGH_RATED_CREDITS_VIEW_SQL.format(above=float(above)), views),
+        high_rated_credits=sql_over_views(spark, HIGH_RATED_CREDITS_VIEW_SQL, views, above=float(above)),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.bands import BAND_LABELS, band_units, register_band_function
 from tablekit.operators.cleaning import drop_sparse_rows, fill_constants, impute_from_aggregates, rounded_mean, row_null_count
 from tablekit.operators.profiling import describe_numeric, equal_width_histogram
-from tablekit.sources.files import scan_csv
+from tablekit.sources.files import scan_csv, sql_over_views
 
 STAFF_COLUMNS = ("name", "units", "amount", "city", "code")
 # Defaults for missing text fields.
@@ -57,8 +57,9 @@ def classify_staff_sales(spark: SparkSession, staff: DataFrame, verify: bool = F
     """
     filled = fill_constants(staff.select(*STAFF_COLUMNS), ZERO_DEFAULTS)
     fn = register_band_function(spark)
-    filled.createOrReplaceTempView("staff_sales_filled")
-    via_sql = spark.sql(f"SELECT name, units, amount, city, code, {fn}(units) AS units_band FROM staff_sales_filled")
+    via_sql = sql_over_views(
+        spark, f"SELECT name, units, amount, city, code, {fn}(units) AS units_band FROM {{staff}}", {"staff": filled}
+    )
     if verify:
         both = filled.select(band_units("units").alias("df_band"), F.expr(f"{fn}(units)").alias("sql_band"))
         differing = both.where(~F.col("df_band").eqNullSafe(F.col("sql_band"))).count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,11 +156,23 @@ def scan_partitioned(spark: SparkSession, path: str, schema: StructType | str |
     return df
 
 
-def sql_over_views(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Register each DataFrame as a temporary view under its name and run ``text``."""
+def sql_over_views(spark: SparkSession, text: str, tables: Mapping[str, DataFrame], **params) -> DataFrame:
+    """Run SQL over DataFrames registered as temporary views.
+
+    ``text`` names each table as ``{name}``; every call registers its tables under names
+    of its own (so concurrent jobs in one session never read each other's views), fills in
+    the names and any ``params``, and drops the views again once the query is analysed,
+    the returned DataFrame keeping the resolved plan.
+    """
+    token = uuid.uuid4().hex[:10]
+    names = {name: f"{name}_{token}" for name in tables}
     for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
+        df.createOrReplaceTempView(names[name])
+    try:
+        return spark.sql(text.format(**names, **params))
+    finally:
+        for view in names.values():
+            spark.catalog.dropTempView(view)
 
 
 # Value shapes used to name a column's type.

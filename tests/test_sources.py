@@ -110,8 +110,9 @@ def test_tsv_with_header_and_sql_over_views(spark, scratch):
     write(f"{scratch}/h.tsv", "movieId\ttitle\n1\tDawn\n2\tEcho\n")
     movies = scan_tsv_header(spark, f"{scratch}/h.tsv")
     assert dict(movies.dtypes) == {"movieId": "int", "title": "string"}
-    got = sql_over_views(spark, "SELECT `title` FROM movies_view WHERE movieId > 1", {"movies_view": movies})
+    got = sql_over_views(spark, "SELECT `title` FROM {movies} WHERE movieId > {low}", {"movies": movies}, low=1)
     assert rows(got) == [("Echo",)]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("movies_")]
 
 
 def test_json_layout_detected_per_file(spark, scratch):
