@@ -9,10 +9,12 @@ from tablekit.sources.tables import read_table
 
 
 def typed_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs :func:`tablekit.plans.films.type_credits` over the stored tables."""
     return films.type_credits(read_table(spark, tables_dir, "film_credits"))
 
 
 def typed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs :func:`tablekit.plans.films.type_ratings` over the stored tables."""
     return films.type_ratings(read_table(spark, tables_dir, "film_ratings"))
 
 
@@ -29,89 +31,110 @@ def load_film_ratings(spark, tables_dir):
 
 
 def credit_rating_join(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.credit_rating_join` over the stored tables."""
     return films.credit_rating_join(*_both(spark, tables_dir))
 
 
 def credits_with_ratings_left(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.credits_with_ratings_left` over the stored tables."""
     return films.credits_with_ratings_left(*_both(spark, tables_dir))
 
 
 def join_credits_ratings_on_title(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.preview_and_join` over the stored tables."""
     return films.preview_and_join(*_both(spark, tables_dir), key="title", show=True).joined
 
 
 def best_film_per_year(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.best_film_per_year` over the stored tables."""
     return films.best_film_per_year(*_both(spark, tables_dir))
 
 
 def best_film_cast(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.best_film_cast` over the stored tables."""
     credits, ratings = _both(spark, tables_dir)
     return films.best_film_cast(credits, films.best_film_per_year(credits, ratings))
 
 
 def actor_avg_rating(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.actor_avg_rating` over the stored tables."""
     return films.actor_avg_rating(films.credit_rating_join(*_both(spark, tables_dir)))
 
 
 def high_rated_credits(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.high_rated_credits` over the stored tables."""
     return films.high_rated_credits(films.credit_rating_join(*_both(spark, tables_dir)))
 
 
 def film_max_rating(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.film_max_rating` over the stored tables."""
     return films.film_max_rating(typed_ratings(spark, tables_dir))
 
 
 def films_per_year_summary(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.films_per_year_summary` over the stored tables."""
     return films.films_per_year_summary(typed_ratings(spark, tables_dir))
 
 
 def rating_histogram(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.rating_histogram` over the stored tables."""
     return films.rating_histogram(typed_ratings(spark, tables_dir))
 
 
 def ratings_without_credits(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.ratings_without_credits` over the stored tables."""
     return films.ratings_without_credits(*_both(spark, tables_dir))
 
 
 def films_without_ratings(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.films_without_ratings` over the stored tables."""
     return films.films_without_ratings(*_both(spark, tables_dir))
 
 
 def actor_film_counts(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.actor_film_counts` over the stored tables."""
     return films.actor_film_counts(typed_credits(spark, tables_dir))
 
 
 def approx_distinct_actors_per_year(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.approx_distinct_actors_per_year` over the stored tables."""
     return films.approx_distinct_actors_per_year(typed_credits(spark, tables_dir))
 
 
 def top_actors_by_avg_rating(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.top_actors_by_avg_rating` over the stored tables."""
     return films.top_actors_by_avg_rating(*_both(spark, tables_dir))
 
 
 def costar_pair_counts(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.costar_pair_counts` over the stored tables."""
     return films.costar_pair_counts(typed_credits(spark, tables_dir))
 
 
 def top_costar_pairs(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.top_costar_pairs` over the stored tables."""
     return films.top_costar_pairs(typed_credits(spark, tables_dir))
 
 
 def film_data_quality(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.film_data_quality` over the stored tables."""
     return films.film_data_quality(
         read_table(spark, tables_dir, "film_credits"), read_table(spark, tables_dir, "film_ratings")
     )
 
 
 def film_questions_native(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.film_questions_native` over the stored tables."""
     return films.film_questions_native(*_both(spark, tables_dir)).best_film_per_year
 
 
 def film_questions_sql(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.film_questions_sql` over the stored tables."""
     return films.film_questions_sql(spark, *_both(spark, tables_dir)).film_max_rating
 
 
 def film_analysis(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.film_analysis` over the stored tables."""
     return films.film_analysis(*_both(spark, tables_dir)).top_costar_pairs
 
 
@@ -240,18 +263,22 @@ SELECT
 
 
 def costar_components(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.costar_components` over the stored tables."""
     return films.costar_components(typed_credits(spark, tables_dir))
 
 
 def costar_distance(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.costar_distance` over the stored tables."""
     return films.costar_distance(typed_credits(spark, tables_dir))
 
 
 def actor_pagerank(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.actor_pagerank` over the stored tables."""
     return films.actor_pagerank(typed_credits(spark, tables_dir))
 
 
 def costar_pair_years(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.costar_pair_years` over the stored tables."""
     return films.costar_pair_years(typed_credits(spark, tables_dir))
 
 
@@ -286,6 +313,7 @@ SELECT actor, CAST(MIN(hops) AS INTEGER) AS hops FROM reach GROUP BY actor"""
 
 
 def film_rating_spread(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.film_rating_spread` over the stored tables."""
     return films.film_rating_spread(typed_ratings(spark, tables_dir))
 
 

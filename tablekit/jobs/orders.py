@@ -49,102 +49,127 @@ def clean_order_lines(spark, tables_dir):
 
 
 def dedup_order_lines(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.dedup_order_lines` over the stored tables."""
     return orders.dedup_order_lines(raw_lines(spark, tables_dir))
 
 
 def monthly_revenue(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.monthly_revenue` over the stored tables."""
     return orders.monthly_revenue(report_lines(spark, tables_dir))
 
 
 def top_cities_by_units(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.top_cities_by_units` over the stored tables."""
     return orders.top_cities_by_units(report_lines(spark, tables_dir))
 
 
 def lines_per_hour(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.lines_per_hour` over the stored tables."""
     return orders.lines_per_hour(report_lines(spark, tables_dir))
 
 
 def multi_product_orders_per_hour(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.multi_product_orders_per_hour` over the stored tables."""
     return orders.multi_product_orders_per_hour(report_lines(spark, tables_dir))
 
 
 def ny_multi_product_baskets(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.multi_product_baskets` over the stored tables."""
     return orders.multi_product_baskets(report_lines(spark, tables_dir), "NY")
 
 
 def address_parts(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.address_parts_report` over the stored tables."""
     return orders.address_parts_report(raw_lines(spark, tables_dir))
 
 
 def order_time_parse(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.order_time_parse_report` over the stored tables."""
     return orders.order_time_parse_report(raw_lines(spark, tables_dir))
 
 
 def revenue_by_state_month(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.revenue_by_state_month` over the stored tables."""
     return orders.revenue_by_state_month(report_lines(spark, tables_dir))
 
 
 def revenue_by_city_state(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.revenue_by_city_state` over the stored tables."""
     return orders.revenue_by_city_state(report_lines(spark, tables_dir))
 
 
 def product_revenue_2019(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.product_revenue` over the stored tables."""
     return orders.product_revenue(report_lines(spark, tables_dir))
 
 
 def top_products_per_month(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.top_products_per_month` over the stored tables."""
     return orders.top_products_per_month(report_lines(spark, tables_dir))
 
 
 def basket_size_distribution(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.basket_size_distribution` over the stored tables."""
     return orders.basket_size_distribution(report_lines(spark, tables_dir))
 
 
 def product_pair_counts(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.product_pair_counts` over the stored tables."""
     return orders.product_pair_counts(report_lines(spark, tables_dir))
 
 
 def product_pair_rules(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.product_pair_rules` over the stored tables."""
     return orders.product_pair_rules(report_lines(spark, tables_dir))
 
 
 def orders_by_weekday_hour(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.orders_by_weekday_hour` over the stored tables."""
     return orders.orders_by_weekday_hour(report_lines(spark, tables_dir))
 
 
 def repeat_customer_addresses(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.repeat_customer_addresses` over the stored tables."""
     return orders.repeat_customer_addresses(report_lines(spark, tables_dir))
 
 
 def order_totals(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.order_totals` over the stored tables."""
     return orders.order_totals(report_lines(spark, tables_dir))
 
 
 def daily_revenue(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.daily_revenue` over the stored tables."""
     return orders.daily_revenue(report_lines(spark, tables_dir))
 
 
 def describe_order_lines(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.describe_order_lines` over the stored tables."""
     return orders.describe_order_lines(report_lines(spark, tables_dir))
 
 
 def approx_line_value_quantiles(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.approx_line_value_quantiles` over the stored tables."""
     return orders.approx_line_value_quantiles(report_lines(spark, tables_dir))
 
 
 def approx_distinct_orders_per_city(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.approx_distinct_orders_per_city` over the stored tables."""
     return orders.approx_distinct_orders_per_city(report_lines(spark, tables_dir))
 
 
 def number_order_lines(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.number_order_lines` over the stored tables."""
     return orders.number_order_lines(clean_lines(spark, tables_dir))
 
 
 def order_lines_quality_by_file(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.quality_by_file` over the stored tables."""
     return orders.quality_by_file(raw_lines(spark, tables_dir))
 
 
 def late_lines_by_file(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.late_lines_by_file` over the stored tables."""
     return orders.late_lines_by_file(raw_lines(spark, tables_dir))
 
 
@@ -445,10 +470,12 @@ GROUP BY 1, 2"""
 
 
 def order_value_histogram(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.order_value_histogram` over the stored tables."""
     return orders.order_value_histogram(report_lines(spark, tables_dir))
 
 
 def city_month_units(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.city_month_units` over the stored tables."""
     return orders.city_month_units(report_lines(spark, tables_dir))
 
 
@@ -483,6 +510,7 @@ UNION ALL SELECT 'max', hq, hp, hv FROM s"""
 
 
 def product_month_revenue_share(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.product_month_revenue_share` over the stored tables."""
     return orders.product_month_revenue_share(report_lines(spark, tables_dir))
 
 

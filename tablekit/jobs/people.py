@@ -11,14 +11,17 @@ def _people(spark, tables_dir):
 
 
 def enrich_people(spark, tables_dir):
+    """Runs :func:`tablekit.plans.people.enrich_people` over the stored tables."""
     return people.enrich_people(_people(spark, tables_dir))
 
 
 def people_city_summary(spark, tables_dir):
+    """Runs :func:`tablekit.plans.people.people_city_summary` over the stored tables."""
     return people.people_city_summary(_people(spark, tables_dir))
 
 
 def people_flag_mismatch(spark, tables_dir):
+    """Runs :func:`tablekit.plans.people.people_flag_mismatch` over the stored tables."""
     return people.people_flag_mismatch(_people(spark, tables_dir))
 
 

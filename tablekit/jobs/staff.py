@@ -11,30 +11,37 @@ def _staff(spark, tables_dir):
 
 
 def clean_staff_sales(spark, tables_dir):
+    """Runs :func:`tablekit.plans.staff.clean_staff_sales` over the stored tables."""
     return staff.clean_staff_sales(_staff(spark, tables_dir))
 
 
 def classify_staff_sales(spark, tables_dir):
+    """Runs :func:`tablekit.plans.staff.classify_staff_sales` over the stored tables."""
     return staff.classify_staff_sales(spark, _staff(spark, tables_dir), verify=True)
 
 
 def profile_staff_sales(spark, tables_dir):
+    """Runs :func:`tablekit.plans.staff.profile_staff_sales` over the stored tables."""
     return staff.profile_staff_sales(_staff(spark, tables_dir)).statistics
 
 
 def units_histogram(spark, tables_dir):
+    """Runs :func:`tablekit.plans.staff.units_histogram` over the stored tables."""
     return staff.units_histogram(_staff(spark, tables_dir))
 
 
 def staff_null_count_profile(spark, tables_dir):
+    """Runs :func:`tablekit.plans.staff.null_count_profile` over the stored tables."""
     return staff.null_count_profile(_staff(spark, tables_dir))
 
 
 def units_band_counts(spark, tables_dir):
+    """Runs :func:`tablekit.plans.staff.units_band_counts` over the stored tables."""
     return staff.units_band_counts(_staff(spark, tables_dir))
 
 
 def staff_sales_by_city(spark, tables_dir):
+    """Runs :func:`tablekit.plans.staff.staff_sales_by_city` over the stored tables."""
     return staff.staff_sales_by_city(staff.clean_staff_sales(_staff(spark, tables_dir)))
 
 
@@ -104,6 +111,7 @@ UNION ALL SELECT 'max', hu, ha FROM s"""
 
 
 def staff_code_conflicts(spark, tables_dir):
+    """Runs :func:`tablekit.plans.staff.code_conflicts` over the stored tables."""
     return staff.code_conflicts(_staff(spark, tables_dir))
 
 
