@@ -88,20 +88,22 @@ def preview_and_join(credits: DataFrame, ratings: DataFrame, key: str = "title",
     return result
 
 
-def best_film_per_year(credits: DataFrame, ratings: DataFrame) -> DataFrame:
+def best_film_per_year(credits: DataFrame | None, ratings: DataFrame) -> DataFrame:
     """(year, title, rating): per year, the highest valid rating among films with at least
     one credit; ties go to the smallest title.
 
     Films are matched with a semi join, so a film's number of credits never multiplies its
     rows. The winner is an arg-max aggregate (the minimum of (-rating, title)), which is
-    combined map-side, so a year holding many films never gathers them in one task.
+    combined map-side, so a year holding many films never gathers them in one task. Pass
+    ``credits=None`` when every rating row is already known to belong to a credited film.
     """
     candidates = (
         ratings.where(F.col("year").isNotNull())
         .withColumn("rating", valid_double("rating"))
         .where(F.col("rating").isNotNull())
-        .join(film_keys(credits), FILM, "left_semi")
     )
+    if credits is not None:
+        candidates = candidates.join(film_keys(credits), FILM, "left_semi")
     best = F.min(F.struct((-F.col("rating")).alias("neg"), F.col("title").alias("title")))
     return candidates.groupBy("year").agg(best.alias("b")).select(
         "year", F.col("b.title").alias("title"), (-F.col("b.neg")).alias("rating")
@@ -351,7 +353,7 @@ def film_analysis(credits: DataFrame, ratings: DataFrame, k: int = 3) -> FilmAna
     """
     joined = credit_rating_join(credits, ratings).persist()
     joined_rows = joined.count()
-    winners = best_film_per_year(joined.select(*FILM), joined.select("rating", *FILM)).persist()
+    winners = best_film_per_year(None, joined.select("rating", *FILM)).persist()
     return FilmAnalysis(
         joined_rows=joined_rows,
         best_film_per_year=winners,
