@@ -10,8 +10,10 @@ queue searches in constant time per position. Nothing is shuffled.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import deque
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,10 +28,10 @@ WORD_CUT = 10.0
 STRIDE = 32
 #: Tokens cut at a time; bounds the memory of a task.
 BLOCK_TOKENS = 1 << 19
-CACHE_WORDS = 250_000
+CACHE_WORDS = 500_000
 
 
-class WordTokens:
+class WordTokens(dict):
     """Token ids of texts for a vocabulary whose tokens never span white space.
 
     Equal words have equal ids, so each is tokenized once and remembered, as little-endian
@@ -39,49 +41,44 @@ class WordTokens:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.chunks: dict[str, bytes] = {"": b""}
+        self.spell = self.tokenizer.model.tokenize
         self.words: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
         # Byte-level vocabularies write each byte as one printable character: itself where
         # printable, the next free character from 256 on otherwise.
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         free = iter(range(256, 512))
         self.letters = {b: b if b in printable else next(free) for b in range(256)}
-        self.marks = {m: self._plain(m) for m in ".,"} | {"": b""}
 
     def _plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def _chunk(self, chunk: str) -> bytes:
-        """Ids of a text without spaces. Words of letters, with at most one full stop or
-        comma behind, go straight to the vocabulary's merges; all else takes the full path."""
-        mark = chunk[-1] if chunk[-1] in ".," else ""
-        word = chunk[: len(chunk) - len(mark)]
-        if not word.isalpha() or not (word.isascii() or max(word) < "ɐ"):
-            return self._plain(chunk)
-        word = word.lower()
-        ids = self.words.get(word)
-        if ids is None:
-            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            ids = np.array([t.id for t in self.model.tokenize(spelled)], dtype="<u4").tobytes()
-            if len(self.words) >= CACHE_WORDS:
-                self.words.clear()
-            self.words[word] = ids
-        return ids + self.marks[mark]
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, chunk: str) -> bytes:
+        """Ids of a text without spaces. Letters, with at most punctuation behind, go straight to
+        the vocabulary's merges, which treat the two apart; all else takes the full path."""
+        letters = chunk.rstrip(punctuation)
+        word = letters.lower()
+        if word.isalpha() and (word.isascii() or max(word) < "ɐ"):
+            mark = chunk[len(letters) :]
+            if mark not in self.marks:
+                self.marks[mark] = self._plain(mark)
+            ids = self.words.get(word)
+            if ids is None:
+                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+                ids = self.words[word] = array("I", [t.id for t in self.spell(spelled)]).tobytes()
+            ids += self.marks[mark]
+        else:
+            ids = self._plain(chunk)
+        self[chunk] = ids
+        return ids
 
     def ids(self, text: str) -> bytes:
-        out = []
-        for part in slices(text):
-            chunks = part.replace("\n", " ").split(" ")
-            if len(self.chunks) >= CACHE_WORDS:
-                self.chunks = {"": b""}
-            known = self.chunks
-            for chunk in chunks:
-                if chunk not in known:
-                    known[chunk] = self._chunk(chunk)
-            out.append(b"".join(map(known.__getitem__, chunks)))
-        return b"".join(out)
+        for memory in (self, self.words, self.marks):
+            if len(memory) > CACHE_WORDS:
+                memory.clear()
+        return b"".join(b"".join(map(self.__getitem__, part.replace("\n", " ").split(" "))) for part in slices(text))
 
     def sentence_ends(self) -> np.ndarray:
         """Ids of the tokens that close a sentence."""
