@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 SPELLINGS = {
     "licence": "license",
     "licenced": "licensed",
+    "sublicence": "sublicense",
     "sub-license": "sublicense",
     "non-infringement": "noninfringement",
     "organisation": "organization",

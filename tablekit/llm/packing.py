@@ -28,7 +28,7 @@ WORD_CUT = 10.0
 STRIDE = 32
 #: Tokens cut at a time; bounds the memory of a task.
 BLOCK_TOKENS = 1 << 19
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 
 
 class WordTokens(dict):

@@ -32,7 +32,7 @@ GENERATORS = {
     "number": r"[0-9](?:[\x20.()-]{0,2}[0-9]){7,}+",
     "secret": r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{20,}+",
 }
-OCTET = r"0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 CONTEXT_CHARS = 24
 KINDS = [*BASE_PATTERNS, *GENERATORS]
 
