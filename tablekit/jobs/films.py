@@ -123,19 +123,37 @@ def film_data_quality(spark, tables_dir):
     )
 
 
-def film_questions_native(spark, tables_dir):
-    """Runs :func:`tablekit.plans.films.film_questions_native` over the stored tables."""
-    return films.film_questions_native(*_both(spark, tables_dir)).best_film_per_year
+def _delivered(spark, job, answers, output_dir, counts=None):
+    """Stores the tables among a job's answers, then drops what the job had cached."""
+    tables = {name: table for name, table in vars(answers).items() if isinstance(table, DataFrame) and name != "joined"}
+    made = deliver(spark, job, tables, counts, output_dir)
+    answers.release()
+    return made
 
 
-def film_questions_sql(spark, tables_dir):
-    """Runs :func:`tablekit.plans.films.film_questions_sql` over the stored tables."""
-    return films.film_questions_sql(spark, *_both(spark, tables_dir)).film_max_rating
+def film_questions_native(spark, tables_dir, output_dir=None):
+    """Stores the answers to all film questions under ``output_dir``, each by its name; returns the
+    best film of each year."""
+    answers = films.film_questions_native(*_both(spark, tables_dir))
+    return _delivered(spark, "film-questions", answers, output_dir)["best_film_per_year"]
 
 
-def film_analysis(spark, tables_dir):
-    """Runs :func:`tablekit.plans.films.film_analysis` over the stored tables."""
-    return films.film_analysis(*_both(spark, tables_dir)).top_costar_pairs
+def film_questions_sql(spark, tables_dir, output_dir=None):
+    """The same through SQL; returns the highest rating of each film."""
+    answers = films.film_questions_sql(spark, *_both(spark, tables_dir))
+    return _delivered(spark, "film-questions-sql", answers, output_dir)["film_max_rating"]
+
+
+def film_analysis(spark, tables_dir, output_dir=None):
+    """The film analysis over the stored tables; see :func:`analyse_films`."""
+    return analyse_films(spark, *_both(spark, tables_dir), output_dir)
+
+
+def analyse_films(spark, credits, ratings, output_dir=None):
+    """Stores the joined row count, each year's best film, its cast and the top co-star pairs under
+    ``output_dir``; returns the pairs."""
+    answers = films.film_analysis(credits, ratings)
+    return _delivered(spark, "film-analysis", answers, output_dir, {"joined_rows": answers.joined_rows})["top_costar_pairs"]
 
 
 # ---------------------------------------------------------------- the same results in plain SQL (DuckDB)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablekit.jobs.outputs import deliver
 from tablekit.plans import orders, store
 from tablekit.session import work_dir
 from tablekit.sources.tables import read_table
@@ -13,33 +15,15 @@ def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_lines")
 
 
-_PUBLISHED: dict = {}
-
-
-def published_store(spark: SparkSession, tables_dir: str, refresh: bool = False) -> str:
-    """The year/month store of clean lines for ``tables_dir``.
-
-    Reports read clean lines from this store, as the sales job does, instead of cleaning
-    the raw table again for every report: it is published once per session and tables
-    folder (the tables are treated as fixed inputs; ``refresh`` publishes again), and a
-    report of one year reads only that year's folders, split over many files.
-    """
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if refresh or key not in _PUBLISHED:
-        target = work_dir(spark, "order-store")
-        store.publish_order_lines(spark, raw_lines(spark, tables_dir), target)
-        _PUBLISHED[key] = target
-    return _PUBLISHED[key]
-
-
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean lines of all years, from the published store."""
-    return store.read_store(spark, published_store(spark, tables_dir))
+    """Clean lines of all years, from the raw table as it is now."""
+    return orders.clean_order_lines(raw_lines(spark, tables_dir))
 
 
 def report_lines(spark: SparkSession, tables_dir: str, year: int = orders.REPORT_YEAR) -> DataFrame:
-    """Clean lines of ``year``, read from that year's partitions of the published store."""
-    return store.read_store(spark, published_store(spark, tables_dir), year=year)
+    """Clean lines of ``year``, from the raw table as it is now. Nothing is stored; a caller with a
+    published store passes its lines to the report functions of ``tablekit.plans.orders``."""
+    return clean_lines(spark, tables_dir).where(F.col("year") == year)
 
 
 def clean_order_lines(spark, tables_dir):
@@ -173,32 +157,34 @@ def late_lines_by_file(spark, tables_dir):
     return orders.late_lines_by_file(raw_lines(spark, tables_dir))
 
 
-def quarantine_order_lines(spark, tables_dir):
-    """Writes accepted lines (as clean lines) and rejected lines (with their reason) to two
-    new folders, checks that together they account for every input line, and returns the
-    rejected lines read back."""
-    accepted, rejected = orders.split_valid_lines(raw_lines(spark, tables_dir))
-    accepted_dir, rejected_dir = work_dir(spark, "accepted-lines"), work_dir(spark, "rejected-lines")
-    accepted.write.mode("errorifexists").parquet(accepted_dir)
-    rejected.write.mode("errorifexists").parquet(rejected_dir)
-    kept, set_aside = spark.read.parquet(accepted_dir), spark.read.parquet(rejected_dir)
-    total = raw_lines(spark, tables_dir).count()
-    if kept.count() + set_aside.count() != total:
+def quarantine_order_lines(spark, tables_dir, output_dir=None):
+    """Stores ``accepted`` (as clean lines) and ``rejected`` (with their reason) with their counts
+    under ``output_dir``, checks that together they account for every input line, and returns
+    the rejected lines."""
+    raw = raw_lines(spark, tables_dir)
+    accepted, rejected = orders.split_valid_lines(raw)
+    made = deliver(spark, "quarantine", {"accepted": accepted, "rejected": rejected}, folder=output_dir)
+    if sum(made[name].count() for name in ("accepted", "rejected")) != raw.count():
         raise AssertionError("accepted and rejected lines do not add up to the input lines")
-    return set_aside
+    return made["rejected"]
 
 
-def publish_order_lines(spark, tables_dir):
-    """Publishes the clean lines to a new year-month store and reads it back from its root."""
-    target = work_dir(spark, "order-store")
-    store.publish_order_lines(spark, raw_lines(spark, tables_dir), target)
-    return store.read_store(spark, target)
+def publish_order_lines(spark, tables_dir, output_dir=None):
+    """Replaces the year-month store ``output_dir/store`` by the clean lines, reports their number
+    as the table ``output_dir/counts`` and returns the store read back from its root."""
+    folder = output_dir or work_dir(spark, "order-store")
+    published = store.publish_order_lines(spark, raw_lines(spark, tables_dir), f"{folder}/store")
+    deliver(spark, "order-store", {}, {"cleaned_rows": published.cleaned_rows}, folder)
+    return store.read_store(spark, published.store)
 
 
-def sales_reports(spark, tables_dir):
-    """Runs the whole sales job against a new store; returns its monthly revenue report."""
-    target = work_dir(spark, "order-store")
-    return store.sales_reports(spark, raw_lines(spark, tables_dir), target).monthly_revenue
+def sales_reports(spark, tables_dir, output_dir=None):
+    """Runs the whole sales job: the store, the cleaned row count and every report are kept under
+    ``output_dir``, each by its name; returns monthly revenue."""
+    folder = output_dir or work_dir(spark, "sales-reports")
+    made = store.sales_reports(spark, raw_lines(spark, tables_dir), f"{folder}/store")
+    reports = {name: table for name, table in vars(made).items() if isinstance(table, DataFrame)}
+    return deliver(spark, "sales-reports", reports, {"cleaned_rows": made.cleaned_rows}, folder)["monthly_revenue"]
 
 
 def refresh_late_partitions(spark, tables_dir):

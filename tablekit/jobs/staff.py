@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tablekit.jobs.outputs import deliver
 from tablekit.plans import staff
 from tablekit.sources.tables import read_table
 
@@ -20,9 +21,9 @@ def classify_staff_sales(spark, tables_dir):
     return staff.classify_staff_sales(spark, _staff(spark, tables_dir), verify=True)
 
 
-def profile_staff_sales(spark, tables_dir):
-    """Runs :func:`tablekit.plans.staff.profile_staff_sales` over the stored tables."""
-    return staff.profile_staff_sales(_staff(spark, tables_dir)).statistics
+def profile_staff_sales(spark, tables_dir, output_dir=None):
+    """Stores the ``statistics`` and the ``units_histogram`` under ``output_dir``; returns the statistics."""
+    return deliver(spark, "staff-profile", vars(staff.profile_staff_sales(_staff(spark, tables_dir))), folder=output_dir)["statistics"]
 
 
 def units_histogram(spark, tables_dir):

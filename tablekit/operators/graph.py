@@ -134,25 +134,30 @@ def pagerank(
         directed.join(fan, "src", "left")
         .withColumn("salt", F.pmod(F.xxhash64("dst"), F.coalesce(F.col("fan"), F.lit(1))).cast("int"))
         .select("src", "salt", "dst")
-        .repartition("src", "salt")
-        .checkpoint(eager=True)
+        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src", "salt")
+        .persist()
     )
     vertices = members.select("item").distinct().join(degree, "item", "left").fillna({"deg": 0})
     n = vertices.count()
-    ranks = vertices.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    # How many parts a source's edges are in never changes, so it travels with the ranks.
+    spread = vertices.join(fan.withColumnRenamed("src", "item"), "item", "left").fillna({"fan": 1})
+    held = ranks = spread.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
     dangling = ranks.where(F.col("deg") == 0).count() / n
     base = (1.0 - damping) / n
     for i in range(1, max_rounds + 1):
         share = (
             ranks.where(F.col("deg") > 0)
-            .select(F.col("item").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
-            .join(fan, "src", "left")
-            .select("src", "share", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("fan"), F.lit(1)) - 1)).alias("salt"))
+            .select(
+                F.col("item").alias("src"),
+                (F.col("rank") / F.col("deg")).alias("share"),
+                F.explode(F.sequence(F.lit(0), F.col("fan") - 1)).alias("salt"),
+            )
         )
         incoming = edges.join(share, ["src", "salt"]).groupBy(F.col("dst").alias("item")).agg(F.sum("share").alias("incoming"))
-        updated = ranks.select("item", "deg", F.col("rank").alias("old")).join(incoming, "item", "left").select(
+        updated = ranks.select("item", "deg", "fan", F.col("rank").alias("old")).join(incoming, "item", "left").select(
             "item",
             "deg",
+            "fan",
             "old",
             (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
         )
@@ -163,8 +168,13 @@ def pagerank(
             F.sum(F.abs(F.col("rank") - F.col("old"))),
             F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)),
         ).first()
-        ranks.unpersist()
-        ranks = updated.select("item", "deg", "rank")
-        if change is not None and change < tolerance:
-            break
-    return ranks.select("item", "rank")
+        held.unpersist()
+        held, ranks = updated, updated.select("item", "deg", "fan", "rank")
+        if change is None or change < tolerance:
+            final = ranks.select("item", "rank").checkpoint(eager=True)
+            held.unpersist()
+            edges.unpersist()
+            return final
+    held.unpersist()
+    edges.unpersist()
+    raise RuntimeError(f"ranks still changing by {change} after {max_rounds} rounds")

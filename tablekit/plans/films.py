@@ -16,7 +16,7 @@ from tablekit.operators.columns import exact_mean
 from tablekit.operators.pairs import pair_counts
 from tablekit.operators.profiling import fixed_bin_histogram
 from tablekit.operators.ranking import top_k
-from tablekit.sources.files import scan_tsv, sql_over_views
+from tablekit.sources.files import scan_tsv
 
 CREDIT_COLUMNS = ("actor", "title", "year")
 RATING_COLUMNS = ("rating", "title", "year")
@@ -28,12 +28,12 @@ RATING_EXPORT_SCHEMA = "rating double, title string, year string"
 
 def read_credit_export(spark: SparkSession, path: str) -> DataFrame:
     """Raw credits from a headerless TSV, columns named by position."""
-    return scan_tsv(spark, path, CREDIT_COLUMNS, CREDIT_EXPORT_SCHEMA)
+    return scan_tsv(spark, path, CREDIT_COLUMNS, CREDIT_EXPORT_SCHEMA, quote="")
 
 
 def read_rating_export(spark: SparkSession, path: str) -> DataFrame:
     """Raw ratings from a headerless TSV, columns named by position."""
-    return scan_tsv(spark, path, RATING_COLUMNS, RATING_EXPORT_SCHEMA)
+    return scan_tsv(spark, path, RATING_COLUMNS, RATING_EXPORT_SCHEMA, quote="")
 
 
 def type_credits(raw: DataFrame) -> DataFrame:
@@ -64,10 +64,13 @@ def credits_with_ratings_left(credits: DataFrame, ratings: DataFrame) -> DataFra
 
 
 def join_on_key(credits: DataFrame, ratings: DataFrame, key: str = "title") -> DataFrame:
-    """Credits and ratings paired on one shared column alone; both years are kept."""
-    left = credits.select(key, "actor", F.col("year").alias("credit_year"))
-    right = ratings.select(key, "rating", F.col("year").alias("rating_year"))
-    return left.join(right, key, "inner").select(key, "actor", "credit_year", "rating", "rating_year")
+    """Credits and ratings paired on one shared column alone; what else names the film is kept
+    from both sides."""
+    others = [c for c in FILM if c != key]
+    left = credits.select(key, "actor", *[F.col(c).alias(f"credit_{c}") for c in others])
+    right = ratings.select(key, "rating", *[F.col(c).alias(f"rating_{c}") for c in others])
+    columns = [key, "actor", *[f"credit_{c}" for c in others], "rating", *[f"rating_{c}" for c in others]]
+    return left.join(right, key, "inner").select(columns)
 
 
 @dataclass
@@ -161,7 +164,7 @@ GROUP BY c.actor
 HIGH_RATED_CREDITS_VIEW_SQL = """
 SELECT r.title, r.rating, c.actor, r.year
 FROM {ratings} r JOIN {credits} c ON r.title = c.title AND r.year = c.year
-WHERE r.rating > {above} AND NOT isnan(r.rating)
+WHERE r.rating > :above AND NOT isnan(r.rating)
 """
 
 
@@ -323,9 +326,9 @@ def film_questions_sql(spark: SparkSession, credits: DataFrame, ratings: DataFra
     views = {"credits": credits, "ratings": ratings}
     return FilmQuestions(
         best_film_per_year=best_film_per_year(credits, ratings),
-        film_max_rating=sql_over_views(spark, FILM_MAX_RATING_VIEW_SQL, views),
-        actor_avg_rating=sql_over_views(spark, ACTOR_AVG_RATING_VIEW_SQL, views),
-        high_rated_credits=sql_over_views(spark, HIGH_RATED_CREDITS_VIEW_SQL, views, above=float(above)),
+        film_max_rating=spark.sql(FILM_MAX_RATING_VIEW_SQL, ratings=ratings),
+        actor_avg_rating=spark.sql(ACTOR_AVG_RATING_VIEW_SQL, **views),
+        high_rated_credits=spark.sql(HIGH_RATED_CREDITS_VIEW_SQL, args={"above": float(above)}, **views),
     )
 
 
@@ -417,6 +420,7 @@ def film_rating_spread(ratings: DataFrame, min_spread: float = 2.0) -> DataFrame
     return (
         valid.groupBy(*FILM)
         .agg(F.count("*").alias("ratings"), F.min("rating").alias("low"), F.max("rating").alias("high"))
-        .where(F.col("high") - F.col("low") > min_spread)
+        # As decimals: 4.4 and 2.4 are two points apart, not more.
+        .where(F.col("high").cast("decimal(6,3)") - F.col("low").cast("decimal(6,3)") > F.lit(str(min_spread)).cast("decimal(6,3)"))
         .select("title", "year", "ratings", "low", "high")
     )

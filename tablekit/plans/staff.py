@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.bands import BAND_LABELS, band_units, register_band_function
 from tablekit.operators.cleaning import drop_sparse_rows, fill_constants, impute_from_aggregates, rounded_mean, row_null_count
 from tablekit.operators.profiling import describe_numeric, equal_width_histogram
-from tablekit.sources.files import scan_csv, sql_over_views
+from tablekit.sources.files import scan_csv_typed
 
 STAFF_COLUMNS = ("name", "units", "amount", "city", "code")
 # Defaults for missing text fields.
@@ -20,15 +20,10 @@ ZERO_DEFAULTS = {**TEXT_DEFAULTS, "units": 0, "amount": 0}
 
 
 def read_staff_export(spark: SparkSession, path: str) -> DataFrame:
-    """Staff sales from a CSV with a header and inferred types, typed to the known columns."""
-    raw = scan_csv(spark, path, header=True, infer=True)
-    return raw.select(
-        F.col("name").cast("string").alias("name"),
-        F.col("units").try_cast("int").alias("units"),
-        F.col("amount").try_cast("int").alias("amount"),
-        F.col("city").cast("string").alias("city"),
-        F.col("code").cast("string").alias("code"),
-    )
+    """Staff sales from a CSV with a header. Fields are read as text, so that a code such as
+    ``007`` keeps its zeros, and only the two numbers are typed."""
+    raw = scan_csv_typed(spark, path, ", ".join(f"{c} string" for c in STAFF_COLUMNS))
+    return raw.withColumns({c: F.col(c).try_cast("int") for c in ("units", "amount")})
 
 
 def clean_staff_sales(staff: DataFrame, max_nulls: int = 3, defaults=TEXT_DEFAULTS) -> DataFrame:
@@ -57,9 +52,7 @@ def classify_staff_sales(spark: SparkSession, staff: DataFrame, verify: bool = F
     """
     filled = fill_constants(staff.select(*STAFF_COLUMNS), ZERO_DEFAULTS)
     fn = register_band_function(spark)
-    via_sql = sql_over_views(
-        spark, f"SELECT name, units, amount, city, code, {fn}(units) AS units_band FROM {{staff}}", {"staff": filled}
-    )
+    via_sql = spark.sql(f"SELECT name, units, amount, city, code, {fn}(units) AS units_band FROM {{staff}}", staff=filled)
     if verify:
         both = filled.select(band_units("units").alias("df_band"), F.expr(f"{fn}(units)").alias("sql_band"))
         differing = both.where(~F.col("df_band").eqNullSafe(F.col("sql_band"))).count()

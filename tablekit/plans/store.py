@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.plans import orders
-from tablekit.session import work_dir
+from tablekit.session import checkpoint_root, work_dir
 from tablekit.sources.files import overwrite_partitions, scan_partitioned, write_partitioned
 
 PARTITIONS = ("year", "month")
@@ -83,6 +83,7 @@ def merge_late_files(spark: SparkSession, raw_new: DataFrame, store: str) -> int
     plus the new lines) are staged on shared storage and then swapped in with a dynamic
     partition overwrite, which leaves every other folder untouched.
     """
+    checkpoint_root(spark)
     known = merged_files(spark, store)
     fresh = raw_new.join(known, SOURCE, "left_anti")
     names = fresh.select(SOURCE).distinct().checkpoint(eager=True)

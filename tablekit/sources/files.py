@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,12 +54,10 @@ def scan_tsv_header(spark: SparkSession, path: str, infer: bool = True) -> DataF
 def scan_json(spark: SparkSession, path: str, multiline: bool | None = False, schema: StructType | str | None = None) -> DataFrame:
     """JSON records: one object per line (``multiline=False``), one array of objects (or
     one object) per file (``multiline=True``), or, with ``multiline=None``, each file in
-    the layout its first non-blank character shows. Detection reads only the start of
-    each file; the records themselves are always parsed by Spark's JSON reader."""
+    the layout its first character other than white space shows."""
     if multiline is None:
         arrays, lines = _json_layouts(spark, path)
-        parts = [scan_json(spark, files, True, schema) for files in (arrays,) if files]
-        parts += [scan_json(spark, files, False, schema) for files in (lines,) if files]
+        parts = [scan_json(spark, files, layout, schema) for files, layout in ((arrays, True), (lines, False)) if files]
         if not parts:
             return scan_json(spark, path, False, schema)
         out = parts[0]
@@ -73,43 +70,20 @@ def scan_json(spark: SparkSession, path: str, multiline: bool | None = False, sc
     return reader.json(path)
 
 
-# Spaces, tabs, line breaks and the bytes of a UTF-8 byte-order mark.
-SKIPPED_LEADING_BYTES = frozenset({0x20, 0x09, 0x0D, 0x0A, 0xEF, 0xBB, 0xBF})
-
-
-def _json_layouts(spark: SparkSession, path: str, sniff_bytes: int = 4096) -> tuple[list[str], list[str]]:
-    """Split the files under ``path`` (folder or glob) into array-layout and line-layout files."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    statuses = fs.globStatus(root) or []
-    files = []
-    for status in statuses:
-        if status.isDirectory():
-            for child in fs.listStatus(status.getPath()):
-                name = child.getPath().getName()
-                if child.isFile() and not name.startswith(("_", ".")):
-                    files.append(child.getPath())
-        else:
-            files.append(status.getPath())
-    arrays, lines = [], []
-    for f in files:
-        stream = fs.open(f)
-        try:
-            head = bytearray()
-            while len(head) < sniff_bytes:
-                b = stream.read()
-                if b < 0:
-                    break
-                head.append(b)
-                if b not in SKIPPED_LEADING_BYTES:
-                    break
-        finally:
-            stream.close()
-        first = head.decode("utf-8", "ignore").strip(" \t\r\n\ufeff")[:1]
-        (arrays if first == "[" else lines).append(f.toString())
-    return arrays, lines
+def _json_layouts(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """Split the files that Spark reads under ``path`` into array-layout and line-layout files.
+
+    Tasks look at the files, however deep their folders: the first line that is not blank
+    decides, and a file without one counts as lines. Only names reach the driver.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.substring(F.regexp_replace("value", "^[\\s\ufeff]+", ""), 1, 1).alias("first"),
+    )
+    firsts = lines.where("first != ''").groupBy("file").agg(F.min_by("first", F.struct("block", "line")).alias("first")).collect()
+    return [r.file for r in firsts if r.first == "["], [r.file for r in firsts if r.first != "["]
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
@@ -129,7 +103,8 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("year", "mo
     task; NULL partition values go to Hive's default folder and read back as NULL.
     """
     balanced = df.hint("rebalance", *by)
-    balanced.write.mode(mode).partitionBy(*by).parquet(path)
+    # A session set to dynamic overwrite would leave stale folders behind.
+    balanced.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str] = ("year", "month")) -> None:
@@ -156,25 +131,6 @@ def scan_partitioned(spark: SparkSession, path: str, schema: StructType | str |
     return df
 
 
-def sql_over_views(spark: SparkSession, text: str, tables: Mapping[str, DataFrame], **params) -> DataFrame:
-    """Run SQL over DataFrames registered as temporary views.
-
-    ``text`` names each table as ``{name}``; every call registers its tables under names
-    of its own (so concurrent jobs in one session never read each other's views), fills in
-    the names and any ``params``, and drops the views again once the query is analysed,
-    the returned DataFrame keeping the resolved plan.
-    """
-    token = uuid.uuid4().hex[:10]
-    names = {name: f"{name}_{token}" for name in tables}
-    for name, df in tables.items():
-        df.createOrReplaceTempView(names[name])
-    try:
-        return spark.sql(text.format(**names, **params))
-    finally:
-        for view in names.values():
-            spark.catalog.dropTempView(view)
-
-
 # Value shapes used to name a column's type.
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"

@@ -22,11 +22,13 @@ PARTITIONS = ("year", "month")
 def read_line_stream(spark: SparkSession, landing: str, fmt: str = "parquet", files_per_trigger: int = 1) -> DataFrame:
     """Raw order lines (the six export fields plus ``received_at`` and ``file_name``) from
     files arriving under ``landing`` (a folder or glob), ``files_per_trigger`` files per
-    micro-batch, oldest first. The schema is declared, so no file is read to infer it."""
+    micro-batch, oldest first. The schema is declared, so no file is read to infer it. A file
+    counts however old it is beside the newest one."""
     return (
         spark.readStream.format(fmt)
         .schema(orders.RAW_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", "36500d")
         .load(landing)
     )
 
@@ -165,10 +167,19 @@ def read_product_totals(spark: SparkSession, out: str) -> DataFrame:
     return versions.groupBy("product").agg(latest.alias("t")).select("product", "t.lines", "t.units", "t.revenue")
 
 
-BATCH_LEAF_SCHEMA = "window_start timestamp, window_end timestamp, lines bigint, revenue decimal(38,6), max_ts timestamp"
+BATCH_LEAF_SCHEMA = "window_start timestamp, window_end timestamp, lines bigint, revenue decimal(38,6), file_name string, latest bigint"
 BATCH_OUTPUT_SCHEMA = BATCH_LEAF_SCHEMA + ", batch_id bigint"
 
 
+def watermarks(latest: dict[str, int]) -> dict[str, int | None]:
+    """Per export file, the latest order time among the files named before it."""
+    running, before = None, {}
+    for name in sorted(latest):
+        before[name] = running
+        running = latest[name] if running is None else max(running, latest[name])
+    return before
+
+
 def hourly_revenue_to_store(
     lines: DataFrame,
     out: str,
@@ -179,46 +190,42 @@ def hourly_revenue_to_store(
 ) -> StreamingQuery:
     """Hourly (lines, revenue) windows by order time, with an event-time watermark.
 
-    Read the input with one file per trigger: when a file arrives, the watermark is the
-    latest order time of all earlier files minus ``delay``, and its lines ordered before
-    the watermark are dropped and never counted. Each batch writes, in one job, its
-    partial windows plus one row holding the latest order time seen so far, under its
-    batch id; the next batch reads only that row. A batch replayed after a restart sees
-    exactly the watermark it saw the first time and overwrites its own folder.
+    Files count in the order of ``file_name``, whatever number of them a trigger takes and
+    however many parts an export is stored in: the watermark of a file is the latest order
+    time of all files named before it minus ``delay``, and its lines ordered before that
+    are never counted. Each batch writes its partial windows and the latest order time of each
+    export file so far, one small row per file, under its batch id; the next batch reads only
+    these rows. A batch replayed after a restart sees what it saw the first time and
+    overwrites its own folder. If the previous batch's folder is gone, the job fails.
     """
     spark = lines.sparkSession
-    clean = orders.clean_order_lines(lines).where(F.col("order_ts").isNotNull()).select("order_ts", "quantity", "price")
-    delay_expr = F.expr(f"INTERVAL {delay}")
+    clean = orders.clean_order_lines(lines, keep=("file_name",)).where(F.col("order_ts").isNotNull())
+    clean = clean.select(F.coalesce("file_name", F.lit("")).alias("file_name"), "order_ts", "quantity", "price")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The latest order time of all earlier files, carried forward by the previous batch,
-        # so a batch reads one small row however long the stream has run.
-        latest = None
-        previous = f"{out}/batch_id={batch_id - 1}"
-        if batch_id > 0 and path_exists(spark, previous):
-            marks = spark.read.schema(BATCH_LEAF_SCHEMA).parquet(previous).where(F.col("window_start").isNull())
-            latest = marks.select(F.max("max_ts")).first()[0]
-        kept = batch if latest is None else batch.where(F.col("order_ts") >= F.lit(latest) - delay_expr)
+        latest: dict[str, int] = {}
+        if batch_id > 0:
+            previous = f"{out}/batch_id={batch_id - 1}"
+            if not path_exists(spark, previous):
+                raise RuntimeError(f"{previous} is missing, so the watermark is not known")
+            marks = spark.read.schema(BATCH_LEAF_SCHEMA).parquet(previous).where(F.col("latest").isNotNull())
+            latest = {r.file_name: r.latest for r in marks.select("file_name", "latest").collect()}
+        batch.persist()
+        for r in batch.groupBy("file_name").agg(F.max(F.unix_micros("order_ts")).alias("latest")).collect():
+            latest[r.file_name] = max(r.latest, latest.get(r.file_name, r.latest))
+        # One row per export file.
+        limits = spark.createDataFrame(list(watermarks(latest).items()), "file_name string, before bigint")
+        on_time = F.col("before").isNull() | (F.col("order_ts") >= F.timestamp_micros("before") - F.expr(f"INTERVAL {delay}"))
         windows = (
-            kept.groupBy(F.window("order_ts", "1 hour").alias("w"))
+            batch.join(limits, "file_name")
+            .where(on_time)
+            .groupBy(F.window("order_ts", "1 hour").alias("w"))
             .agg(F.count("*").alias("lines"), F.sum(line_value()).cast("decimal(38,6)").alias("revenue"))
-            .select(
-                F.col("w.start").alias("window_start"),
-                F.col("w.end").alias("window_end"),
-                "lines",
-                "revenue",
-                F.lit(None).cast("timestamp").alias("max_ts"),
-            )
-        )
-        running = F.max("order_ts") if latest is None else F.greatest(F.max("order_ts"), F.lit(latest))
-        mark = batch.agg(running.alias("max_ts")).select(
-            F.lit(None).cast("timestamp").alias("window_start"),
-            F.lit(None).cast("timestamp").alias("window_end"),
-            F.lit(None).cast("long").alias("lines"),
-            F.lit(None).cast("decimal(38,6)").alias("revenue"),
-            "max_ts",
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines", "revenue")
         )
-        windows.unionByName(mark).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        marks = spark.createDataFrame(list(latest.items()), "file_name string, latest bigint")
+        windows.unionByName(marks, allowMissingColumns=True).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = clean.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
