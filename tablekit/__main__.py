@@ -26,7 +26,7 @@ def available_jobs() -> dict:
             if (
                 not name.startswith("_")
                 and fn.__module__ == module.__name__
-                and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]
+                and list(inspect.signature(fn).parameters) in (["spark", "tables_dir"], ["spark", "tables_dir", "output_dir"])
             ):
                 jobs[name] = fn
     return jobs
@@ -37,7 +37,7 @@ def main(argv=None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the stored tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
-    parser.add_argument("--output", help="write the result as Parquet to this new folder")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder; a job with several outputs writes each to a folder below it")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -49,8 +49,10 @@ def main(argv=None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tablekit-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.tables_dir)
-    if args.output:
+    job = jobs[args.job]
+    several = "output_dir" in inspect.signature(job).parameters
+    result = job(spark, args.tables_dir, args.output) if several else job(spark, args.tables_dir)
+    if args.output and not several:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show or not args.output:
         result.show(args.show or 20, truncate=False)

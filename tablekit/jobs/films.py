@@ -338,3 +338,18 @@ def film_rating_spread(spark, tables_dir):
 FILM_RATING_SPREAD_SQL = TYPED_FILMS_CTE + """
 SELECT title, year, COUNT(*) AS ratings, MIN(rating) AS low, MAX(rating) AS high
 FROM valid_ratings GROUP BY title, year HAVING MAX(rating) - MIN(rating) > 2.0"""
+
+
+def resolve_actor_names(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.resolve_actor_names` over the stored tables."""
+    return films.resolve_actor_names(typed_credits(spark, tables_dir))
+
+
+def actor_career_spells(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.actor_career_spells` over the stored tables."""
+    return films.actor_career_spells(typed_credits(spark, tables_dir))
+
+
+def repair_film_ratings(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.repair_film_ratings` over the stored tables."""
+    return films.repair_film_ratings(*_both(spark, tables_dir))

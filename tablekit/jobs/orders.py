@@ -506,3 +506,13 @@ PRODUCT_MONTH_REVENUE_SHARE_SQL = CLEAN_LINES_CTE + """
   t AS (SELECT month, SUM(v) AS total FROM p GROUP BY month)
 SELECT p.month, p.product, CAST(v AS DOUBLE) AS revenue, CAST(v AS DOUBLE) / CAST(total AS DOUBLE) AS share
 FROM p JOIN t ON t.month = p.month"""
+
+
+def monthly_new_addresses(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.monthly_new_addresses` over the stored tables."""
+    return orders.monthly_new_addresses(report_lines(spark, tables_dir))
+
+
+def repeat_buyer_interval(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.repeat_buyer_interval` over the stored tables."""
+    return orders.repeat_buyer_interval(report_lines(spark, tables_dir))

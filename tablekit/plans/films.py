@@ -6,9 +6,11 @@ matches nothing, so ordinary equi-joins give the required semantics.
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.text import parse_year_text, valid_double
@@ -16,6 +18,7 @@ from tablekit.operators.columns import exact_mean
 from tablekit.operators.pairs import pair_counts
 from tablekit.operators.profiling import fixed_bin_histogram
 from tablekit.operators.ranking import top_k
+from tablekit.operators.udfs import udf_scalar, udf_sql
 from tablekit.sources.files import scan_tsv
 
 CREDIT_COLUMNS = ("actor", "title", "year")
@@ -424,3 +427,71 @@ def film_rating_spread(ratings: DataFrame, min_spread: float = 2.0) -> DataFrame
         .where(F.col("high").cast("decimal(6,3)") - F.col("low").cast("decimal(6,3)") > F.lit(str(min_spread)).cast("decimal(6,3)"))
         .select("title", "year", "ratings", "low", "high")
     )
+
+
+# ---------------------------------------------------------------- spellings and careers
+
+def spelling_key(name: str) -> str:
+    """A name without accents, case and extra white space: ``'Zoë  Ann '`` gives ``'zoe ann'``."""
+    letters = "".join(c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c) != "Mn")
+    return " ".join(letters.casefold().split())
+
+
+def resolve_actor_names(credits: DataFrame, key: Callable[[str], str | None] = spelling_key, sql_name: str = "spelling_key") -> DataFrame:
+    """(actor, name_key, credits, canonical): each spelling of an actor and the one to use.
+
+    ``key`` is any Python function from a name to its key; names with equal keys are taken as
+    one actor, and the spelling with most credits stands for them (ties to the smaller name). It
+    runs once per distinct name, and SQL can call it as ``sql_name`` afterwards.
+    """
+    named = udf_sql(credits.sparkSession, sql_name, key, "string")
+    spellings = credits.where(F.col("actor").isNotNull()).groupBy("actor").agg(F.count("*").alias("credits"))
+    keyed = spellings.withColumn("name_key", named("actor"))
+    best = keyed.groupBy(F.col("name_key").alias("key")).agg(F.min_by("actor", F.struct(-F.col("credits"), F.col("actor"))).alias("canonical"))
+    return keyed.join(best, F.col("name_key").eqNullSafe(F.col("key"))).select("actor", "name_key", "credits", "canonical")
+
+
+def working_spells(years: list[int], longest_break: int = 5) -> list[tuple[int, int]]:
+    """First and last year of each run of ``years`` without a gap of over ``longest_break`` years."""
+    opens = [y for before, y in zip([None, *years], years) if before is None or y - before > longest_break]
+    closes = [y for y, after in zip(years, [*years[1:], None]) if after is None or after - y > longest_break]
+    return list(zip(opens, closes))
+
+
+def actor_career_spells(credits: DataFrame, spells: Callable[[list[int]], list[tuple[int, int]]] = working_spells) -> DataFrame:
+    """(actor, first_year, last_year, films): each actor's periods of work and the films in them.
+
+    ``spells`` is any Python function from an actor's distinct years, ascending, to (first, last)
+    pairs. An actor's films are counted per year first, so what it gets is one entry per year.
+    """
+    dated = credits.where(F.col("actor").isNotNull() & F.col("year").isNotNull()).select("actor", *FILM).distinct()
+    yearly = dated.groupBy("actor", "year").agg(F.count("*").alias("films"))
+    worked = yearly.groupBy("actor").agg(F.sort_array(F.collect_list(F.struct("year", "films"))).alias("worked"))
+    found = udf_scalar(lambda years: spells(list(years)), "array<struct<first_year: int, last_year: int>>")
+    spelled = worked.withColumn("spell", F.explode(found(F.col("worked.year"))))
+    inside = F.filter("worked", lambda w: w["year"].between(F.col("spell.first_year"), F.col("spell.last_year")))
+    films = F.aggregate(inside, F.lit(0).cast("long"), lambda total, w: total + w["films"])
+    return spelled.select("actor", "spell.first_year", "spell.last_year", films.alias("films"))
+
+
+def folded_title(col: str) -> Column:
+    """A title without regard to case and to the amount of white space."""
+    return F.upper(F.trim(F.regexp_replace(F.col(col), r"(?U)\s+", " ")))
+
+
+def repair_film_ratings(credits: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(rating, title, year, match): ratings under the title that the credits of that year use.
+
+    ``match`` is ``exact`` where the title is credited as it is, ``repaired`` where a credited
+    title differs only in case or white space (the one with most credits, ties to the smaller)
+    and ``none`` otherwise.
+    """
+    credited = credits.where(F.col("year").isNotNull()).groupBy(*FILM).agg(F.count("*").alias("credits"))
+    best = credited.groupBy(folded_title("title").alias("folded"), "year").agg(
+        F.min_by("title", F.struct(-F.col("credits"), F.col("title"))).alias("used"), F.collect_set("title").alias("titles")
+    )
+    found = ratings.withColumn("folded", folded_title("title")).join(best, ["folded", "year"], "left")
+    exact = F.coalesce(F.array_contains("titles", F.col("title")), F.lit(False))
+    match = F.when(exact, "exact").when(F.col("used").isNotNull(), "repaired").otherwise("none")
+    title = F.when(exact, F.col("title")).otherwise(F.coalesce("used", "title"))
+    return found.select("rating", title.alias("title"), "year", match.alias("match"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
@@ -262,6 +262,38 @@ def repeat_customer_addresses(lines: DataFrame, min_orders: int = 2) -> DataFram
     )
 
 
+def monthly_new_addresses(lines: DataFrame) -> DataFrame:
+    """(month, new_addresses) for months 1 to 12: addresses whose first order of the year is in it."""
+    first = lines.groupBy("address").agg(F.month(F.min("order_ts")).alias("month"))
+    counted = first.groupBy("month").agg(F.count("*").alias("new"))
+    months = lines.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
+    return months.join(counted, "month", "left").select("month", F.coalesce("new", F.lit(0)).alias("new_addresses"))
+
+
+def repeat_buyer_interval(lines: DataFrame) -> DataFrame:
+    """(address, orders, median_days): the median time between an address's consecutive orders.
+
+    Orders at the same time are counted before the times are put in order, so an address has at
+    most as many rows as a year has minutes, however much it buys.
+    """
+    first = lines.groupBy("address", "order_id").agg(F.min("order_ts").alias("ts"))
+    # Seconds as the clock shows them, so that a change to summer time moves nothing.
+    clock = F.unix_date(F.to_date("ts")).cast("long") * 86400 + F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
+    times = first.groupBy("address", clock.alias("at")).agg(F.count("*").alias("orders"))
+    before = F.lag("at").over(Window.partitionBy("address").orderBy("at"))
+    times = times.withColumn("days", (F.col("at") - before) / 86400)
+    gaps = F.array(
+        F.struct("days", F.col("days").isNotNull().cast("long").alias("times")),
+        F.struct(F.lit(0.0).alias("days"), (F.col("orders") - 1).alias("times")),
+    )
+    return (
+        times.select("address", F.inline(gaps))
+        .groupBy("address")
+        .agg((F.sum("times") + 1).alias("orders"), F.percentile("days", 0.5, F.col("times")).alias("median_days"))
+        .where("orders > 1")
+    )
+
+
 def order_totals(lines: DataFrame) -> DataFrame:
     """One row per order: lines, distinct products, units, value, first time, and the city
     and state of its earliest line (ties to the smaller city then state, NULL last)."""

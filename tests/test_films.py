@@ -173,3 +173,44 @@ def test_film_rating_spread(spark):
         [(9.0, "a", "2000"), (6.5, "a", "2000"), (NAN, "a", "2000"), (7.0, "b", "2000"), (5.0, "b", "2000"), (3.0, "c", None), (8.0, "c", None)],
         RATINGS))
     assert rows(films.film_rating_spread(ratings)) == [("a", 2000, 2, 6.5, 9.0), ("c", None, 2, 3.0, 8.0)]
+
+
+def test_spellings_of_one_actor(spark):
+    names = ["Zoë Ann", "Zoë Ann", "zoe  ann ", "ZOË ANN", None, "Bo", "bo"]
+    credits = spark.createDataFrame([(n, "Dawn", 1999) for n in names], "actor string, title string, year int")
+    expected = [("Bo", "bo", 1, "Bo"), ("ZOË ANN", "zoe ann", 1, "Zoë Ann"), ("Zoë Ann", "zoe ann", 2, "Zoë Ann"),
+                ("bo", "bo", 1, "Bo"), ("zoe  ann ", "zoe ann", 1, "Zoë Ann")]
+    assert rows(films.resolve_actor_names(credits)) == expected
+    assert rows(spark.sql("SELECT DISTINCT spelling_key(actor) FROM {c} WHERE actor IS NOT NULL", c=credits)) == [("bo",), ("zoe ann",)]
+    assert {r.canonical for r in films.resolve_actor_names(credits, lambda name: None, "one_key").collect()} == {"Zoë Ann"}
+
+
+def test_career_spells(spark):
+    data = [("Ana", "Dawn", 1990), ("Ana", "Dawn", 1990), ("Ana", "Echo", 1990), ("Ana", "Fog", 1995), ("Ana", "Gale", 2001),
+            ("Bo", "Dawn", None), (None, "Dawn", 1990)]
+    credits = spark.createDataFrame(data, "actor string, title string, year int")
+    assert rows(films.actor_career_spells(credits)) == [("Ana", 1990, 1995, 3), ("Ana", 2001, 2001, 1)]
+    every_year = films.actor_career_spells(credits, lambda years: [(y, y) for y in years])
+    assert rows(every_year) == [("Ana", 1990, 1990, 2), ("Ana", 1995, 1995, 1), ("Ana", 2001, 2001, 1)]
+
+
+def test_ratings_take_the_credited_title(spark):
+    credits = spark.createDataFrame(
+        [("a", "The  Fog", 1999), ("b", "THE FOG", 1999), ("c", "THE FOG", 1999), ("a", "Straße", 2001), ("a", "Echo", None)],
+        "actor string, title string, year int",
+    )
+    ratings = spark.createDataFrame(
+        [(1.0, "the fog\u00a0", 1999), (2.0, "The  Fog", 1999), (3.0, "the fog", 2000), (4.0, "STRASSE", 2001), (None, "Echo", None), (4.0, "STRASSE", 2001)],
+        "rating double, title string, year int",
+    )
+    repaired = films.repair_film_ratings(credits, ratings)
+    assert rows(repaired) == [
+        (None, "Echo", None, "none"), (1.0, "THE FOG", 1999, "repaired"), (2.0, "The  Fog", 1999, "exact"),
+        (3.0, "the fog", 2000, "none"), (4.0, "Straße", 2001, "repaired"), (4.0, "Straße", 2001, "repaired"),
+    ]
+    assert rows(films.repair_film_ratings(credits, repaired.drop("match")), "title") == rows(repaired, "title")
+
+
+def test_rating_spread_is_exact(spark):
+    ratings = spark.createDataFrame([(2.4, "Dawn", 1999), (4.4, "Dawn", 1999), (1.0, "Echo", 1999), (3.1, "Echo", 1999)], "rating double, title string, year int")
+    assert rows(films.film_rating_spread(ratings), "title") == [("Echo",)]

@@ -75,6 +75,14 @@ def test_pagerank_matches_power_iteration(spark):
         assert sum(got.values()) == pytest.approx(1.0)
 
 
+def test_pagerank_fails_before_it_has_converged_and_leaves_no_cache(spark):
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    with pytest.raises(RuntimeError):
+        pagerank(make(spark, DATA), ["film"], "actor", max_rounds=3)
+    pagerank(make(spark, DATA), ["film"], "actor").collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
 def test_components_on_a_long_chain(spark):
     n = 120
     data = [(f"f{i:03d}", f"a{i:03d}") for i in range(n)] + [(f"f{i:03d}", f"a{i + 1:03d}") for i in range(n)]

@@ -196,3 +196,50 @@ def test_merge_reads_only_touched_partitions(spark, scratch):
     pruned.collect()
     text = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in text and "month#" in text
+
+
+def test_addresses_over_the_year(spark):
+    data = [
+        line("1", "A", date="01/05/19 10:00", address="a"), line("1", "A", date="01/05/19 10:00", address="a"),
+        line("2", "A", date="01/06/19 22:00", address="a"), line("3", "A", date="01/06/19 22:00", address="a"),
+        line("4", "A", date="03/01/19 08:00", address="b"), line("5", "A", date="03/03/19 20:00", address="b"),
+        line("6", "A", date="03/03/19 08:00", address="c"), line("7", "A", date="01/01/20 08:00", address="c"),
+    ]
+    lines = orders.lines_of_year(orders.clean_order_lines(raw_lines(spark, data)))
+    assert rows(orders.monthly_new_addresses(lines)) == [(m, {1: 1, 3: 2}.get(m, 0)) for m in range(1, 13)]
+    assert rows(orders.repeat_buyer_interval(lines)) == [("a", 3, 0.75), ("b", 2, 2.5)]
+
+
+def test_grouped_reports_on_invented_lines(spark):
+    data = [
+        line("1", "A", "2", "1.10", "01/05/19 09:30"), line("1", "A", "2", "1.10", "01/05/19 09:30"),
+        line("2", "B", "1", "5", "01/05/19 23:59"), line("3", "A", "1", "1.10", "02/01/19 00:00", address="2 Elm St, Ashby, CA 94000"),
+    ]
+    raw = raw_lines(spark, data)
+    lines = orders.lines_of_year(orders.clean_order_lines(raw))
+    days = [(dt.date(2019, 1, 5), 9.4, 3, 2), (dt.date(2019, 2, 1), 1.1, 1, 1)]
+    assert rows(orders.daily_revenue(lines)) == days
+    assert rows(orders.revenue_by_state_month(lines), "state", "month", "revenue", "units", "orders") == [("CA", 2, 1.1, 1, 1), ("NY", 1, 9.4, 5, 2)]
+    assert rows(orders.revenue_by_city_state(lines), "city", "state", "revenue") == [("Ashby", "CA", 1.1), ("Ashby", "NY", 9.4)]
+    assert rows(orders.product_revenue(lines), "product", "lines", "units", "revenue", "orders") == [("A", 3, 5, 5.5, 2), ("B", 1, 1, 5.0, 1)]
+    assert rows(orders.repeat_customer_addresses(lines)) == [("1 Oak St, Ashby, NY 10001", 2, 9.4)]
+    assert orders.dedup_order_lines(raw).count() == 3
+
+
+def test_reports_see_new_lines_and_jobs_keep_every_output(spark, scratch):
+    from tablekit.jobs import orders as jobs
+
+    def store_lines(*data):
+        raw_lines(spark, data).write.mode("append").parquet(f"{scratch}/order_lines.parquet")
+
+    store_lines(line("1", "A"), line("2", "B", quantity="one"))
+    assert rows(jobs.monthly_revenue(spark, scratch)) == [(3, 10.0)]
+    store_lines(line("3", "A"))
+    assert rows(jobs.monthly_revenue(spark, scratch)) == [(3, 20.0)]
+    out = f"{scratch}/out"
+    for _ in range(2):
+        assert rows(jobs.sales_reports(spark, scratch, out)) == [(3, 20.0)]
+    assert rows(spark.read.parquet(f"{out}/counts")) == [("cleaned_rows", 2)]
+    assert {"monthly_revenue", "store", "counts"} < set(os.listdir(out)) and len(os.listdir(out)) >= 6
+    assert jobs.quarantine_order_lines(spark, scratch, f"{scratch}/q").count() == 1
+    assert spark.read.parquet(f"{scratch}/q/accepted").count() == 2

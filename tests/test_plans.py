@@ -4,6 +4,8 @@ the Parquet reader."""
 import pytest
 
 from tablekit.jobs import films, orders, people, staff
+from tablekit.plans.orders import monthly_revenue
+from tablekit.plans.store import read_store
 
 
 def plan(df):
@@ -31,8 +33,9 @@ def test_cleaning_scan_is_pruned_and_filtered(spark, small_tables):
     assert "IsNotNull(order_id)" in text and "Not(EqualTo(order_id,Order ID))" in text
 
 
-def test_reports_read_one_year_of_the_store(spark, small_tables):
-    text = plan(orders.monthly_revenue(spark, small_tables))
+def test_published_reports_read_one_year_of_the_store(spark, small_tables, scratch):
+    orders.publish_order_lines(spark, small_tables, scratch)
+    text = plan(monthly_revenue(read_store(spark, f"{scratch}/store", year=2019)))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "PartitionFilters: [isnotnull(year" in scan and "(year" in scan and "= 2019)" in scan
     read_schema = scan.split("ReadSchema:")[1]
@@ -41,7 +44,8 @@ def test_reports_read_one_year_of_the_store(spark, small_tables):
 
 def test_best_film_is_an_aggregate_not_a_window(spark, small_tables):
     text = plan(films.best_film_per_year(spark, small_tables))
-    assert "Window" not in text and "SortMergeJoin" in text or "BroadcastHashJoin" in text
+    assert "Window" not in text
+    assert "SortMergeJoin" in text or "BroadcastHashJoin" in text
 
 
 def test_top_per_group_limits_before_shuffle(spark, small_tables):
@@ -58,17 +62,19 @@ def all_jobs():
 
     for module in (orders, films, people, staff):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if not name.startswith("_") and fn.__module__ == module.__name__ and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
+            if not name.startswith("_") and fn.__module__ == module.__name__ and list(inspect.signature(fn).parameters) [:2] == ["spark", "tables_dir"]:
                 yield pytest.param(fn, id=f"{module.__name__.rsplit('.', 1)[1]}.{name}")
 
 
 UNPARTITIONED_WINDOW = "Window ["
+# Jobs that apply a user's Python function, or number rows over Arrow batches.
+IN_PYTHON = ("resolve_actor_names", "actor_career_spells", "number_order_lines")
 
 
 @pytest.mark.parametrize("job", list(all_jobs()))
 def test_every_job_stays_in_the_jvm_and_never_windows_the_whole_table(spark, small_tables, job):
     text = plan(job(spark, small_tables))
-    assert not any(node in text for node in ("BatchEvalPython", "ArrowEvalPython"))
+    assert any(node in text for node in ("EvalPython", "MapInArrow")) == (job.__name__ in IN_PYTHON)
     for line in text.splitlines():
         if UNPARTITIONED_WINDOW in line:
             assert "], [], [" not in line, line

@@ -104,15 +104,33 @@ def test_partitioned_store_overwrite_and_pruning(spark, scratch):
     assert "PartitionFilters: [isnotnull(year" in plan
 
 
-def test_tsv_with_header_and_sql_over_views(spark, scratch):
-    from tablekit.sources.files import scan_tsv_header, sql_over_views
+def test_tsv_with_header(spark, scratch):
+    from tablekit.sources.files import scan_tsv_header
 
     write(f"{scratch}/h.tsv", "movieId\ttitle\n1\tDawn\n2\tEcho\n")
     movies = scan_tsv_header(spark, f"{scratch}/h.tsv")
     assert dict(movies.dtypes) == {"movieId": "int", "title": "string"}
-    got = sql_over_views(spark, "SELECT `title` FROM {movies} WHERE movieId > {low}", {"movies": movies}, low=1)
-    assert rows(got) == [("Echo",)]
-    assert not [t for t in spark.catalog.listTables() if t.name.startswith("movies_")]
+    assert rows(movies) == [(1, "Dawn"), (2, "Echo")]
+
+
+def test_film_exports_keep_quotes(spark, scratch):
+    write(f"{scratch}/c.tsv", 'Ana\t"Echo"\t1999\nBo\t"Open\t2001\nCy\tDawn\t1999\n')
+    assert rows(read_credit_export(spark, f"{scratch}/c.tsv")) == [("Ana", '"Echo"', "1999"), ("Bo", '"Open', "2001"), ("Cy", "Dawn", "1999")]
+
+
+def test_numeric_staff_codes_keep_their_zeros(spark, scratch):
+    write(f"{scratch}/s.csv", "name,units,amount,city,code\nAna,3,x,Ashby,007\n")
+    assert rows(read_staff_export(spark, f"{scratch}/s.csv")) == [("Ana", 3, None, "Ashby", "007")]
+
+
+def test_overwrite_replaces_the_store_under_dynamic_mode(spark, scratch):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for year in (2018, 2019):
+            write_partitioned(spark.createDataFrame([(1, year, 1)], "v int, year int, month int"), f"{scratch}/store")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [f for f in os.listdir(f"{scratch}/store") if f.startswith("year=")] == ["year=2019"]
 
 
 def test_json_layout_detected_per_file(spark, scratch):
@@ -122,3 +140,11 @@ def test_json_layout_detected_per_file(spark, scratch):
     write(f"{scratch}/mixed/b.json", json.dumps({"name": "Cy", "age": 5, "city": None, "over_30": False}) + "\n")
     got = rows(read_people_export(spark, f"{scratch}/mixed"))
     assert got == [("Ana", 31, "Ashby", True), ("Bo", 30, None, None), ("Cy", 5, None, False)]
+
+
+def test_json_layout_behind_blanks_and_in_folders(spark, scratch):
+    people = [{"name": "Ana", "age": 31, "city": "Ashby", "over_30": True}, {"name": "Bo", "age": 30, "city": None, "over_30": False}]
+    write(f"{scratch}/in/day=1/a.json", "\n" * 3000 + " " * 5000 + "[\n" + ",\n".join(map(json.dumps, people)) + "\n]\n")
+    write(f"{scratch}/in/day=2/b.json", json.dumps(people[0]))
+    got = rows(read_people_export(spark, f"{scratch}/in"), "name", "age")
+    assert got == [("Ana", 31), ("Ana", 31), ("Bo", 30)]

@@ -65,17 +65,22 @@ def test_dedup_stream_across_files_and_restart(spark, scratch):
     assert sorted(r["order_id"] for r in streaming.read_dedup_store(spark, store).collect()) == ["7", "7", "8", "9"]
 
 
-def test_hourly_revenue_drops_lines_behind_watermark(spark, scratch):
+def export(month):
+    return f"orders_2019_{month:02d}.csv"
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 2, 4])
+def test_hourly_revenue_drops_lines_behind_watermark(spark, scratch, files_per_trigger):
     landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
-    land(landing, 0, [line("1", date="03/10/19 12:30", price="1")])
-    # watermark for the next file: 03/10/19 12:30 minus 24 hours = 03/09/19 12:30
+    land(landing, 0, [line("1", date="03/10/19 12:30", price="1", file=export(3))])
+    # watermark for the next export: 03/10/19 12:30 minus 24 hours = 03/09/19 12:30
     land(landing, 1, [
-        line("2", date="03/09/19 12:29", price="2"),   # before the watermark: dropped
-        line("3", date="03/09/19 12:30", price="4"),   # exactly at the watermark: kept
-        line("4", date="03/11/19 09:00", price="8"),
+        line("2", date="03/09/19 12:29", price="2", file=export(4)),   # before the watermark: dropped
+        line("3", date="03/09/19 12:30", price="4", file=export(4)),   # exactly at the watermark: kept
     ])
-    land(landing, 2, [line("5", date="03/10/19 09:59", price="16")])  # watermark now 03/10/19 09:00
-    streaming.hourly_revenue_to_store(streaming.read_line_stream(spark, landing), out, ckpt)
+    land(landing, 2, [line("4", date="03/11/19 09:00", price="8", file=export(4))])   # the same export's second part
+    land(landing, 3, [line("5", date="03/10/19 09:59", price="16", file=export(5))])  # watermark now 03/10/19 09:00
+    streaming.hourly_revenue_to_store(streaming.read_line_stream(spark, landing, files_per_trigger=files_per_trigger), out, ckpt)
     got = {r["window_start"]: (r["lines"], r["revenue"]) for r in streaming.read_hourly_revenue(spark, out).collect()}
     assert got == {
         dt.datetime(2019, 3, 10, 12): (1, 1.0),
@@ -85,6 +90,24 @@ def test_hourly_revenue_drops_lines_behind_watermark(spark, scratch):
     }
 
 
+def test_hourly_revenue_fails_without_the_previous_mark(spark, scratch):
+    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    land(landing, 0, [line("1")])
+    streaming.hourly_revenue_to_store(streaming.read_line_stream(spark, landing), out, ckpt)
+    os.rename(f"{out}/batch_id=0", f"{out}/_away")
+    land(landing, 1, [line("2")])
+    with pytest.raises(Exception, match="watermark is not known"):
+        streaming.hourly_revenue_to_store(streaming.read_line_stream(spark, landing), out, ckpt)
+
+
+def test_files_much_older_than_the_newest_are_read(spark, scratch):
+    landing = f"{scratch}/in"
+    for i in range(3):
+        land(landing, i * 3_000_000, [line(str(i))])
+    streaming.clean_lines_to_store(streaming.read_line_stream(spark, landing), f"{scratch}/store", f"{scratch}/ckpt")
+    assert streaming.read_clean_store(spark, f"{scratch}/store").count() == 3
+
+
 def test_product_totals_stream_with_restart(spark, scratch):
     landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     files = [[line("1", "A", "2", "1.5"), line("2", "B")], [line("3", "A", "1", "1.5", date="TBD")], [line("4", "B", "3", "10")]]

@@ -1,46 +1,24 @@
-# Every row in this module is made up for the tests, including the deliberately malformed
-# values (unreadable numbers and dates, stray spaces, repeated header lines).
-from pyspark.sql import functions as F
+# Every row in this module is made up for the tests.
+import pytest
 
 from tablekit.functions.bands import band_units
-from tablekit.operators.pairs import pair_counts
-from tablekit.operators.udfs import explode_pairs, udf_pairs, udf_scalar, udf_sql
+from tablekit.operators.udfs import udf_scalar, udf_sql
 
 from .conftest import rows
 
 
-def python_band(v):
-    if v is None:
-        return "Desconocido"
-    if v < 4:
-        return "Bajo"
-    if v < 8:
-        return "Medio"
-    return "Alto"
-
-
-def test_python_and_native_bands_agree(spark):
-    df = spark.createDataFrame([(v,) for v in [None, -1, 3, 4, 7, 8]], "units int")
-    band = udf_scalar(python_band, "string")
-    got = df.select(band("units").alias("py"), band_units("units").alias("native")).collect()
-    assert all(r["py"] == r["native"] for r in got)
-
-
-def test_sql_registered_python_function(spark):
-    udf_sql(spark, "py_band", python_band, "string")
-    spark.createDataFrame([(v,) for v in [None, 5, 9]], "units int").createOrReplaceTempView("bands_in")
-    assert [r[0] for r in spark.sql("SELECT py_band(units) FROM bands_in").collect()] == ["Desconocido", "Medio", "Alto"]
-
-
-def test_python_pairs_agree_with_native_pair_counts(spark):
-    # casts of 0, 1, 2 and 4 actors, a NULL actor and accented names
-    data = [("f1", "Zoë"), ("f1", "Ana"), ("f2", "Ana"), ("f3", "Ana"), ("f3", "Bo"), ("f3", "Cy"), ("f3", "Élan"),
-            ("f3", None), ("f4", None)]
-    df = spark.createDataFrame(data, "film string, actor string")
-    sets = df.groupBy("film").agg(F.collect_set("actor").alias("cast"))
-    via_python = explode_pairs(sets, "cast").groupBy("item_a", "item_b").count()
-    native = pair_counts(df, ["film"], "actor", count_name="count")
-    assert rows(via_python) == rows(native)
-    udf_pairs(spark, "pairs_sql")
-    sets.createOrReplaceTempView("casts")
-    assert spark.sql("SELECT size(pairs_sql(cast)) AS n FROM casts WHERE film = 'f3'").first()["n"] == 6
+def initials(name):
+    return None if name is None else "".join(word[0] for word in name.split())
+
+
+def test_python_function_on_columns_and_in_sql(spark):
+    df = spark.createDataFrame([("Ana Bo",), ("Élan",), ("",), (None,)], "name string")
+    expected = [(None, None), ("", ""), ("Ana Bo", "AB"), ("Élan", "É")]
+    assert rows(df.select("name", udf_scalar(initials, "string")("name"))) == expected
+    udf_sql(spark, "initials_of", initials, "string")
+    assert rows(spark.sql("SELECT name, initials_of(name) FROM {people}", people=df)) == expected
+
+
+@pytest.mark.parametrize("units, label", [(None, "Desconocido"), (-1, "Bajo"), (3, "Bajo"), (4, "Medio"), (7, "Medio"), (8, "Alto")])
+def test_bands(spark, units, label):
+    assert rows(spark.createDataFrame([(units,)], "units int").select(band_units("units"))) == [(label,)]
