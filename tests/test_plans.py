@@ -68,7 +68,7 @@ def all_jobs():
 
 UNPARTITIONED_WINDOW = "Window ["
 # Jobs that apply a user's Python function, or number rows over Arrow batches.
-IN_PYTHON = ("resolve_actor_names", "actor_career_spells", "number_order_lines")
+IN_PYTHON = ("resolve_actor_names", "actor_career_spells", "number_order_lines", "enrich_people")
 
 
 @pytest.mark.parametrize("job", list(all_jobs()))
