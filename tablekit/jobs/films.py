@@ -296,6 +296,11 @@ def actor_pagerank(spark, tables_dir):
     return films.actor_pagerank(typed_credits(spark, tables_dir))
 
 
+def weighted_actor_pagerank(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.weighted_actor_pagerank` over the stored tables."""
+    return films.weighted_actor_pagerank(typed_credits(spark, tables_dir))
+
+
 def costar_pair_years(spark, tables_dir):
     """Runs :func:`tablekit.plans.films.costar_pair_years` over the stored tables."""
     return films.costar_pair_years(typed_credits(spark, tables_dir))

@@ -326,6 +326,15 @@ REPEAT_CUSTOMER_ADDRESSES_SQL = CLEAN_LINES_CTE + f"""
 SELECT address, COUNT(DISTINCT order_id) AS orders, {REVENUE} AS revenue
 FROM report_lines GROUP BY address HAVING COUNT(DISTINCT order_id) >= 2"""
 
+SCORE_CUSTOMERS_SQL = CLEAN_LINES_CTE + f"""
+, customers AS (
+  SELECT address, MAX(order_ts) AS last_order, COUNT(DISTINCT order_id) AS orders, {REVENUE} AS revenue
+  FROM report_lines GROUP BY address)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // COUNT(*) OVER () AS INTEGER) AS monetary_score
+FROM customers"""
+
 ORDER_TOTALS_SQL = CLEAN_LINES_CTE + f"""
 , firsts AS (
   SELECT order_id, city, state FROM (
@@ -508,6 +517,16 @@ SELECT p.month, p.product, CAST(v AS DOUBLE) AS revenue, CAST(v AS DOUBLE) / CAS
 FROM p JOIN t ON t.month = p.month"""
 
 
+def score_customers(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.score_customers` over the stored tables."""
+    return orders.score_customers(report_lines(spark, tables_dir))
+
+
+def forecast_product_units(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.forecast_product_units` over the stored tables."""
+    return orders.forecast_product_units(report_lines(spark, tables_dir))
+
+
 def monthly_new_addresses(spark, tables_dir):
     """Runs :func:`tablekit.plans.orders.monthly_new_addresses` over the stored tables."""
     return orders.monthly_new_addresses(report_lines(spark, tables_dir))

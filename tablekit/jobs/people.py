@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tablekit.plans import people
+from tablekit.session import work_dir
 from tablekit.sources.tables import read_table
 
 
@@ -25,6 +26,16 @@ def people_flag_mismatch(spark, tables_dir):
     return people.people_flag_mismatch(_people(spark, tables_dir))
 
 
+
+def people_history(spark, tables_dir, store=None):
+    """Merge the stored sends into a history kept in ``store`` and return the whole history. A
+    later call with the same store adds what has arrived since; without one, a new store is
+    made beside the checkpoint folder."""
+    store = store or work_dir(spark, "people-history")
+    people.merge_sends(spark, read_table(spark, tables_dir, "people_sends"), store)
+    return people.read_history(spark, store)
+
+
 # ---------------------------------------------------------------- the same results in plain SQL (DuckDB)
 
 ENRICH_PEOPLE_SQL = """
@@ -41,3 +52,15 @@ FROM people GROUP BY city"""
 PEOPLE_FLAG_MISMATCH_SQL = """
 SELECT name, age, over_30 FROM people
 WHERE age IS NOT NULL AND over_30 IS NOT NULL AND over_30 <> (age > 30)"""
+
+PEOPLE_HISTORY_SQL = """
+WITH sends AS (
+  SELECT DISTINCT ON (person_id, sent_at) person_id, sent_at, name, age, city FROM people_sends
+  ORDER BY person_id, sent_at, name DESC NULLS LAST, age DESC NULLS LAST, city DESC NULLS LAST),
+starts AS (
+  SELECT *, row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w
+            OR age IS DISTINCT FROM lag(age) OVER w OR city IS DISTINCT FROM lag(city) OVER w AS changed
+  FROM sends WINDOW w AS (PARTITION BY person_id ORDER BY sent_at))
+SELECT person_id, name, age, city, sent_at AS valid_from,
+       lead(sent_at) OVER (PARTITION BY person_id ORDER BY sent_at) AS valid_to
+FROM starts WHERE changed"""

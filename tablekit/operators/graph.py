@@ -107,24 +107,27 @@ def pagerank(
     checkpoint_every: int = 5,
     max_group_items: int = 2048,
     max_degree_per_task: int = 100_000,
+    weighted: bool = False,
 ) -> DataFrame:
     """(item, rank) on the undirected graph whose edges join items sharing a group.
 
-    Solves r(v) = (1 - d)/N + d * (sum of r(u)/deg(u) over neighbours u + D/N), D being the
-    rank held by items without neighbours, by power iteration until the total absolute
-    change falls below ``tolerance``. The edge list is partitioned by source once and
+    Solves r(v) = (1 - d)/N + d * (sum of r(u)*w(u,v)/W(u) over neighbours u + D/N) by power
+    iteration until the total absolute change falls below ``tolerance``. D is the rank held
+    by items without neighbours and W(u) the sum of u's edge weights. An edge weighs 1 or,
+    if ``weighted``, as much as there are groups that its two items share. The edge list is partitioned by source once and
     reused by every round, so a round only shuffles the rank vector and the partial sums;
     sources with more than ``max_degree_per_task`` neighbours are split over several
     partitions.
     """
     members = _members(df, group_cols, item_col)
-    pairs = group_pairs(members, "a", "b", max_group_items).select("a", "b").distinct()
+    weight = F.count("*") if weighted else F.lit(1).cast("long")
+    pairs = group_pairs(members, "a", "b", max_group_items).groupBy("a", "b").agg(weight.alias("weight"))
     directed = (
-        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight")
+        .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"), "weight"))
         .checkpoint(eager=True)
     )
-    degree = directed.groupBy(F.col("src").alias("item")).agg(F.count("*").alias("deg"))
+    degree = directed.groupBy(F.col("src").alias("item")).agg(F.count("*").alias("deg"), F.sum("weight").alias("total"))
     # A source with more than max_degree_per_task neighbours has its edges split over
     # several tasks by a hash of the neighbour; its rank share is sent to each of them.
     fan = degree.where(F.col("deg") > max_degree_per_task).select(
@@ -133,11 +136,11 @@ def pagerank(
     edges = (
         directed.join(fan, "src", "left")
         .withColumn("salt", F.pmod(F.xxhash64("dst"), F.coalesce(F.col("fan"), F.lit(1))).cast("int"))
-        .select("src", "salt", "dst")
+        .select("src", "salt", "dst", "weight")
         .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src", "salt")
         .persist()
     )
-    vertices = members.select("item").distinct().join(degree, "item", "left").fillna({"deg": 0})
+    vertices = members.select("item").distinct().join(degree, "item", "left").fillna({"deg": 0, "total": 0})
     n = vertices.count()
     # How many parts a source's edges are in never changes, so it travels with the ranks.
     spread = vertices.join(fan.withColumnRenamed("src", "item"), "item", "left").fillna({"fan": 1})
@@ -149,14 +152,15 @@ def pagerank(
             ranks.where(F.col("deg") > 0)
             .select(
                 F.col("item").alias("src"),
-                (F.col("rank") / F.col("deg")).alias("share"),
+                (F.col("rank") / F.col("total")).alias("share"),
                 F.explode(F.sequence(F.lit(0), F.col("fan") - 1)).alias("salt"),
             )
         )
-        incoming = edges.join(share, ["src", "salt"]).groupBy(F.col("dst").alias("item")).agg(F.sum("share").alias("incoming"))
-        updated = ranks.select("item", "deg", "fan", F.col("rank").alias("old")).join(incoming, "item", "left").select(
+        incoming = edges.join(share, ["src", "salt"]).groupBy(F.col("dst").alias("item")).agg(F.sum(F.col("share") * F.col("weight")).alias("incoming"))
+        updated = ranks.select("item", "deg", "total", "fan", F.col("rank").alias("old")).join(incoming, "item", "left").select(
             "item",
             "deg",
+            "total",
             "fan",
             "old",
             (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
@@ -169,7 +173,7 @@ def pagerank(
             F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)),
         ).first()
         held.unpersist()
-        held, ranks = updated, updated.select("item", "deg", "fan", "rank")
+        held, ranks = updated, updated.select("item", "deg", "total", "fan", "rank")
         if change is None or change < tolerance:
             final = ranks.select("item", "rank").checkpoint(eager=True)
             held.unpersist()

@@ -403,6 +403,13 @@ def actor_pagerank(credits: DataFrame, damping: float = 0.85) -> DataFrame:
     return pagerank(credits, FILM, "actor", damping).select(F.col("item").alias("actor"), "rank")
 
 
+def weighted_actor_pagerank(credits: DataFrame, damping: float = 0.85) -> DataFrame:
+    """(actor, rank): PageRank in which a partner counts by the number of films shared."""
+    from tablekit.operators.graph import pagerank
+
+    return pagerank(credits, FILM, "actor", damping, weighted=True).select(F.col("item").alias("actor"), "rank")
+
+
 def costar_pair_years(credits: DataFrame, max_group_items: int = 2048) -> DataFrame:
     """(actor_a, actor_b, films, first_year, last_year): for every co-star pair, the films
     shared and the first and last year they shared one (NULL years ignored for the span)."""

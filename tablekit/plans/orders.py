@@ -8,8 +8,9 @@ address and parses the order time. Reports run over the cleaned lines of one yea
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
@@ -24,6 +25,7 @@ from tablekit.operators.columns import exact_sum, line_value
 from tablekit.operators.pairs import GROUP, group_members, group_pairs, pair_counts
 from tablekit.operators.profiling import approx_quantiles, describe_numeric
 from tablekit.operators.ranking import dense_row_id, top_k, top_per_group
+from tablekit.session import checkpoint_root
 from tablekit.sources.files import scan_csv_typed
 
 # Header line of the CSV exports, in file order.
@@ -262,6 +264,65 @@ def repeat_customer_addresses(lines: DataFrame, min_orders: int = 2) -> DataFram
     )
 
 
+def score_customers(lines: DataFrame, scores: int = 5) -> DataFrame:
+    """One row per address: last_order, orders and revenue, and a score from 1 to ``scores`` for
+    how recent, how frequent and how valuable its orders are beside those of the others.
+
+    With N addresses, k of which have a strictly smaller value, the score is
+    1 + floor(scores * k / N), so equal values score alike. A score therefore only depends on
+    ``scores - 1`` order statistics, which are looked up after a distributed sort.
+    """
+    checkpoint_root(lines.sparkSession)
+    customers = lines.groupBy("address").agg(
+        F.max("order_ts").alias("last_order"), F.count_distinct("order_id").alias("orders"), exact_sum(line_value()).alias("revenue")
+    ).checkpoint()
+    n = customers.count()
+    places = [-(-i * n // scores) - 1 for i in range(1, scores)]
+    measures = {"recency_score": F.unix_micros("last_order"), "frequency_score": F.col("orders"), "monetary_score": F.col("revenue")}
+
+    def score(value: Column) -> Column:
+        ordered = dense_row_id(customers.select(value.alias("value")), [F.col("value")], "place")
+        below = {r["place"]: r["value"] for r in ordered.where(F.col("place").isin(places)).collect()}
+        steps = [F.coalesce((value > below[p]).cast("int"), F.lit(0)) for p in places if n]
+        return sum(steps, F.lit(1)).cast("int")
+
+    return customers.select("*", *[score(value).alias(name) for name, value in measures.items()])
+
+
+def forecast_product_units(lines: DataFrame, days: int = 28) -> DataFrame:
+    """(day, product, units, forecast) for the last ``days`` days, forecast from those before.
+
+    A product's forecast is its mean units per day over the whole past, scaled by how the
+    sales of all products in the latest ``days`` days of the past compare with the whole past.
+    The long past gives steady shares, the recent one the level of the season. Products not
+    sold in the past have no rows, and without a past the result is empty.
+    """
+    checkpoint_root(lines.sparkSession)
+    # At most one row per product and day of the year.
+    sold = (
+        lines.groupBy(F.to_date("order_ts").alias("day"), "product")
+        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"))
+        .where("day IS NOT NULL")
+        .checkpoint()
+    )
+    first, last = sold.agg(F.min("day"), F.max("day")).first()
+    start = last - timedelta(days - 1) if last else None
+    past = sold.where(F.col("day") < F.lit(start).cast("date"))
+    n_past = max((start - first).days, 1) if last else 1
+    n_recent = min(days, n_past)
+    recent = F.when(F.col("day") >= F.lit(start).cast("date") - F.lit(n_recent), F.col("units"))
+    whole, latest = past.agg(F.sum("units"), F.sum(recent)).first()
+    level = (latest or 0) / n_recent / (whole / n_past) if whole and whole > 0 else 1.0
+    held_out = F.explode(F.sequence(F.lit(start).cast("date"), F.lit(last).cast("date")))
+    expected = (
+        past.where("product IS NOT NULL")
+        .groupBy("product")
+        .agg(F.greatest(F.sum("units") / n_past * max(level, 0.0), F.lit(0.0)).alias("forecast"))
+        .select(held_out.alias("day"), "product", "forecast")
+    )
+    return expected.join(sold, ["day", "product"], "left").select("day", "product", F.coalesce("units", F.lit(0).cast("long")).alias("units"), "forecast")
+
+
 def monthly_new_addresses(lines: DataFrame) -> DataFrame:
     """(month, new_addresses) for months 1 to 12: addresses whose first order of the year is in it."""
     first = lines.groupBy("address").agg(F.month(F.min("order_ts")).alias("month"))

@@ -88,3 +88,14 @@ def test_components_on_a_long_chain(spark):
     data = [(f"f{i:03d}", f"a{i:03d}") for i in range(n)] + [(f"f{i:03d}", f"a{i + 1:03d}") for i in range(n)]
     got = {r["item"]: r["component"] for r in connected_components(make(spark, data), ["film"], "actor", max_rounds=40).collect()}
     assert set(got.values()) == {"a000"} and len(got) == n + 1
+
+
+def test_weighted_pagerank_counts_shared_films(spark):
+    data = [("f1", "a"), ("f1", "b"), ("f2", "a"), ("f2", "b"), ("f2", "b"), ("f2", "c"), ("f4", "z")]
+    weights = {("a", "b"): 2, ("b", "a"): 2, ("b", "c"): 1, ("c", "b"): 1, ("a", "c"): 1, ("c", "a"): 1}
+    total = {"a": 3, "b": 3, "c": 2}
+    r = dict.fromkeys("abcz", 0.25)
+    for _ in range(200):
+        r = {v: 0.15 / 4 + 0.85 * (sum(r[u] * w / total[u] for (u, x), w in weights.items() if x == v) + r["z"] / 4) for v in r}
+    ranks = pagerank(make(spark, data), ["film"], "actor", tolerance=1e-7, max_degree_per_task=1, weighted=True)
+    assert {x["item"]: x["rank"] for x in ranks.collect()} == pytest.approx(r, rel=1e-5)

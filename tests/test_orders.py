@@ -243,3 +243,35 @@ def test_reports_see_new_lines_and_jobs_keep_every_output(spark, scratch):
     assert {"monthly_revenue", "store", "counts"} < set(os.listdir(out)) and len(os.listdir(out)) >= 6
     assert jobs.quarantine_order_lines(spark, scratch, f"{scratch}/q").count() == 1
     assert spark.read.parquet(f"{scratch}/q/accepted").count() == 2
+
+
+def test_customer_scores(spark):
+    # made-up addresses: the first five orders are alike but for the value of two
+    data = [line(str(i), "A", "1", price, "01/05/19 09:30", address=f"{i} Elm St, Ashby, NY 1") for i, price in enumerate(["1", "1", "1", "2", "9"])]
+    scored = orders.score_customers(orders.lines_of_year(orders.clean_order_lines(raw_lines(spark, data))))
+    assert [r["monetary_score"] for r in scored.orderBy("address").collect()] == [1, 1, 1, 4, 5]
+    assert {(r["recency_score"], r["frequency_score"]) for r in scored.collect()} == {(1, 1)}
+    assert orders.score_customers(orders.clean_order_lines(raw_lines(spark, []))).count() == 0
+
+
+def test_forecast_of_products_sold_before(spark):
+    data = [line("1", "A", "4", date="01/01/19 10:00"), line("2", "A", "2", date="01/03/19 10:00"), line("3", "B", "6", date="01/04/19 10:00"),
+            line("4", "A", "5", date="01/05/19 10:00"), line("5", "New", "5", date="01/06/19 10:00")]
+    lines = orders.clean_order_lines(raw_lines(spark, data))
+    got = {(r["day"].day, r["product"]): (r["units"], r["forecast"]) for r in orders.forecast_product_units(lines, days=2).collect()}
+    # Four days of past with 3 units a day, the last two with 4.
+    assert got == {(5, "A"): (5, 2.0), (6, "A"): (0, 2.0), (5, "B"): (0, 2.0), (6, "B"): (0, 2.0)}
+    assert orders.forecast_product_units(lines, days=6).count() == 0
+    assert orders.forecast_product_units(lines.where("false")).count() == 0
+
+
+def test_forecast_beats_the_plain_mean(spark, tables):
+    lines = orders.lines_of_year(orders.clean_order_lines(spark.read.parquet(f"{tables}/order_lines.parquet")))
+    found = orders.forecast_product_units(lines).toPandas()
+    past = lines.where(F.to_date("order_ts") < F.lit(found["day"].min()))
+    days = past.agg(F.datediff(F.lit(found["day"].min()), F.min(F.to_date("order_ts")))).first()[0]
+    mean = {r[0]: r[1] / days for r in past.groupBy("product").agg(F.sum("quantity")).collect()}
+    found["plain"] = found["product"].map(mean)
+    daily = found.groupby("day")[["units", "forecast", "plain"]].sum()
+    assert ((daily["units"] - daily["forecast"]) ** 2).sum() < ((daily["units"] - daily["plain"]) ** 2).sum()
+    assert ((found["units"] - found["forecast"]) ** 2).sum() <= 1.1 * ((found["units"] - found["plain"]) ** 2).sum()
