@@ -15,22 +15,40 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.llm.simhash import near_duplicates
 from tablekit.session import checkpoint_root
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 BLANKS = " \t\n\v\f\r"
+#: Words from which a line can show that a document is no copy, and marks kept of each line. One
+#: changed word touches three windows, so that the line still shares a mark with the original.
+OWN_WORDS = 8
+MARKS = 4
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
+def line_key(line: str) -> str:
+    """A line without regard to case, digits and white space."""
+    return re.sub(r"\d+", "0", " ".join(line.lower().split()))
+
+
 def line_hash(line: str) -> int:
-    """Signed 64-bit hash of a line without regard to case, digits and white space."""
+    """Signed 64-bit hash of a line's key."""
     import xxhash
 
-    key = re.sub(r"\d+", "0", " ".join(line.lower().split()))
-    return xxhash.xxh64_intdigest(key.encode()) - (1 << 63)
+    return xxhash.xxh64_intdigest(line_key(line).encode()) - (1 << 63)
+
+
+def line_marks(line: str) -> list[int]:
+    """The least hashes of the 3-word windows of a line's key."""
+    import xxhash
+
+    words = line_key(line).encode().split(b" ")
+    windows = set(zip(words, words[1:], words[2:], strict=False)) or {tuple(words)}
+    return sorted(xxhash.xxh32_intdigest(b" ".join(w)) - (1 << 31) for w in windows)[:MARKS]
 
 
 def measure(text: str) -> tuple[int, int, int, int, int]:
@@ -71,8 +89,8 @@ def apply_quality_rules(
     ``max_share`` of the documents of its host. ``kept`` is false for failed texts and for
     those with under ``min_left`` of their words outside such lines.
 
-    Documents that share their least word hash count once, so that copies of a text, exact
-    or near, don't make its own lines boilerplate. NULL texts count as empty and fail. NULL is
+    Copies of a text, exact or near, count once, so that they don't make its own lines
+    boilerplate (see ``near_copies``). NULL texts count as empty and fail. NULL is
     a host of its own. Rows with a repeated id are measured each for itself and lose the
     boilerplate of each; rows with a NULL id only their own measures. An empty table gives
     an empty result.
@@ -80,14 +98,21 @@ def apply_quality_rules(
     checkpoint_root(docs.sparkSession)
     source = docs.select(
         F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{host_col}`").cast("string"), F.lit("\0")).alias("host"), F.col(f"`{text_col}`").alias("text")
-    )
+    ).withColumn("whole", F.xxhash64("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, host string, {MEASURES}, likeness long, lines array<struct<hash: long, words: long>>"
+    schema = f"id {id_type}, host string, {MEASURES}, whole long, lines array<struct<hash: long, words: long, marks: array<int>>>"
     measured = source.mapInArrow(_measurer, schema).checkpoint()
-    lines = measured.select("id", "host", "likeness", F.inline("lines"))
-    documents = measured.groupBy("host", "likeness").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("documents"))
+    lines = measured.select("id", "host", "whole", F.inline("lines")).drop("marks")
+    holders = lines.select("host", "hash", "whole").distinct()
+    # Copies only lower a count, so they matter for lines that stand in enough texts.
+    often = holders.groupBy("host", "hash").count().where(F.col("count") >= min_documents).select("host", "hash")
+    copies = near_copies(source, measured).checkpoint()
+    original = F.coalesce("original", "whole")
+    documents = measured.select("host", "whole").distinct().join(copies, "whole", "left").select("host", original).distinct().groupBy("host").agg(F.count("*").alias("documents"))
     frequent = (
-        lines.select("host", "hash", "likeness")
+        holders.join(often, ["host", "hash"])
+        .join(copies, "whole", "left")
+        .select("host", "hash", original)
         .distinct()
         .groupBy("host", "hash")
         .agg(F.count("*").alias("holders"))
@@ -110,26 +135,46 @@ def apply_quality_rules(
     )
 
 
+def near_copies(source: DataFrame, measured: DataFrame) -> DataFrame:
+    """(``whole``, ``original``) of each text that is a near copy of another, by hash of the text.
+
+    Near-duplicates are compared with the one of least hash in their group. Pages that are mostly
+    one menu are alike too, so a text with a line of at least ``OWN_WORDS`` words that has no
+    mark in common with that other text is no copy.
+    """
+    found = near_duplicates(source.select("whole", "text"), "whole")
+    alike = found.where("component_id <> whole").select("whole", F.col("component_id").alias("original")).distinct()
+    marked = measured.select("whole", "lines")
+    known = (
+        marked.join(alike.select(F.col("original").alias("whole")).distinct(), "whole", "left_semi")
+        .dropDuplicates(["whole"])
+        .select(F.col("whole").alias("original"), F.flatten("lines.marks").alias("known"))
+    )
+    own = F.exists("lines", lambda line: (line["words"] >= OWN_WORDS) & ~F.arrays_overlap(line["marks"], F.col("known")))
+    return marked.join(alike, "whole").dropDuplicates(["whole"]).join(known, "original").where(~own).select("whole", "original")
+
+
 def _measurer(batches):
     import pyarrow as pa
-    import xxhash
 
-    line = pa.struct([("hash", pa.int64()), ("words", pa.int64())])
+    line = pa.struct([("hash", pa.int64()), ("words", pa.int64()), ("marks", pa.list_(pa.int32()))])
     for batch in batches:
-        measures, likeness, lines = [], [], []
+        measures, lines = [], []
         for value in batch.column("text"):
             text = value.as_py() or ""
             measures.append(measure(text))
-            likeness.append(min(map(xxhash.xxh64_intdigest, set(text.lower().encode().split())), default=0) >> 1)
-            held = Counter()
+            held, marks = Counter(), {}
             for part in text.split("\n"):
                 if words := len(part.encode().split()):
-                    held[line_hash(part)] += words
-            lines.append([{"hash": h, "words": n} for h, n in held.items()])
+                    key = line_hash(part)
+                    held[key] += words
+                    if key not in marks:
+                        marks[key] = line_marks(part)
+            lines.append([{"hash": h, "words": n, "marks": marks[h]} for h, n in held.items()])
         columns = [pa.array(c, pa.int64()) for c in zip(*measures, strict=True)] or [pa.array([], pa.int64())] * 5
-        names = ["id", "host", *(part.split()[0] for part in MEASURES.split(", ")), "likeness", "lines"]
+        names = ["id", "host", *(part.split()[0] for part in MEASURES.split(", ")), "whole", "lines"]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("host"), *columns, pa.array(likeness, pa.int64()), pa.array(lines, pa.list_(line))], names=names
+            [batch.column("id"), batch.column("host"), *columns, batch.column("whole"), pa.array(lines, pa.list_(line))], names=names
         )
 
 

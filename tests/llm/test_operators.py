@@ -219,6 +219,22 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert after[0] == texts[0].split("\n")[1] and after[35] == original
 
 
+def test_pages_with_a_long_menu_count_each(spark):
+    rng = np.random.default_rng(7)
+    menu = "\n".join(sentence(rng, 30) for _ in range(12))
+    pages = [f"{menu}\n{sentence(rng, 20)}" for _ in range(40)]
+    # Near copies of one article: a made-up word replaces another, each time in another place.
+    article = [f"w{i}x" for i in range(400)]
+    for i in range(40):
+        words = [*article[: i * 10], "changed", *article[i * 10 + 1 :]]
+        pages.append("\n".join(" ".join(words[k : k + 40]) for k in range(0, 400, 40)))
+    df = spark.createDataFrame([(i, t, "host") for i, t in enumerate(pages)], "doc_id long, text string, source string")
+    ruled = {r.doc_id: r for r in quality.apply_quality_rules(df).collect()}
+    lines = {quality.line_hash(line) for line in menu.split("\n")}
+    assert all(set(ruled[i].boilerplate) == lines and not ruled[i].kept for i in range(40))
+    assert all(ruled[i].boilerplate == [] and ruled[i].kept for i in range(40, 80))
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(8)
     data = np.floor(rng.normal(0, 9, (700, 6)) + rng.integers(0, 3, (700, 1)) * 20)
