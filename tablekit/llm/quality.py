@@ -22,6 +22,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 BLANKS = " \t\n\v\f\r"
+#: Lines under so many words may stand in many documents by chance.
+SHORT_WORDS = 4
 #: Words from which a line can show that a document is no copy, and marks kept of each line. One
 #: changed word touches three windows, so that the line still shares a mark with the original.
 OWN_WORDS = 8
@@ -85,8 +87,8 @@ def apply_quality_rules(
 
     ``base_failed`` marks texts under ``MIN_WORDS`` words or with over ``MAX_REPEATED`` of
     their words in repeated 3-word windows. ``boilerplate`` lists the hashes of the
-    document's lines that stand in at least ``min_documents`` documents and over
-    ``max_share`` of the documents of its host. ``kept`` is false for failed texts and for
+    document's lines that stand in at least ``min_documents`` documents of its host, however
+    large; lines under ``SHORT_WORDS`` words must also stand in over ``max_share`` of them. ``kept`` is false for failed texts and for
     those with under ``min_left`` of their words outside such lines.
 
     Copies of a text, exact or near, count once, so that they don't make its own lines
@@ -100,10 +102,10 @@ def apply_quality_rules(
         F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{host_col}`").cast("string"), F.lit("\0")).alias("host"), F.col(f"`{text_col}`").alias("text")
     ).withColumn("whole", F.xxhash64("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, host string, {MEASURES}, whole long, lines array<struct<hash: long, words: long, marks: array<int>>>"
+    schema = f"id {id_type}, host string, {MEASURES}, whole long, lines array<struct<hash: long, words: long, short: boolean, marks: array<int>>>"
     measured = source.mapInArrow(_measurer, schema).checkpoint()
     lines = measured.select("id", "host", "whole", F.inline("lines")).drop("marks")
-    holders = lines.select("host", "hash", "whole").distinct()
+    holders = lines.select("host", "hash", "whole", "short").distinct()
     # Copies only lower a count, so they matter for lines that stand in enough texts.
     often = holders.groupBy("host", "hash").count().where(F.col("count") >= min_documents).select("host", "hash")
     copies = near_copies(source, measured).checkpoint()
@@ -112,13 +114,13 @@ def apply_quality_rules(
     frequent = (
         holders.join(often, ["host", "hash"])
         .join(copies, "whole", "left")
-        .select("host", "hash", original)
+        .select("host", "hash", "short", original)
         .distinct()
-        .groupBy("host", "hash")
+        .groupBy("host", "hash", "short")
         .agg(F.count("*").alias("holders"))
         .where(F.col("holders") >= min_documents)
         .join(documents, "host")
-        .where(F.col("holders") > max_share * F.col("documents"))
+        .where(~F.col("short") | (F.col("holders") > max_share * F.col("documents")))
         .select("host", "hash")
     )
     lost = lines.join(frequent, ["host", "hash"]).groupBy("id").agg(F.sum("words").alias("lost"), F.collect_set("hash").alias("boilerplate"))
@@ -157,20 +159,20 @@ def near_copies(source: DataFrame, measured: DataFrame) -> DataFrame:
 def _measurer(batches):
     import pyarrow as pa
 
-    line = pa.struct([("hash", pa.int64()), ("words", pa.int64()), ("marks", pa.list_(pa.int32()))])
+    line = pa.struct([("hash", pa.int64()), ("words", pa.int64()), ("short", pa.bool_()), ("marks", pa.list_(pa.int32()))])
     for batch in batches:
         measures, lines = [], []
         for value in batch.column("text"):
             text = value.as_py() or ""
             measures.append(measure(text))
-            held, marks = Counter(), {}
+            held, lone = Counter(), {}
             for part in text.split("\n"):
                 if words := len(part.encode().split()):
                     key = line_hash(part)
                     held[key] += words
-                    if key not in marks:
-                        marks[key] = line_marks(part)
-            lines.append([{"hash": h, "words": n, "marks": marks[h]} for h, n in held.items()])
+                    if key not in lone:
+                        lone[key] = {"short": len(part.split()) < SHORT_WORDS, "marks": line_marks(part)}
+            lines.append([{"hash": h, "words": n, **lone[h]} for h, n in held.items()])
         columns = [pa.array(c, pa.int64()) for c in zip(*measures, strict=True)] or [pa.array([], pa.int64())] * 5
         names = ["id", "host", *(part.split()[0] for part in MEASURES.split(", ")), "whole", "lines"]
         yield pa.RecordBatch.from_arrays(

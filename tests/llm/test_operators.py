@@ -235,6 +235,13 @@ def test_pages_with_a_long_menu_count_each(spark):
     assert all(ruled[i].boilerplate == [] and ruled[i].kept for i in range(40, 80))
 
 
+def test_repeated_lines_go_in_large_hosts_too(spark):
+    notice = "All our offers end at midnight on Sunday"
+    rows = [(i, f"{notice}\nOh well\nnote{i}x" if i < 25 else f"page{i}x", "host") for i in range(3000)]
+    ruled = quality.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {tuple(r.boilerplate) for r in ruled.where("doc_id < 25").collect()} == {(quality.line_hash(notice),)}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(8)
     data = np.floor(rng.normal(0, 9, (700, 6)) + rng.integers(0, 3, (700, 1)) * 20)
