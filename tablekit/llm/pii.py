@@ -62,6 +62,13 @@ QUESTIONS: list[Callable[[Column, Column], Column]] = [
     lambda v, before: before.rlike(r"(?i)(?:tel|phone|fax|call|card|visa|account)\w*\W{0,4}$"),
 ]
 
+#: Answers, as (bits asked, bits set), with which a proposal counts as personal data in any table,
+#: whatever the trees learn there: a number of 9 to 19 digits after a word such as ``phone`` or
+#: ``card``, and a long token after one such as ``token`` or ``key``.
+PRIOR = {"number": (1 << 0 | 1 << 3 | 1 << 9, 1 << 0 | 1 << 9), "secret": (1 << 8, 1 << 8)}
+#: Above every learned score, and the threshold where nothing learned is good enough.
+CERTAIN = 2.0
+
 
 def _verified(kind: str) -> Callable[[Column], Column]:
     return lambda span: VERIFIED[kind](span["value"])
@@ -146,12 +153,12 @@ def boosted_scores(answers: np.ndarray, verified: np.ndarray, counts: np.ndarray
     return 1 / (1 + np.exp(-total))
 
 
-def learn_spans(docs: DataFrame, text_col: str = "text", precision: float = 0.9, least: int = 20) -> SpanModel:
+def learn_spans(docs: DataFrame, text_col: str = "text", precision: float = 0.9) -> SpanModel:
     """Learn from all proposals of the corpus how verified data look.
 
     A long mixed token counts as verified when a name such as ``token`` or ``key`` stands before
     it. A generator's threshold is the lowest score at which the share of verified proposals is
-    still ``precision``; with fewer than ``least`` proposals above it, nothing is added.
+    still ``precision``. Proposals that ``PRIOR`` names are certain, however few the table holds.
     """
     proposals = with_proposals(docs.select(F.col(f"`{text_col}`")), text_col).select(F.inline("__proposed"))
     named = F.col("answers").bitwiseAND(1 << 8) > 0
@@ -164,9 +171,11 @@ def learn_spans(docs: DataFrame, text_col: str = "text", precision: float = 0.9,
         scores = boosted_scores(answers, verified, counts)
         order = np.argsort(-scores[answers], kind="stable")
         right, shown = np.cumsum(verified[order]), np.cumsum(counts[order])
-        good = np.flatnonzero((right >= precision * shown) & (shown >= least))
-        model.scores[kind] = [round(float(s), 6) for s in scores]
-        model.thresholds[kind] = model.scores[kind][answers[order][good[-1]]] if len(good) else 2.0
+        good = np.flatnonzero(right >= precision * shown)
+        learned = [round(float(s), 6) for s in scores]
+        asked, needed = PRIOR[kind]
+        model.scores[kind] = [CERTAIN if combo & asked == needed else s for combo, s in enumerate(learned)]
+        model.thresholds[kind] = learned[answers[order][good[-1]]] if len(good) else CERTAIN
     return model
 
 

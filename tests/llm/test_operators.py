@@ -317,3 +317,13 @@ def test_personal_data_spans(spark, empty):
     assert found[0].clean == "é🎉 pay [CARD] or mail [EMAIL][EMAIL]"
     assert found[42].clean is None and found[43].pii == []
     assert pii.find_spans(empty, pii.learn_spans(empty)).collect() == []
+
+
+def test_named_secrets_are_found_in_any_table(spark):
+    # A made-up secret, phone number and long name.
+    secret = 'token = "a1b2c3d4e5f6a7b8c9d0e1f2"'
+    plain = [(i, f"see some_rather_long_function_name_{i}") for i in range(1, 30)]
+    for rows in ([(0, secret)], [(0, secret), *plain], [(0, "phone 5550109999")]):
+        df = spark.createDataFrame(rows, "doc_id long, text string")
+        found = {r.doc_id: r.pii for r in pii.find_spans(df, pii.learn_spans(df)).collect()}
+        assert len(found.pop(0)) == 1 and not any(found.values())
