@@ -9,7 +9,9 @@ the one-line notices that mark a document as licensed.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+from importlib import resources
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,8 @@ SPELLINGS = {
     "v3": "version 3",
 }
 
-#: Known texts: identifier and text. Names in copyright lines don't count.
+#: Known texts: identifier and text. Names in copyright lines don't count. ``known_licences.json`` holds
+#: more: full licences with their usual titles and endings, and the wordings of one-line notices.
 KNOWN_TEXTS = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -74,12 +77,28 @@ USE OR PERFORMANCE OF THIS SOFTWARE.""",
 ]
 
 
+#: The start of a numbered or marked list item.
+ITEM = re.compile(r"\s*(?:\d{1,2}[.)]|[-*•])\s+")
+#: Names that the BSD licences repeat within their terms.
+BSD_NAMES = re.compile(r"(?<=neither the name of ).{1,200}?(?= nor the names of )|(?<=this software is provided by ).{1,200}?(?= as is )|(?<=in no event shall ).{1,200}?(?= be liable )")
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """All known texts, as (identifier, text)."""
+    more = json.loads(resources.files("tablekit.llm").joinpath("known_licences.json").read_text("utf-8"))
+    full = [(t["licence"], "\n".join([title, t["text"], ending])) for t in more["texts"] for title in t["titles"] for ending in t["endings"]]
+    notices = more["notices"]
+    lines = [(licence, phrase.format(name)) for licence, names in notices["names"].items() for name in names for phrase in notices["phrases"]]
+    return KNOWN_TEXTS + full + lines + [(licence, f"SPDX-License-Identifier: {licence}") for licence in notices["names"]]
+
+
 def canonical(text: str) -> str:
-    """The text's lower-case words, without punctuation, copyright lines and blank space, and with
-    equivalent spellings made one."""
+    """The text's lower-case words, without punctuation, copyright lines, list marks and blank space,
+    and with equivalent spellings and the holders named in BSD terms made one."""
     lines = [line for line in text.lower().split("\n") if not re.match(r"\W*(copyright|\(c\)|©)\W*(\(c\)|©|\d|<)", line)]
-    words = (SPELLINGS.get(word.strip("\"'.,:;()*#/"), word) for line in lines for word in line.split())
-    return " ".join(re.sub(r"[\W_]+", " ", " ".join(words)).split())
+    words = (SPELLINGS.get(word.strip("\"'.,:;()*#/"), word) for line in lines for word in ITEM.sub("", line, count=1).split())
+    plain = " ".join(re.sub(r"[\W_]+", " ", " ".join(words)).split()).replace("https ", "http ")
+    return BSD_NAMES.sub("x", plain) if "redistributions of source code" in plain else plain
 
 
 def digest(text: str) -> str:
@@ -101,27 +120,28 @@ def scan_licences(docs: DataFrame, known: list[tuple[str, str]] | None = None, i
     gives an empty result.
     """
     names: dict[str, str] = {}
-    for name, text in known if known is not None else KNOWN_TEXTS:
+    for name, text in known if known is not None else known_texts():
         names.setdefault(digest(text), name)
     table = docs.sparkSession.createDataFrame(list(names.items()), "whole string, licence string")
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    hashed = source.mapInArrow(_hasher, f"id {id_type}, whole string, lines array<string>")
-    # The known texts are a short literal list: a side of a few rows, and a literal map for lines.
+    hashed = source.mapInArrow(_hasher(names), f"id {id_type}, whole string, notices array<string>")
     marked = hashed.join(F.broadcast(table), "whole", "left")
-    named = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
-    found = F.filter(F.transform("lines", lambda d: F.element_at(named, d)), lambda n: n.isNotNull())
-    return marked.select(F.col("id").alias(id_col), "licence", F.array_sort(F.array_distinct(found)).alias("notices"))
-
-
-def _hasher(batches):
-    import pyarrow as pa
-
-    for batch in batches:
-        whole, lines = [], []
-        for value in batch.column(1):
-            text = value.as_py() or ""
-            whole.append(digest(text))
-            parts = {canonical(line) for line in text.split("\n")} - {""}
-            lines.append([hashlib.sha256(part.encode()).hexdigest() for part in parts])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole, pa.string()), pa.array(lines, pa.list_(pa.string()))], names=["id", "whole", "lines"])
+    return marked.select(F.col("id").alias(id_col), "licence", "notices")
+
+
+def _hasher(names: dict[str, str]):
+    def hashed(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            whole, notices = [], []
+            for value in batch.column(1):
+                text = value.as_py() or ""
+                whole.append(digest(text))
+                parts = {canonical(line) for line in text.split("\n")} - {""}
+                found = {names.get(hashlib.sha256(part.encode()).hexdigest()) for part in parts}
+                notices.append(sorted(found - {None}))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole, pa.string()), pa.array(notices, pa.list_(pa.string()))], names=["id", "whole", "notices"])
+
+    return hashed

@@ -285,6 +285,16 @@ def test_licences(spark, empty):
     assert len(found) == 6 and licences.scan_licences(empty).collect() == []
 
 
+def test_full_licences_and_usual_notices(spark):
+    full = {t[0]: t[1] for t in licences.known_texts() if len(t[1]) > 1000}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"} <= set(full)
+    named = full["BSD-3-Clause"].replace("name of the copyright holder", "name of Example Labs").replace("3. Neither", "* Neither")
+    texts = [*full.values(), named, "Some text.\nThis project is licensed under the terms of the Apache License 2.0."]
+    rows = {r.doc_id: r for r in licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [rows[i].licence for i in range(len(texts))] == [*full, "BSD-3-Clause", None]
+    assert rows[len(texts) - 1].notices == ["Apache-2.0"]
+
+
 def test_best_reply_path(spark):
     # A made-up tree: 1 <- 2 <- 4 <- 5 and 1 <- 3; the path over 3 has the highest sum.
     rows = [(7, 1, None, 1.0, "user", "hi"), (7, 2, 1, 0.0, "assistant", "a"), (7, 3, 1, 9.0, "assistant", "b<|im_end|>"), (7, 4, 2, 1.0, "user", None), (7, 5, 4, 1.0, None, "d")]
