@@ -77,8 +77,15 @@ USE OR PERFORMANCE OF THIS SOFTWARE.""",
 ]
 
 
+#: What follows the word copyright in licence terms, so that no name begins there.
+TERMS = (
+    "also|and|are|disclaimers?|doctrines|holders?|if|in|infringement|interests?|is|laws?|licen[cs]es?|lines?|notices?|of|on|or|owners?|ownership|"
+    "patent|permission|protection|resulting|statements?|the(?: software| program| library| work|$)|those|to|treaty"
+)
+#: Lines that name who holds the rights, with or without a year or sign, in lower case.
+HOLDER_LINE = re.compile(rf"\W*(?:(?:copyright|\(c\)|©)\W*(?:\(c\)|©|\d|<)|copyright\W+(?!(?:{TERMS})(?!\w))\w|all rights reserved\W*$)")
 #: The start of a numbered or marked list item.
-ITEM = re.compile(r"\s*(?:\d{1,2}[.)]|[-*•])\s+")
+ITEM = re.compile(r"^\s*(?:\d{1,2}[.)]|[-*•])(?:\s+|$)")
 #: Names that the BSD licences repeat within their terms.
 BSD_NAMES = re.compile(r"(?<=neither the name of ).{1,200}?(?= nor the names of )|(?<=this software is provided by ).{1,200}?(?= as is )|(?<=in no event shall ).{1,200}?(?= be liable )")
 
@@ -95,7 +102,7 @@ def known_texts() -> list[tuple[str, str]]:
 def canonical(text: str) -> str:
     """The text's lower-case words, without punctuation, copyright lines, list marks and blank space,
     and with equivalent spellings and the holders named in BSD terms made one."""
-    lines = [line for line in text.lower().split("\n") if not re.match(r"\W*(copyright|\(c\)|©)\W*(\(c\)|©|\d|<)", line)]
+    lines = [line for line in text.lower().split("\n") if not HOLDER_LINE.match(line)]
     words = (SPELLINGS.get(word.strip("\"'.,:;()*#/"), word) for line in lines for word in ITEM.sub("", line, count=1).split())
     plain = " ".join(re.sub(r"[\W_]+", " ", " ".join(words)).split()).replace("https ", "http ")
     return BSD_NAMES.sub("x", plain) if "redistributions of source code" in plain else plain

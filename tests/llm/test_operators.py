@@ -295,6 +295,19 @@ def test_full_licences_and_usual_notices(spark):
     assert rows[len(texts) - 1].notices == ["Apache-2.0"]
 
 
+@pytest.mark.parametrize("line", ["Copyright Jane Doe", "Copyright The Example Authors", "Copyright (c) 2020 Jane Doe\nAll rights reserved."])
+def test_lines_that_name_a_holder_do_not_count(line):
+    mit = next(t for n, t in licences.KNOWN_TEXTS if n == "MIT" and len(t) > 500)
+    assert licences.digest(mit.replace("Copyright (c) <year> <copyright holders>", line)) == licences.digest(mit)
+
+
+def test_terms_about_copyright_stay_wherever_lines_break():
+    for _, text in licences.known_texts():
+        kept = "\n".join(line for line in text.split("\n") if not licences.HOLDER_LINE.match(line.lower()))
+        broken = re.sub(r"[ \n]+(copyright [a-z])", r"\n\1", kept, flags=re.IGNORECASE)
+        assert licences.canonical(broken) == licences.canonical(kept)
+
+
 def test_best_reply_path(spark):
     # A made-up tree: 1 <- 2 <- 4 <- 5 and 1 <- 3; the path over 3 has the highest sum.
     rows = [(7, 1, None, 1.0, "user", "hi"), (7, 2, 1, 0.0, "assistant", "a"), (7, 3, 1, 9.0, "assistant", "b<|im_end|>"), (7, 4, 2, 1.0, "user", None), (7, 5, 4, 1.0, None, "d")]
