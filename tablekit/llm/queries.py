@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.llm.bpe import token_ids, token_text
 from tablekit.llm.chat import format_conversations, read_turns, reply_chains, unescape
+from tablekit.llm.filters import audit_filters, failing_ids
 from tablekit.llm.licences import scan_licences
 from tablekit.llm.mixing import mix_sources
 from tablekit.llm.packing import pack_documents
@@ -23,6 +25,7 @@ from tablekit.llm.sharding import shard_documents
 from tablekit.llm.simhash import near_duplicates
 from tablekit.llm.topk import top_inner_products
 from tablekit.llm.toxicity import score_toxicity
+from tablekit.llm.whitening import fit_whitening, identity_error, whiten
 
 SHINGLE_WORDS, MAX_BITS = 3, 3
 TOKENIZER = "word_bpe_49k.json"
@@ -100,6 +103,38 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    encoded = _documents(spark, tables).select("doc_id", token_ids(F.col("text"), tokenizer_path()).alias("ids"))
+    decoded = encoded.withColumn("decoded", token_text(F.col("ids"), tokenizer_path()))
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return decoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order in which they can run."""
+    docs, labels = _documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet")
+    marked = labels.select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return audit_filters(docs, failing_ids(docs), marked)
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector on the 32 strongest components of all vectors, each with variance one.
+
+    Components are taken in 64ths, above a constant that leaves no number negative. Vectors with
+    numbers of 1e17 or more are left out like those with numbers that are not finite.
+    """
+    whole = F.transform(F.col("embedding").cast("array<double>"), lambda c: F.when(F.abs(c) < 1e17, F.floor(c * 64) + 1_000_000))
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", whole.alias("vector"))
+    fit = fit_whitening(vectors, 32)
+    white = whiten(vectors, fit)
+    if fit is None:
+        return white.withColumns({"n": F.lit(0).cast("long"), "explained": F.lit(0.0), "identity_error": F.lit(0.0)})
+    explained = F.get(F.lit(fit.explained.tolist()).cast("array<double>"), F.col("component") - 1)
+    error = F.lit(identity_error(vectors, fit))
+    return white.withColumns({"n": F.lit(fit.rows).cast("long"), "explained": explained, "identity_error": error})
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations (conv_id, turn, role, text) and digest what is read back from the result.
 
