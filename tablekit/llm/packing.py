@@ -13,6 +13,7 @@ import re
 from array import array
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 from string import punctuation
 
 import numpy as np
@@ -86,6 +87,12 @@ class WordTokens(dict):
         return np.array([i for token, i in vocabulary.items() if re.fullmatch(r"[.!?]+(</w>)?", token)], dtype=np.int64)
 
 
+@lru_cache(maxsize=2)
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer of a file, with its memory of words, shared by all tasks of a Python worker."""
+    return WordTokens(path)
+
+
 def cut_points(ends: np.ndarray, sentences: np.ndarray, n: int, length: int, final: bool) -> list[int]:
     """Positions that end the sequences of a stream of ``n`` tokens, at least cost.
 
@@ -167,7 +174,7 @@ def _packer(tokenizer: str, length: int, end_id: int, names: list[str]):
     def fn(batches) -> Iterator:
         import pyarrow as pa
 
-        words = WordTokens(tokenizer)
+        words = word_tokens(tokenizer)
         closing = np.zeros(words.tokenizer.get_vocab_size() + 1, dtype=bool)
         closing[words.sentence_ends()] = True
         end = np.array([end_id], dtype="<u4").tobytes()
