@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from string import punctuation
@@ -23,40 +23,49 @@ from pyspark.sql import functions as F
 
 from tablekit.llm.text import slices
 
-#: Words remembered with their ids; the memory is emptied when it is full.
-CACHE_WORDS = 300_000
+#: Words remembered with their ids, and stretches between spaces, which cost less to work out
+#: again. Each memory is emptied when it is full.
+CACHE_WORDS, CACHE_CHUNKS = 400_000, 150_000
 CACHE_CHARS = 64
 
 
-def pair_key(left: int, right: int) -> int:
-    return left << 20 | right
+def rank_lookups(pairs: list[tuple[int, int]], symbols: int) -> list[Callable[[int], int | None]]:
+    """For each symbol, a function from its right neighbour to the rank of their merge, if there is one."""
+    followers: dict[int, dict[int, int]] = {}
+    for rank, (left, right) in enumerate(pairs):
+        followers.setdefault(left, {})[right] = rank
+    none: dict[int, int] = {}
+    return [followers.get(left, none).get for left in range(symbols)]
 
 
-def merge_symbols(symbols: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
+def merge_symbols(symbols: list[int], ranks: list[Callable[[int], int | None]], merged: list[int]) -> list[int]:
     """Merge neighbours, least rank first and from left to right, until no pair can be merged.
 
-    ``ranks`` gives the rank of a pair, by :func:`pair_key`, and ``merged`` the symbol that the
-    merge of each rank makes.
+    ``ranks`` comes from :func:`rank_lookups`; ``merged`` has the symbol that the merge of each rank makes.
     """
-    end, rank_of = len(symbols), ranks.get
-    symbols, before, after = symbols[:], list(range(-1, end - 1)), list(range(1, end + 1))
     # Entries are single integers: the rank, then the place of the left symbol in 32 bits.
-    queue = [rank << 32 | at for at in range(end - 1) if (rank := rank_of(symbols[at] << 20 | symbols[at + 1])) is not None]
+    pairs = enumerate(zip(symbols, symbols[1:], strict=False))
+    queue = [rank << 32 | at for at, (left, right) in pairs if (rank := ranks[left](right)) is not None]
+    if not queue:
+        return symbols
     heapify(queue)
+    end = len(symbols)
+    symbols, before, after = symbols[:], list(range(-1, end - 1)), list(range(1, end + 1))
     while queue:
         entry = heappop(queue)
         rank, at = entry >> 32, entry & 0xFFFFFFFF
-        other = after[at]
-        if other == end or rank_of(symbols[at] << 20 | symbols[other]) != rank:
+        symbol, other = symbols[at], after[at]
+        if symbol < 0 or other == end or ranks[symbol](symbols[other]) != rank:
             continue  # one of the two has been merged with another neighbour since
-        symbols[at], symbols[other] = merged[rank], -1
+        symbols[at] = symbol = merged[rank]
+        symbols[other] = -1
         after[at] = right = after[other]
         if right < end:
             before[right] = at
-            if (rank := rank_of(symbols[at] << 20 | symbols[right])) is not None:
+            if (rank := ranks[symbol](symbols[right])) is not None:
                 heappush(queue, rank << 32 | at)
         left = before[at]
-        if left >= 0 and (rank := rank_of(symbols[left] << 20 | symbols[at])) is not None:
+        if left >= 0 and (rank := ranks[symbols[left]](symbol)) is not None:
             heappush(queue, rank << 32 | left)
     return [s for s in symbols if s >= 0]
 
@@ -80,7 +89,7 @@ class BytePairs:
             raise ValueError(f"{path} has added tokens that depend on the text around them")
         vocab = self.vocab = model["vocab"]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.ranks = {pair_key(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.ranks = rank_lookups([(vocab[a], vocab[b]) for a, b in pairs], max(vocab.values()) + 1)
         self.merged = [vocab[a + b] for a, b in pairs]
         self.suffix = model["end_of_word_suffix"] or ""
         rules = Tokenizer.from_file(path)
@@ -146,8 +155,10 @@ class BytePairs:
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        if len(self.chunks) > CACHE_WORDS or len(self.words) > CACHE_WORDS:
-            self.chunks, self.words = {"": b""}, {}
+        if len(self.chunks) > CACHE_CHUNKS:
+            self.chunks = {"": b""}
+        if len(self.words) > CACHE_WORDS:
+            self.words = {}
         if not self.drops_space:
             return b"".join(map(self._chunk, self.chunk.findall(text)))
         known, found = self.chunks.get, []

@@ -38,8 +38,7 @@ def test_ids_and_texts_equal_the_library(spark, name):
 
 
 def test_merges_follow_rank_then_place():
-    ranks = {bpe.pair_key(0, 0): 1, bpe.pair_key(0, 1): 0, bpe.pair_key(2, 2): 2}
-    merged = [2, 3, 4]
+    ranks, merged = bpe.rank_lookups([(0, 1), (0, 0), (2, 2)], 5), [2, 3, 4]
     assert bpe.merge_symbols([0, 0, 0], ranks, merged) == [3, 0]
     assert bpe.merge_symbols([0, 1, 0, 1, 0], ranks, merged) == [4, 0]
     assert bpe.merge_symbols([1], ranks, merged) == [1] and bpe.merge_symbols([], ranks, merged) == []
