@@ -102,7 +102,7 @@ def pagerank(
     group_cols: Sequence[str],
     item_col: str,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-6,
     max_rounds: int = 200,
     checkpoint_every: int = 5,
     max_group_items: int = 2048,
@@ -112,7 +112,8 @@ def pagerank(
     """(item, rank) on the undirected graph whose edges join items sharing a group.
 
     Solves r(v) = (1 - d)/N + d * (sum of r(u)*w(u,v)/W(u) over neighbours u + D/N) by power
-    iteration until the total absolute change falls below ``tolerance``. D is the rank held
+    iteration until no rank changes by more than ``tolerance`` of its value, which bounds the error
+    of each by ``d / (1 - d)`` times as much, however many items there are. D is the rank held
     by items without neighbours and W(u) the sum of u's edge weights. An edge weighs 1 or,
     if ``weighted``, as much as there are groups that its two items share. The edge list is partitioned by source once and
     reused by every round, so a round only shuffles the rank vector and the partial sums;
@@ -142,6 +143,9 @@ def pagerank(
     )
     vertices = members.select("item").distinct().join(degree, "item", "left").fillna({"deg": 0, "total": 0})
     n = vertices.count()
+    if not n:
+        edges.unpersist()
+        return vertices.select("item", F.lit(0.0).alias("rank"))
     # How many parts a source's edges are in never changes, so it travels with the ranks.
     spread = vertices.join(fan.withColumnRenamed("src", "item"), "item", "left").fillna({"fan": 1})
     held = ranks = spread.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
@@ -166,10 +170,10 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
         )
         updated = updated.checkpoint(eager=True) if i % checkpoint_every == 0 else updated.persist()
-        # One job per round: the change since the last round and the rank held by items
+        # One job per round: the largest relative change and the rank held by items
         # without neighbours, which the next round spreads evenly.
         change, dangling = updated.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.max(F.abs(F.col("rank") / F.col("old") - 1)),
             F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)),
         ).first()
         held.unpersist()

@@ -481,9 +481,9 @@ def actor_career_spells(credits: DataFrame, spells: Callable[[list[int]], list[t
     return spelled.select("actor", "spell.first_year", "spell.last_year", films.alias("films"))
 
 
-def folded_title(col: str) -> Column:
+def folded_title(title: str) -> str:
     """A title without regard to case and to the amount of white space."""
-    return F.upper(F.trim(F.regexp_replace(F.col(col), r"(?U)\s+", " ")))
+    return " ".join(title.casefold().split())
 
 
 def repair_film_ratings(credits: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -491,14 +491,19 @@ def repair_film_ratings(credits: DataFrame, ratings: DataFrame) -> DataFrame:
 
     ``match`` is ``exact`` where the title is credited as it is, ``repaired`` where a credited
     title differs only in case or white space (the one with most credits, ties to the smaller)
-    and ``none`` otherwise.
+    and ``none`` otherwise. Only ratings without their exact credit are compared by folded title,
+    and each distinct title is folded once.
     """
+    fold = udf_scalar(folded_title, "string")
     credited = credits.where(F.col("year").isNotNull()).groupBy(*FILM).agg(F.count("*").alias("credits"))
-    best = credited.groupBy(folded_title("title").alias("folded"), "year").agg(
-        F.min_by("title", F.struct(-F.col("credits"), F.col("title"))).alias("used"), F.collect_set("title").alias("titles")
+    rated = ratings.where(F.col("year").isNotNull() & F.col("title").isNotNull()).select(*FILM).distinct()
+    unmatched = rated.join(credited, [*FILM], "left_anti").withColumn("folded", fold("title"))
+    best = credited.withColumn("folded", fold("title")).groupBy("folded", "year").agg(
+        F.min_by("title", F.struct(-F.col("credits"), F.col("title"))).alias("used")
     )
-    found = ratings.withColumn("folded", folded_title("title")).join(best, ["folded", "year"], "left")
-    exact = F.coalesce(F.array_contains("titles", F.col("title")), F.lit(False))
-    match = F.when(exact, "exact").when(F.col("used").isNotNull(), "repaired").otherwise("none")
-    title = F.when(exact, F.col("title")).otherwise(F.coalesce("used", "title"))
+    repaired = unmatched.join(best, ["folded", "year"]).select(*FILM, "used")
+    exact = credited.select(*FILM, F.lit(True).alias("credited"))
+    found = ratings.join(exact, [*FILM], "left").join(repaired, [*FILM], "left")
+    match = F.when(F.col("credited"), "exact").when(F.col("used").isNotNull(), "repaired").otherwise("none")
+    title = F.coalesce("used", "title")
     return found.select("rating", title.alias("title"), "year", match.alias("match"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -139,14 +140,14 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 def infer_csv_types(spark: SparkSession, path: str, columns: int | None = None) -> DataFrame:
     """(position, column, type) for each column of CSV files read together with a header.
 
-    Every field is read as text, so header lines repeated inside the files stay data
-    rows (Spark's own inference would silently skip them), and one aggregate pass over
-    all values names each column: ``int`` when every non-empty value is a whole number
+    Every field is read as text, and one aggregate pass over all values names each column.
+    Header lines repeated inside the files are data rows but have no say in the types: ``int`` when every non-empty value is a whole number
     within 32 bits, ``bigint`` within 64 bits, ``double`` when every one is a decimal
     number, otherwise ``string`` (also for a column without values).
     """
     text = spark.read.csv(path, header=True, inferSchema=False)
     names = text.columns[:columns] if columns else text.columns
+    repeated_header = reduce(Column.__and__, [F.col(f"`{name}`").eqNullSafe(name) for name in names])
     checks = []
     for i, name in enumerate(names):
         v = F.col(f"`{name}`")
@@ -157,7 +158,7 @@ def infer_csv_types(spark: SparkSession, path: str, columns: int | None = None)
             F.bool_and(F.when(v.isNotNull(), whole & v.try_cast("long").isNotNull())).alias(f"l{i}"),
             F.bool_and(F.when(v.isNotNull(), v.rlike(DECIMAL_NUMBER))).alias(f"d{i}"),
         ]
-    flags = text.agg(*checks)
+    flags = text.where(~repeated_header).agg(*checks)
     per_column = [
         F.struct(
             F.lit(i + 1).alias("position"),

@@ -211,6 +211,14 @@ def test_ratings_take_the_credited_title(spark):
     assert rows(films.repair_film_ratings(credits, repaired.drop("match")), "title") == rows(repaired, "title")
 
 
+def test_titles_are_compared_by_unicode_case_folding(spark):
+    credits = spark.createDataFrame([("a", t, 1999) for t in ("Große Straße", "\u212aelvin", "ILIK")], "actor string, title string, year int")
+    ratings = spark.createDataFrame([(1.0, t, 1999) for t in ("GRO\u1e9eE STRA\u1e9eE", "kelvin", "\u0131l\u0131k")], "rating double, title string, year int")
+    assert rows(films.repair_film_ratings(credits, ratings), "title", "match") == [
+        ("Große Straße", "repaired"), ("\u0131l\u0131k", "none"), ("\u212aelvin", "repaired")
+    ]
+
+
 def test_rating_spread_is_exact(spark):
     ratings = spark.createDataFrame([(2.4, "Dawn", 1999), (4.4, "Dawn", 1999), (1.0, "Echo", 1999), (3.1, "Echo", 1999)], "rating double, title string, year int")
     assert rows(films.film_rating_spread(ratings), "title") == [("Echo",)]

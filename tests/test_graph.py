@@ -68,7 +68,7 @@ def test_pagerank_matches_power_iteration(spark):
         dangling = sum(r[v] for v in verts if not adj[v])
         r = {v: 0.15 / n + 0.85 * (sum(r[u] / len(adj[u]) for u in adj[v]) + dangling / n) for v in verts}
     for limit in (100_000, 1):
-        got = {x["item"]: x["rank"] for x in pagerank(make(spark, DATA), ["film"], "actor", max_degree_per_task=limit).collect()}
+        got = {x["item"]: x["rank"] for x in pagerank(make(spark, DATA), ["film"], "actor", tolerance=1e-10, max_degree_per_task=limit).collect()}
         assert set(got) == verts
         for v in verts:
             assert got[v] == pytest.approx(r[v], rel=1e-8)
@@ -83,6 +83,11 @@ def test_pagerank_fails_before_it_has_converged_and_leaves_no_cache(spark):
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
 
 
+@pytest.mark.parametrize("weighted", [False, True])
+def test_pagerank_of_nothing_is_empty(spark, weighted):
+    assert pagerank(make(spark, []), ["film"], "actor", weighted=weighted).collect() == []
+
+
 def test_components_on_a_long_chain(spark):
     n = 120
     data = [(f"f{i:03d}", f"a{i:03d}") for i in range(n)] + [(f"f{i:03d}", f"a{i + 1:03d}") for i in range(n)]

@@ -49,10 +49,10 @@ def test_infer_csv_types(spark, scratch):
     assert got == [(1, "i", "int"), (2, "b", "bigint"), (3, "d", "double"), (4, "s", "string")]
 
 
-def test_infer_csv_types_keeps_repeated_headers(spark, scratch):
+def test_repeated_headers_have_no_say_in_the_types(spark, scratch):
     write(f"{scratch}/a.csv", "n,m\n1,2\nn,m\n3,4\n")
-    write(f"{scratch}/b.csv", "n,m\n5,\n")
-    assert rows(infer_csv_types(spark, scratch, columns=1)) == [(1, "n", "string")]
+    write(f"{scratch}/b.csv", "n,m\n5,\n7,m\n")
+    assert rows(infer_csv_types(spark, scratch)) == [(1, "n", "int"), (2, "m", "string")]
 
 
 def test_tsv_positional_and_unclosed_quote(spark, scratch):
