@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablekit.operators.columns import line_value
 from tablekit.plans import orders
 from tablekit.session import path_exists
+from tablekit.streaming.compaction import finish_compaction
 
 PARTITIONS = ("year", "month")
 
@@ -42,7 +43,10 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 def clean_lines_to_store(lines: DataFrame, store: str, checkpoint: str, available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    """Clean each arriving line and append it to a Parquet store split by year and month."""
+    """Clean each arriving line and append it to a Parquet store split by year and month.
+
+    ``tablekit.streaming.compaction`` merges the small files this leaves, between two runs."""
+    finish_compaction(lines.sparkSession, store)
     writer = (
         orders.clean_order_lines(lines)
         .writeStream.format("parquet")
@@ -57,6 +61,7 @@ def clean_lines_to_store(lines: DataFrame, store: str, checkpoint: str, availabl
 
 def read_clean_store(spark: SparkSession, store: str) -> DataFrame:
     """Rows committed to a streamed store; files of unfinished batches are never listed."""
+    finish_compaction(spark, store)
     return spark.read.schema(orders.CLEAN_SCHEMA_DDL).parquet(store).select(*orders.CLEAN_COLUMNS)
 
 
