@@ -3,6 +3,7 @@
     python -m tablekit --list
     python -m tablekit monthly_revenue /data/tables --show 20
     python -m tablekit order_totals /data/tables --output /warehouse/order_totals
+    python -m tablekit publish_all_reports /data/exports --output /warehouse/reports
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so ``spark-submit`` options
 and cluster defaults apply unchanged.
@@ -14,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from tablekit.jobs import films, orders, people, staff
+from tablekit.jobs import films, orders, people, reports, staff
 
-MODULES = (films, orders, people, staff)
+MODULES = (films, orders, people, reports, staff)
 
 
 def available_jobs() -> dict:
@@ -35,7 +36,7 @@ def available_jobs() -> dict:
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tablekit", description="Run a tablekit job over a tables folder.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("tables_dir", nargs="?", help="folder holding the stored tables")
+    parser.add_argument("tables_dir", nargs="?", help="folder holding the stored tables, or the raw exports for publish_all_reports")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--output", help="write the result as Parquet to this new folder; a job with several outputs writes each to a folder below it")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
