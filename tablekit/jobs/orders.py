@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.jobs.outputs import deliver
-from tablekit.plans import orders, store
-from tablekit.session import work_dir
-from tablekit.sources.tables import read_table
+from tablekit.plans import current, orders, store
+from tablekit.session import application_dir, work_dir
+from tablekit.sources.tables import read_table, table_path
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,9 +23,14 @@ def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_lines(spark: SparkSession, tables_dir: str, year: int = orders.REPORT_YEAR) -> DataFrame:
-    """Clean lines of ``year``, from the raw table as it is now. Nothing is stored; a caller with a
-    published store passes its lines to the report functions of ``tablekit.plans.orders``."""
-    return clean_lines(spark, tables_dir).where(F.col("year") == year)
+    """Clean lines of ``year``, from the raw table as it is now.
+
+    The first report of an application cleans the table into a store; later ones compare the size
+    and time of the table's files with it and clean only what changed since."""
+    table = table_path(tables_dir, "order_lines")
+    store = application_dir(spark, f"clean-lines-{hashlib.sha256(table.encode()).hexdigest()[:16]}")
+    kept = current.refresh_lines(spark, table, store, lambda session, files: session.read.parquet(*files))
+    return kept.lines.where(F.col("year") == year)
 
 
 def clean_order_lines(spark, tables_dir):

@@ -46,6 +46,12 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{parent}/tablekit-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def application_dir(spark: SparkSession, label: str) -> str:
+    """The folder of this name beside the checkpoint folder, the same throughout one Spark application."""
+    beside = work_dir(spark, label).rsplit("/", 1)[0]
+    return f"{beside}/{spark.sparkContext.applicationId}/{label}"
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None when it lives elsewhere."""
     if path.startswith("file:"):
