@@ -3,16 +3,65 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.columns import as_column, exact_mean
+from tablekit.session import work_dir
 
 STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[float]) -> dict[str, list[float | None]]:
+    """Quantiles of each column, interpolated linearly at position p(n - 1) of its sorted values.
+
+    Values are counted first, so that copies travel as one row. The counts are then sorted across
+    range partitions. The totals of the partitions tell in which of them a position lies, and only
+    there is a running sum taken, so no task ever holds all the distinct values of a column. NULL
+    and NaN are left out; a column without values has no quantiles (``None``).
+    """
+    spark = df.sparkSession
+    values = F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)])
+    counted = df.select(F.inline(values)).where("value IS NOT NULL AND NOT isnan(value)").groupBy("column", "value").agg(F.count("*").alias("n"))
+    path = work_dir(spark, "value-counts")
+    ranges = counted.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "column", "value")
+    ranges.withColumn("part", F.spark_partition_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+
+    parts: dict[int, list] = {i: [] for i in range(len(cols))}
+    for column, part, n in stored.groupBy("column", "part").agg(F.sum("n")).orderBy("column", "part").collect():
+        parts[column].append((part, n))
+    targets = []
+    for column, sizes in parts.items():
+        total = sum(n for _, n in sizes)
+        places = [p * (total - 1) for p in probabilities] if total else []
+        for place in sorted({f(at) for at in places for f in (floor, ceil)}):
+            before = 0
+            for part, n in sizes:
+                if place < before + n:
+                    targets.append((column, part, place, place - before))
+                    break
+                before += n
+    running = F.sum("n").over(Window.partitionBy("column", "part").orderBy("value"))
+    wanted = spark.createDataFrame(targets, "column int, part int, place long, inside long")
+    ends = stored.join(wanted.select("column", "part").distinct(), ["column", "part"], "left_semi").withColumn("end", running)
+    found = ends.join(wanted, ["column", "part"]).where("inside < end AND inside >= end - n").select("column", "place", "value").collect()
+    at = {(column, place): value for column, place, value in found}
+
+    def quantile(column: int, p: float) -> float | None:
+        total = sum(n for _, n in parts[column])
+        if not total:
+            return None
+        place = p * (total - 1)
+        low, high = at[column, floor(place)], at[column, ceil(place)]
+        return low if low == high else (ceil(place) - place) * low + (place - floor(place)) * high
+
+    return {c: [quantile(i, p) for p in probabilities] for i, c in enumerate(cols)}
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """One row per statistic (count, mean, std, min, 25%, 50%, 75%, max), one double column
     per input column.
@@ -20,19 +69,15 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
     The mean is an exact decimal sum divided by the count, so it does not depend on how
     the rows are partitioned. The standard deviation is the sample one (NULL below two
     values). Quartiles interpolate
-    linearly at position p(n - 1) of the sorted values, as pandas does. With ``exact`` they
-    come from Spark's ``percentile``, whose buffer holds one entry per distinct value, so it
-    suits columns with a bounded set of values; pass ``exact=False`` for
-    ``percentile_approx`` on continuous columns. NULL and NaN are ignored.
+    linearly at position p(n - 1) of the sorted values, as pandas does. They come from
+    :func:`exact_quantiles`, which runs at once, or with ``exact=False`` from
+    ``percentile_approx`` in the same pass as the rest. NULL and NaN are ignored.
     """
+    quartiles = exact_quantiles(df, cols, QUARTILES) if exact else {}
     aggs = []
     for c in cols:
         v = F.when(~F.isnan(F.col(c)), F.col(c).cast("double"))
-        q = (
-            F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
-            if exact
-            else F.percentile_approx(v, list(QUARTILES), accuracy)
-        )
+        q = F.array(*[F.lit(x).cast("double") for x in quartiles[c]]) if exact else F.percentile_approx(v, list(QUARTILES), accuracy)
         aggs.append(
             F.struct(
                 F.count(v).cast("double").alias("count"),

@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablekit.operators.profiling import approx_quantiles, describe_numeric, equal_width_histogram, fixed_bin_histogram
+from tablekit.operators.profiling import approx_quantiles, describe_numeric, equal_width_histogram, exact_quantiles, fixed_bin_histogram
 
 
 def described(df, cols):
@@ -28,6 +28,17 @@ def test_describe_quartiles_interpolate(spark):
     assert (got["25%"][0], got["50%"][0], got["75%"][0]) == (1.75, 3.0, 5.25)
 
 
+def test_quantiles_across_many_ranges_match_numpy(spark):
+    rng = np.random.default_rng(1)
+    numbers = np.r_[rng.normal(size=700), np.full(300, 0.25), -5.0]
+    df = spark.createDataFrame([(float(x), int(10 * x), None) for x in numbers], "x double, y int, z double").repartition(5)
+    probabilities = [0.0, 0.1, 0.25, 0.5, 0.637, 1.0]
+    got = exact_quantiles(df, ["x", "y", "z"], probabilities)
+    assert got["x"] == pytest.approx(np.quantile(numbers, probabilities).tolist())
+    assert got["y"] == pytest.approx(np.quantile((10 * numbers).astype(int), probabilities).tolist())
+    assert got["z"] == [None] * 6
+
+
 def test_describe_single_row_and_empty(spark):
     one = described(spark.createDataFrame([(5.0,)], "x double"), ["x"])
     assert one["count"] == (1.0,) and one["std"] == (None,) and one["50%"] == (5.0,)
