@@ -2,8 +2,9 @@
 
 Co-stars are actors sharing a film. Connectivity and hop distances do not need the
 co-star edge list: they run on the bipartite graph of items and groups, whose size is the
-number of memberships rather than the sum of squared group sizes. PageRank needs the
-distinct co-star edges, which come from the salted pair generator.
+number of memberships rather than the sum of squared group sizes, and so does PageRank with
+weighted edges. With edges of equal weight it needs the distinct co-star pairs, which come from
+the salted pair generator.
 
 Each round is a few joins and aggregations. The state carried between rounds is written
 to the reliable checkpoint folder, so lineage stays short and a lost executor only costs
@@ -12,7 +13,7 @@ the current round.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,74 +116,95 @@ def pagerank(
     iteration until no rank changes by more than ``tolerance`` of its value, which bounds the error
     of each by ``d / (1 - d)`` times as much, however many items there are. D is the rank held
     by items without neighbours and W(u) the sum of u's edge weights. An edge weighs 1 or,
-    if ``weighted``, as much as there are groups that its two items share. The edge list is partitioned by source once and
-    reused by every round, so a round only shuffles the rank vector and the partial sums;
-    sources with more than ``max_degree_per_task`` neighbours are split over several
-    partitions.
+    if ``weighted``, as much as there are groups that its two items share.
     """
     members = _members(df, group_cols, item_col)
-    weight = F.count("*") if weighted else F.lit(1).cast("long")
-    pairs = group_pairs(members, "a", "b", max_group_items).groupBy("a", "b").agg(weight.alias("weight"))
-    directed = (
-        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight")
-        .unionByName(pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"), "weight"))
-        .checkpoint(eager=True)
-    )
-    degree = directed.groupBy(F.col("src").alias("item")).agg(F.count("*").alias("deg"), F.sum("weight").alias("total"))
-    # A source with more than max_degree_per_task neighbours has its edges split over
-    # several tasks by a hash of the neighbour; its rank share is sent to each of them.
-    fan = degree.where(F.col("deg") > max_degree_per_task).select(
-        F.col("item").alias("src"), F.ceil(F.col("deg") / F.lit(max_degree_per_task)).cast("int").alias("fan")
-    )
-    edges = (
-        directed.join(fan, "src", "left")
-        .withColumn("salt", F.pmod(F.xxhash64("dst"), F.coalesce(F.col("fan"), F.lit(1))).cast("int"))
-        .select("src", "salt", "dst", "weight")
-        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src", "salt")
-        .persist()
-    )
-    vertices = members.select("item").distinct().join(degree, "item", "left").fillna({"deg": 0, "total": 0})
+    if weighted:
+        vertices, incoming, held = _shares_by_group(members)
+    else:
+        vertices, incoming, held = _shares_by_edge(members, max_group_items, max_degree_per_task)
+    try:
+        return _iterate(vertices, incoming, damping, tolerance, max_rounds, checkpoint_every)
+    finally:
+        for edges in held:
+            edges.unpersist()
+
+
+def _shares_by_group(members: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame], list[DataFrame]]:
+    """Weighted edges without a list of them: an item receives what each of its groups sends in
+    total, less its own part. The memberships are kept once by item and once by group, so a
+    round only shuffles ranks and partial sums."""
+    sizes = members.groupBy(GROUP).agg((F.count("*") - 1).alias("others")).where("others > 0")
+    numbered = sizes.withColumn("group", F.monotonically_increasing_id()).checkpoint(eager=True)
+    linked = members.join(numbered, GROUP).select("item", "group", "others")
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_item = linked.repartition(parts, "item").persist()
+    by_group = linked.select("item", "group").repartition(parts, "group").persist()
+    totals = by_item.groupBy("item").agg(F.sum("others").alias("total"), F.count("*").alias("groups"))
+    vertices = members.select("item").distinct().join(totals, "item", "left").fillna({"total": 0, "groups": 0})
+
+    def incoming(ranks: DataFrame) -> DataFrame:
+        shares = ranks.select("item", (F.col("rank") / F.col("total")).alias("share"), "groups")
+        sent = by_item.join(shares, "item").groupBy("group").agg(F.sum("share").alias("sent"))
+        own = shares.select("item", -F.col("groups") * F.col("share"))
+        return by_group.join(sent, "group").select("item", "sent").union(own).groupBy("item").agg(F.sum("sent").alias("incoming"))
+
+    return vertices, incoming, [by_item, by_group]
+
+
+def _shares_by_edge(members: DataFrame, max_group_items: int, max_degree_per_task: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame], list[DataFrame]]:
+    """Edges of weight 1, of which each pair of items has one however many groups it shares.
+
+    The edge list is partitioned by source once and reused by every round, so a round only
+    shuffles the rank vector and the partial sums. A source with more than
+    ``max_degree_per_task`` neighbours has its edges split over several partitions by a hash of
+    the neighbour; its share is sent to each of them."""
+    pairs = group_pairs(members, "a", "b", max_group_items).select("a", "b").distinct()
+    directed = pairs.toDF("src", "dst").union(pairs.select("b", "a")).checkpoint(eager=True)
+    degree = directed.groupBy(F.col("src").alias("item")).agg(F.count("*").alias("total"))
+    fan = F.ceil(F.col("total") / F.lit(max_degree_per_task)).cast("int")
+    wide = degree.where(F.col("total") > max_degree_per_task).select(F.col("item").alias("src"), fan.alias("fan"))
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("dst"), F.coalesce(F.col("fan"), F.lit(1))).cast("int")
+    held = directed.join(wide, "src", "left").select("src", salt.alias("salt"), "dst").repartition(parts, "src", "salt").persist()
+    vertices = members.select("item").distinct().join(degree, "item", "left").fillna({"total": 0})
+
+    def incoming(ranks: DataFrame) -> DataFrame:
+        copies = F.explode(F.sequence(F.lit(0), fan - 1)).alias("salt")
+        share = ranks.select(F.col("item").alias("src"), (F.col("rank") / F.col("total")).alias("share"), copies)
+        return held.join(share, ["src", "salt"]).groupBy(F.col("dst").alias("item")).agg(F.sum("share").alias("incoming"))
+
+    return vertices, incoming, [held]
+
+
+def _iterate(
+    vertices: DataFrame, incoming: Callable[[DataFrame], DataFrame], damping: float, tolerance: float, max_rounds: int, checkpoint_every: int
+) -> DataFrame:
+    """Power iteration over the items, with their ``total`` edge weight. ``incoming`` gives what each item receives from the ranks
+    of items with neighbours (``total`` above 0)."""
     n = vertices.count()
     if not n:
-        edges.unpersist()
         return vertices.select("item", F.lit(0.0).alias("rank"))
-    # How many parts a source's edges are in never changes, so it travels with the ranks.
-    spread = vertices.join(fan.withColumnRenamed("src", "item"), "item", "left").fillna({"fan": 1})
-    held = ranks = spread.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
-    dangling = ranks.where(F.col("deg") == 0).count() / n
-    base = (1.0 - damping) / n
-    for i in range(1, max_rounds + 1):
-        share = (
-            ranks.where(F.col("deg") > 0)
-            .select(
-                F.col("item").alias("src"),
-                (F.col("rank") / F.col("total")).alias("share"),
-                F.explode(F.sequence(F.lit(0), F.col("fan") - 1)).alias("salt"),
+    held = ranks = vertices.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+    dangling = ranks.where("total = 0").count() / n
+    try:
+        for i in range(1, max_rounds + 1):
+            received = F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(dangling / n)
+            updated = (
+                ranks.withColumnRenamed("rank", "old")
+                .join(incoming(ranks.where("total > 0")), "item", "left")
+                .select(*vertices.columns, "old", (F.lit((1.0 - damping) / n) + F.lit(damping) * received).alias("rank"))
             )
-        )
-        incoming = edges.join(share, ["src", "salt"]).groupBy(F.col("dst").alias("item")).agg(F.sum(F.col("share") * F.col("weight")).alias("incoming"))
-        updated = ranks.select("item", "deg", "total", "fan", F.col("rank").alias("old")).join(incoming, "item", "left").select(
-            "item",
-            "deg",
-            "total",
-            "fan",
-            "old",
-            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-        )
-        updated = updated.checkpoint(eager=True) if i % checkpoint_every == 0 else updated.persist()
-        # One job per round: the largest relative change and the rank held by items
-        # without neighbours, which the next round spreads evenly.
-        change, dangling = updated.agg(
-            F.max(F.abs(F.col("rank") / F.col("old") - 1)),
-            F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)),
-        ).first()
-        held.unpersist()
-        held, ranks = updated, updated.select("item", "deg", "total", "fan", "rank")
-        if change is None or change < tolerance:
-            final = ranks.select("item", "rank").checkpoint(eager=True)
+            updated = updated.checkpoint(eager=True) if i % checkpoint_every == 0 else updated.persist()
+            # One job per round: the largest relative change and the rank held by items
+            # without neighbours, which the next round spreads evenly.
+            change, dangling = updated.agg(
+                F.max(F.abs(F.col("rank") / F.col("old") - 1)), F.coalesce(F.sum(F.when(F.col("total") == 0, F.col("rank"))), F.lit(0.0))
+            ).first()
             held.unpersist()
-            edges.unpersist()
-            return final
-    held.unpersist()
-    edges.unpersist()
-    raise RuntimeError(f"ranks still changing by {change} after {max_rounds} rounds")
+            held, ranks = updated, updated.drop("old")
+            if change < tolerance:
+                return ranks.select("item", "rank").checkpoint(eager=True)
+        raise RuntimeError(f"ranks still changing by {change} of their value after {max_rounds} rounds")
+    finally:
+        held.unpersist()
