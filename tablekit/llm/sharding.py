@@ -64,15 +64,15 @@ def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
 
     The driver gets one row per cell, ``cells`` at most. Rows are numbered by a range sort on
     the id within the cell, so a large group of equal texts spreads over tasks. A NULL text
-    has no bytes and the checksum of an empty one. NULL ids and repeated rows are numbered
+    counts as an empty one. NULL ids and repeated rows are numbered
     like others; other columns are not read. An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
-    text = F.col(f"`{text_col}`")
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     rows = docs.select(
         F.col(f"`{id_col}`").alias("id"),
-        (F.coalesce(F.octet_length(text), F.lit(0)) + OVERHEAD_BYTES).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        (F.octet_length(text) + OVERHEAD_BYTES).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
         F.pmod(F.xxhash64(text), F.lit(cells)).cast("int").alias("cell"),
     ).checkpoint()
     held = rows.groupBy("cell").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).orderBy("cell").collect()

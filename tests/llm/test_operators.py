@@ -147,7 +147,7 @@ def test_shards(docs, empty):
     for r in rows:
         data = (texts[r.doc_id] or "").encode()
         assert (r["size"], r.text_crc32) == (len(data) + 16, zlib.crc32(data))
-        assert shard_of.setdefault(texts[r.doc_id], r.shard) == r.shard
+        assert shard_of.setdefault(data, r.shard) == r.shard
     for shard in range(5):
         slots = sorted(r.slot for r in rows if r.shard == shard)
         assert slots == list(range(len(slots)))
