@@ -2,23 +2,26 @@
 
 Everything runs as DataFrame expressions. Four formats are found by pattern and verified:
 e-mail and IP addresses, card numbers (Luhn) and phone numbers. High-recall generators also
-propose every longer number and every long mixed token. Boosted trees learn, from all
-proposals of the corpus, which formats and contexts belong to verified data. A proposal
-that was not verified, such as a card number with a wrong digit, is redacted when it looks
-like those that were. Thresholds are set per generator for a wanted precision.
-
-The features of a proposal are a few yes-or-no questions. The driver therefore gets one row
-per combination of answers, however large the corpus, and the trees come back to Spark as a
-table of scores by combination.
+propose every longer number and every long token. Boosted trees choose among those that were
+not verified, such as a card number with a wrong digit or a password, by format and context.
+They learn from labelled texts, with a threshold per generator for a wanted precision.
+
+``span_model`` fits them to texts that it makes up, always the same, so that a text gets the
+same spans in every table; ``learn_spans`` fits them to labelled texts of one's own. The
+features of a proposal are a few yes-or-no questions. The driver therefore gets one row per
+combination of answers, however many the texts, and the trees come back to Spark as the
+combinations that they accept.
 """
 
 from __future__ import annotations
 
+import random
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Possessive runs, and a start only where a run starts, keep long runs linear.
@@ -29,7 +32,7 @@ BASE_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 GENERATORS = {
-    "number": r"[0-9](?:[\x20.()-]{0,2}[0-9]){7,}+",
+    "number": r"(?<![A-Za-z0-9_])[0-9](?:[\x20.()-]{0,2}[0-9]){7,}+(?![A-Za-z_])",
     "secret": r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{20,}+",
 }
 OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
@@ -52,23 +55,19 @@ VERIFIED: dict[str, Callable[[Column], Column]] = {
 QUESTIONS: list[Callable[[Column, Column], Column]] = [
     lambda v, before: F.length(digits(v)) >= 9,
     lambda v, before: F.length(digits(v)) >= 13,
-    lambda v, before: F.length(digits(v)) >= 16,
+    lambda v, before: F.length(digits(v)) > 16,
     lambda v, before: F.length(digits(v)) > 19,
-    lambda v, before: v.rlike("[^A-Za-z0-9_]"),
+    # Grouped like a phone number or a card number.
+    lambda v, before: v.rlike(r"^(?:[0-9]{3}[). -]{1,2}[0-9]{3}[ .-][0-9]{4}|(?:[0-9]{4}[ -]){3}[0-9]{1,4})$"),
+    lambda v, before: v.rlike(r"^(?:19|20)[0-9]{2}[-. ]?[01][0-9]"),
     lambda v, before: v.rlike("[A-Za-z]") & v.rlike("[0-9]"),
     lambda v, before: v.rlike("^[0-9a-f]+$"),
+    lambda v, before: v.rlike("[A-Za-z]{3,}_[A-Za-z]{3,}"),
     lambda v, before: before.rlike(r"[+(]$"),
     lambda v, before: before.rlike(r"(?i)(?:token|key|secret|password|auth)\w*\W{0,4}$"),
-    lambda v, before: before.rlike(r"(?i)(?:tel|phone|fax|call|card|visa|account)\w*\W{0,4}$"),
+    lambda v, before: before.rlike(r"(?i)(?:tel|phone|fax|call|card|visa|account)\w*\W{0,4}(?:(?:no|nr|number)\W{1,4})?$"),
 ]
 
-#: Answers, as (bits asked, bits set), with which a proposal counts as personal data in any table,
-#: whatever the trees learn there: a number of 9 to 19 digits after a word such as ``phone`` or
-#: ``card``, and a long token after one such as ``token`` or ``key``.
-PRIOR = {"number": (1 << 0 | 1 << 3 | 1 << 9, 1 << 0 | 1 << 9), "secret": (1 << 8, 1 << 8)}
-#: Above every learned score, and the threshold where nothing learned is good enough.
-CERTAIN = 2.0
-
 
 def _verified(kind: str) -> Callable[[Column], Column]:
     return lambda span: VERIFIED[kind](span["value"])
@@ -117,15 +116,14 @@ def with_proposals(docs: DataFrame, text_col: str) -> DataFrame:
     return based.withColumn("__proposed", proposed).drop(*[f"__{a}_{k}" for a in ("found", "parts", "spans") for k in patterns])
 
 
-@dataclass
+@dataclass(frozen=True)
 class SpanModel:
-    """Scores by generator and combination of answers, and the threshold of each generator."""
+    """For each generator, ``1`` or ``0`` by combination of answers: personal data or not."""
 
-    scores: dict[str, list[float]]
-    thresholds: dict[str, float]
+    accepted: dict[str, str]
 
 
-def boosted_scores(answers: np.ndarray, verified: np.ndarray, counts: np.ndarray, rounds: int = 40, rate: float = 0.3) -> np.ndarray:
+def boosted_scores(answers: np.ndarray, personal: np.ndarray, counts: np.ndarray, rounds: int = 40, rate: float = 0.3) -> np.ndarray:
     """Probability for each combination of answers, from boosted trees of depth two.
 
     Each round fits a tree to the gradient of the logistic loss: the split of all, and then of
@@ -140,7 +138,7 @@ def boosted_scores(answers: np.ndarray, verified: np.ndarray, counts: np.ndarray
 
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-total[answers]))
-        g, h = verified - counts * p, counts * p * (1 - p)
+        g, h = personal - counts * p, counts * p * (1 - p)
         leaves = [(np.ones(len(answers), bool), np.ones(1 << features, bool))]
         for _ in range(2):
             parted = []
@@ -153,30 +151,93 @@ def boosted_scores(answers: np.ndarray, verified: np.ndarray, counts: np.ndarray
     return 1 / (1 + np.exp(-total))
 
 
-def learn_spans(docs: DataFrame, text_col: str = "text", precision: float = 0.9) -> SpanModel:
-    """Learn from all proposals of the corpus how verified data look.
-
-    A long mixed token counts as verified when a name such as ``token`` or ``key`` stands before
-    it. A generator's threshold is the lowest score at which the share of verified proposals is
-    still ``precision``. Proposals that ``PRIOR`` names are certain, however few the table holds.
+def made_up_texts(spark: SparkSession, rows: int = 12_000, seed: int = 0) -> DataFrame:
+    """(text, personal): short invented texts, each with one number or token, and whether it is
+    personal data. The same ``rows`` and ``seed`` give the same texts."""
+    rng = random.Random(seed)
+    pick = rng.choice
+
+    def text_of(n: int, characters: str) -> str:
+        return "".join(rng.choices(characters, k=n))
+
+    def number(n: int) -> str:
+        return text_of(n, string.digits)
+
+    def token(n: int) -> str:
+        return text_of(n, string.ascii_letters + string.digits)
+
+    def phone() -> str:
+        a, b, c = number(3), number(3), number(4)
+        return pick([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a} {b} {c}", f"{a}.{b}.{c}"])
+
+    def card() -> str:
+        return pick(" -").join(number(4) for _ in range(4))
+
+    def secret() -> str:
+        return pick([text_of(pick([32, 40]), "0123456789abcdef"), token(rng.randint(20, 43)), "sk_" + token(28)])
+
+    def words(n: int) -> list[str]:
+        return rng.choices(["river", "account", "order", "parse", "stone", "token", "update", "window", "column", "status"], k=n)
+
+    def day() -> str:
+        return f"{rng.randint(1950, 2040)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}"
+
+    to_call, to_pay = ["phone ", "Tel: ", "call ", "fax no. ", "telephone: "], ["card ", "Visa ", "account no. ", "card number: ", "account: "]
+    named = ['token = "', "api_key: ", "password=", "secret: ", "auth_token=", "key = '"]
+    counted = ["order ", "invoice no. ", "item ", "part ", "see ", "total ", "id "]
+    makers = [
+        (True, lambda: pick(to_call) + pick([phone(), number(10)])),
+        (True, lambda: pick(["reach us on ", "or ", "at "]) + phone()),
+        (True, lambda: pick(to_pay) + pick([card(), number(16)])),
+        (True, lambda: pick(["pay ", "charged to ", "from "]) + card()),
+        (True, lambda: pick(named) + secret()),
+        (True, lambda: pick(["use ", "log in with ", "it is "]) + token(32)),
+        (False, lambda: pick(counted) + number(rng.randint(8, 30))),
+        (False, lambda: pick(["on ", "since ", "log "]) + f"{day()} {number(2)}"),
+        (False, lambda: f"ISBN 978-{number(1)}-{number(2)}-{number(6)}-{number(1)}"),
+        (False, lambda: "values " + " ".join(number(2) for _ in range(10))),
+        (False, lambda: pick(["in ", "call ", "the function ", "key "]) + "_".join([*words(4), "value"])),
+        (False, lambda: pick(["file ", "see ", "image "]) + "_".join([*words(3), day().replace("-", "")])),
+        (False, lambda: pick(["commit ", "sha256 ", "digest "]) + text_of(pick([40, 64]), "0123456789abcdef")),
+        (False, lambda: "a " + "".join(words(4)) + "like"),
+    ]
+    # Texts without any digit are never searched, so each ends in one.
+    made = [f"{int(personal)}{text()}, 7" for personal, text in rng.choices(makers, k=rows)]
+    lines = spark.range(1).select(F.explode(F.split(F.lit("\n".join(made)), "\n")).alias("line"))
+    return lines.select(F.expr("substring(line, 2)").alias("text"), F.startswith("line", F.lit("1")).alias("personal"))
+
+
+def learn_spans(texts: DataFrame, text_col: str = "text", label_col: str = "personal", precision: float = 0.9, least: int = 20) -> SpanModel:
+    """Fit trees to texts whose label says whether the numbers and tokens in them are personal data.
+
+    Combinations of answers are accepted from the highest score down, as long as at least
+    ``precision`` of those at each score are personal data; scores with under ``least`` proposals
+    are judged together with the next. Verified spans take no part. NULL labels count as false.
+    Without any texts nothing is accepted.
     """
-    proposals = with_proposals(docs.select(F.col(f"`{text_col}`")), text_col).select(F.inline("__proposed"))
-    named = F.col("answers").bitwiseAND(1 << 8) > 0
-    sure = F.col("sure") | (F.col("kind") == "secret") & named
-    table = proposals.groupBy("kind", "answers").agg(F.count("*").alias("n"), F.sum(sure.cast("int")).alias("verified")).collect()
-    model = SpanModel({}, {})
+    label = F.coalesce(F.col(f"`{label_col}`").cast("boolean"), F.lit(False)).alias("__label")
+    proposals = with_proposals(texts.select(F.col(f"`{text_col}`"), label), text_col).select("__label", F.inline("__proposed")).where("NOT sure")
+    table = proposals.groupBy("kind", "answers").agg(F.count("*").alias("n"), F.count_if("__label").alias("personal")).collect()
+    accepted = {}
     for kind in GENERATORS:
-        rows = sorted((r["answers"], r["verified"], r["n"]) for r in table if r["kind"] == kind)
-        answers, verified, counts = (np.array(c, dtype=np.int64) for c in zip(*rows, strict=True)) if rows else [np.zeros(0, np.int64)] * 3
-        scores = boosted_scores(answers, verified, counts)
-        order = np.argsort(-scores[answers], kind="stable")
-        right, shown = np.cumsum(verified[order]), np.cumsum(counts[order])
-        good = np.flatnonzero(right >= precision * shown)
-        learned = [round(float(s), 6) for s in scores]
-        asked, needed = PRIOR[kind]
-        model.scores[kind] = [CERTAIN if combo & asked == needed else s for combo, s in enumerate(learned)]
-        model.thresholds[kind] = learned[answers[order][good[-1]]] if len(good) else CERTAIN
-    return model
+        rows = sorted((r["answers"], r["personal"], r["n"]) for r in table if r["kind"] == kind)
+        answers, personal, counts = (np.array(c, dtype=np.int64) for c in zip(*rows, strict=True)) if rows else [np.zeros(0, np.int64)] * 3
+        scores = boosted_scores(answers, personal, counts).round(6)
+        threshold, right, shown = np.inf, 0, 0
+        for score in np.unique(scores[answers])[::-1]:
+            level = scores[answers] == score
+            right, shown = right + personal[level].sum(), shown + counts[level].sum()
+            if shown >= least:
+                if right < precision * shown:
+                    break
+                threshold, right, shown = score, 0, 0
+        accepted[kind] = "".join("1" if score >= threshold else "0" for score in scores)
+    return SpanModel(accepted)
+
+
+def span_model(spark: SparkSession) -> SpanModel:
+    """The model fitted to ``made_up_texts``; it is the same in every session."""
+    return learn_spans(made_up_texts(spark))
 
 
 def find_spans(docs: DataFrame, model: SpanModel, text_col: str = "text", name: str = "pii") -> DataFrame:
@@ -188,8 +249,8 @@ def find_spans(docs: DataFrame, model: SpanModel, text_col: str = "text", name:
     """
 
     def likely(kind: str) -> Callable[[Column], Column]:
-        scores, least = F.lit(model.scores[kind]), model.thresholds[kind]
-        return lambda s: (s["kind"] == kind) & ~s["sure"] & (F.get(scores, s["answers"]) >= least)
+        accepted = F.lit(model.accepted[kind])
+        return lambda s: (s["kind"] == kind) & ~s["sure"] & (F.substring(accepted, s["answers"] + 1, F.lit(1)) == "1")
 
     def plain(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))

@@ -80,22 +80,22 @@ def apply_quality_rules(
     text_col: str = "text",
     host_col: str = "source",
     min_documents: int = 20,
-    max_share: float = 0.01,
+    min_short_documents: int = 100,
     min_left: float = 0.2,
 ) -> DataFrame:
     """One row per document: its measures, ``base_failed``, ``kept`` and ``boilerplate``.
 
     ``base_failed`` marks texts under ``MIN_WORDS`` words or with over ``MAX_REPEATED`` of
     their words in repeated 3-word windows. ``boilerplate`` lists the hashes of the
-    document's lines that stand in at least ``min_documents`` documents of its host, however
-    large; lines under ``SHORT_WORDS`` words must also stand in over ``max_share`` of them. ``kept`` is false for failed texts and for
-    those with under ``min_left`` of their words outside such lines.
+    document's lines that stand in at least ``min_documents`` documents of its host, or in
+    ``min_short_documents`` for lines under ``SHORT_WORDS`` words. Neither limit depends on the
+    size of the host. ``kept`` is false for failed texts and for those with under ``min_left``
+    of their words outside such lines.
 
     Copies of a text, exact or near, count once, so that they don't make its own lines
     boilerplate (see ``near_copies``). NULL texts count as empty and fail. NULL is
-    a host of its own. Rows with a repeated id are measured each for itself and lose the
-    boilerplate of each; rows with a NULL id only their own measures. An empty table gives
-    an empty result.
+    a host of its own. Each row is judged by its own text and host, whatever its id, so rows
+    may share an id or have none. An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
     source = docs.select(
@@ -104,31 +104,28 @@ def apply_quality_rules(
     id_type = source.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, host string, {MEASURES}, whole long, lines array<struct<hash: long, words: long, short: boolean, marks: array<int>>>"
     measured = source.mapInArrow(_measurer, schema).checkpoint()
-    lines = measured.select("id", "host", "whole", F.inline("lines")).drop("marks")
-    holders = lines.select("host", "hash", "whole", "short").distinct()
+    # A text counts once per host, however often it is repeated there.
+    lines = measured.select("host", "whole", F.inline("lines")).select("host", "hash", "whole", "words", "short").distinct()
+    limit = F.when(F.col("short"), min_short_documents).otherwise(min_documents)
     # Copies only lower a count, so they matter for lines that stand in enough texts.
-    often = holders.groupBy("host", "hash").count().where(F.col("count") >= min_documents).select("host", "hash")
+    often = lines.groupBy("host", "hash", "short").count().where(F.col("count") >= limit).select("host", "hash")
     copies = near_copies(source, measured).checkpoint()
-    original = F.coalesce("original", "whole")
-    documents = measured.select("host", "whole").distinct().join(copies, "whole", "left").select("host", original).distinct().groupBy("host").agg(F.count("*").alias("documents"))
     frequent = (
-        holders.join(often, ["host", "hash"])
+        lines.join(often, ["host", "hash"])
         .join(copies, "whole", "left")
-        .select("host", "hash", "short", original)
+        .select("host", "hash", "short", F.coalesce("original", "whole"))
         .distinct()
         .groupBy("host", "hash", "short")
         .agg(F.count("*").alias("holders"))
-        .where(F.col("holders") >= min_documents)
-        .join(documents, "host")
-        .where(~F.col("short") | (F.col("holders") > max_share * F.col("documents")))
+        .where(F.col("holders") >= limit)
         .select("host", "hash")
     )
-    lost = lines.join(frequent, ["host", "hash"]).groupBy("id").agg(F.sum("words").alias("lost"), F.collect_set("hash").alias("boilerplate"))
+    lost = lines.join(frequent, ["host", "hash"]).groupBy("host", "whole").agg(F.sum("words").alias("lost"), F.collect_set("hash").alias("boilerplate"))
     n = F.col("n_words")
     failed = (n < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * n)
     left = n - F.coalesce("lost", F.lit(0))
     names = [part.split()[0] for part in MEASURES.split(", ")]
-    return measured.join(lost, "id", "left").select(
+    return measured.drop("lines").join(lost, ["host", "whole"], "left").select(
         F.col("id").alias(id_col),
         *names,
         failed.alias("base_failed"),
@@ -146,14 +143,17 @@ def near_copies(source: DataFrame, measured: DataFrame) -> DataFrame:
     """
     found = near_duplicates(source.select("whole", "text"), "whole")
     alike = found.where("component_id <> whole").select("whole", F.col("component_id").alias("original")).distinct()
-    marked = measured.select("whole", "lines")
-    known = (
-        marked.join(alike.select(F.col("original").alias("whole")).distinct(), "whole", "left_semi")
-        .dropDuplicates(["whole"])
-        .select(F.col("whole").alias("original"), F.flatten("lines.marks").alias("known"))
-    )
+    # One row stands for all repeats of a text, found by its place, so that lines are read once.
+    rows = measured.select("whole", "lines", F.monotonically_increasing_id().alias("row"))
+    firsts = rows.groupBy("whole").agg(F.min("row").alias("row"))
+
+    def lines_of(texts: DataFrame) -> DataFrame:
+        return rows.select("row", "lines").join(firsts.join(texts, "whole"), "row")
+
+    originals = alike.select(F.col("original").alias("whole")).distinct()
+    known = lines_of(originals).select(F.col("whole").alias("original"), F.flatten("lines.marks").alias("known"))
     own = F.exists("lines", lambda line: (line["words"] >= OWN_WORDS) & ~F.arrays_overlap(line["marks"], F.col("known")))
-    return marked.join(alike, "whole").dropDuplicates(["whole"]).join(known, "original").where(~own).select("whole", "original")
+    return lines_of(alike).join(known, "original").where(~own).select("whole", "original")
 
 
 def _measurer(batches):

@@ -19,7 +19,7 @@ from tablekit.llm.filters import audit_filters, failing_ids
 from tablekit.llm.licences import scan_licences
 from tablekit.llm.mixing import mix_sources
 from tablekit.llm.packing import pack_documents
-from tablekit.llm.pii import BASE_PATTERNS, find_spans, learn_spans
+from tablekit.llm.pii import BASE_PATTERNS, find_spans, span_model
 from tablekit.llm.quality import apply_quality_rules
 from tablekit.llm.sharding import shard_documents
 from tablekit.llm.simhash import near_duplicates
@@ -92,7 +92,7 @@ def document_licences(spark: SparkSession, tables: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in each document: verified spans by kind, and all spans."""
     docs = _documents(spark, tables)
-    found = find_spans(docs.select("doc_id", "text"), learn_spans(docs), name="spans")
+    found = find_spans(docs.select("doc_id", "text"), span_model(spark), name="spans")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_PATTERNS))
 
     def written(spans: Column) -> Column:

@@ -332,14 +332,14 @@ def test_personal_data_spans(spark, empty):
     texts = [f"é🎉 pay {card} or mail a.b@c.example.org_x@d.org" for _ in range(40)]
     texts += [f"card {wrong} here", "ip 300.1.1.1 and 10.0.0.255 call +1 (555) 010-9999", None, "", "9" * 60000 + " " + "a." * 30000, "a@b." * 2000]
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, pii int").drop("pii")
-    found = {r.doc_id: r for r in pii.find_spans(df, pii.learn_spans(df)).withColumn("clean", pii.redacted(F.col("text"), F.col("pii"))).collect()}
+    found = {r.doc_id: r for r in pii.find_spans(df, pii.span_model(spark)).withColumn("clean", pii.redacted(F.col("text"), F.col("pii"))).collect()}
     spans = {i: [(s.kind, texts[i][s.start : s.end]) for s in r.pii] for i, r in found.items() if texts[i]}
     assert spans[0] == [("email", "a.b@c.example.org"), ("email", "_x@d.org"), ("card", card)]
     assert spans[40] == [("number", wrong)] and found[40].clean == "card [NUMBER] here"
     assert spans[41] == [("ip", "10.0.0.255"), ("phone", "+1 (555) 010-9999")]
     assert found[0].clean == "é🎉 pay [CARD] or mail [EMAIL][EMAIL]"
     assert found[42].clean is None and found[43].pii == []
-    assert pii.find_spans(empty, pii.learn_spans(empty)).collect() == []
+    assert pii.find_spans(empty, pii.span_model(spark)).collect() == []
 
 
 def test_named_secrets_are_found_in_any_table(spark):
@@ -348,5 +348,59 @@ def test_named_secrets_are_found_in_any_table(spark):
     plain = [(i, f"see some_rather_long_function_name_{i}") for i in range(1, 30)]
     for rows in ([(0, secret)], [(0, secret), *plain], [(0, "phone 5550109999")]):
         df = spark.createDataFrame(rows, "doc_id long, text string")
-        found = {r.doc_id: r.pii for r in pii.find_spans(df, pii.learn_spans(df)).collect()}
+        found = {r.doc_id: r.pii for r in pii.find_spans(df, pii.span_model(spark)).collect()}
         assert len(found.pop(0)) == 1 and not any(found.values())
+
+
+def test_trees_tell_personal_data_in_new_texts(spark):
+    # Made-up texts other than those that the trees were fitted to.
+    held_out = pii.made_up_texts(spark, rows=3000, seed=1)
+    found = pii.find_spans(held_out, pii.span_model(spark)).select("personal", F.size("pii") > 0, F.exists("pii", lambda s: s["kind"].isin(*pii.GENERATORS)))
+    rows = [tuple(r) for r in found.collect()]
+    added = [personal for personal, _, more in rows if more]
+    assert np.mean(added) > 0.95 and np.mean([hit for personal, hit, _ in rows if personal]) > 0.95
+    long_words = spark.createDataFrame([("Im Jahr 1999 Donaudampfschifffahrtsgesellschaft und get_the_column_names_of_2_tables",)], "text string")
+    assert pii.find_spans(long_words, pii.span_model(spark)).first().pii == []
+    assert set("".join(pii.learn_spans(held_out.where("false")).accepted.values())) == {"0"}
+
+
+def luhn(number):
+    twice = [sum(divmod(2 * int(d), 10)) for d in number[-2::-2]]
+    return (sum(twice) + sum(map(int, number[::-2]))) % 10 == 0
+
+
+def test_verified_spans_equal_plain_patterns(spark):
+    rng = np.random.default_rng(10)
+    pieces = ["a.b", "@", "x-y", ".", "..", " ", "-", "4539578763621486", "4539 5787 6362 1486", "+1 (555) ", "+", "(", ")", "10.0.0.1", "256", "0", "7", "é", "_%", "c.org", "\n"]
+    texts = ["".join(rng.choice(pieces, int(rng.integers(1, 14)))) for _ in range(1500)]
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in pii.find_spans(df, pii.span_model(spark)).collect():
+        found = [tuple(s) for s in row.pii if s.kind in plain]
+        assert found == [(k, m.start(), m.end()) for k, (p, valid) in plain.items() for m in re.finditer(p, row.text) if valid(m[0])], row.text
+
+
+def test_pages_given_twice_or_without_id_are_judged_alike(spark):
+    rng = np.random.default_rng(12)
+    invented = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), 6)) for _ in range(n))
+    notice = invented(60)
+    pages = [f"{notice}\n{invented(60)}" for _ in range(30)]
+    rows = [(None if i == 3 else i // 2, t, "host") for i, t in enumerate(pages)] * 2
+    ruled = quality.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(ruled) == 60 and all(r.kept and r.boilerplate == [quality.line_hash(notice)] for r in ruled)
+
+
+def test_short_lines_go_from_a_fixed_number_of_pages(spark):
+    own = lambda i: "page" + "".join(chr(97 + int(d)) for d in str(i))
+    for pages in (150, 3000):
+        rows = [(i, f"Read more\n{own(i)}" if i < 120 else own(i), "host") for i in range(pages)]
+        rows += [(pages + i, f"Oh well\n{own(pages + i)}", "host") for i in range(60)]
+        ruled = quality.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+        gone = {tuple(r.boilerplate) for r in ruled.collect()}
+        assert gone == {(), (quality.line_hash("Read more"),)}
