@@ -3,6 +3,9 @@
 Each stage takes the documents that the stage before it kept and returns them in the columns
 of ``documents``; the last returns the packed sequences. Stages are written as Parquet in
 between, so that a lost executor never costs more than the stage at work.
+
+Rows are told apart by their content, not by ``doc_id`` alone: a row without an id, or one that
+shares its id with another text, is judged like any other. Empty tables pass through as such.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablekit.llm.mixing import mix_sources
 from tablekit.llm.packing import pack_documents
-from tablekit.llm.pii import find_spans, learn_spans, redacted
+from tablekit.llm.pii import find_spans, redacted, span_model
 from tablekit.llm.quality import apply_quality_rules, remove_boilerplate
 from tablekit.llm.queries import MAX_BITS, SHINGLE_WORDS, tokenizer_path
 from tablekit.llm.simhash import near_duplicates
@@ -23,31 +26,45 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``__key``, equal for rows with the same id, text and source, from two independent hashes."""
+    content = ["doc_id", "text", "source"]
+    return docs.withColumn("__key", F.concat_ws(":", F.xxhash64(*content).cast("string"), F.hash(*content).cast("string")))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, without their boilerplate lines. Rows without an id
-    are left out."""
-    kept = apply_quality_rules(docs).where("kept").select("doc_id", "boilerplate").dropDuplicates(["doc_id"])
-    return _measured(remove_boilerplate(docs.join(kept, "doc_id"))).select(docs.columns)
+    """Documents that pass the quality rules, without their boilerplate lines. A NULL text fails;
+    repeated rows are all kept or all left out."""
+    keyed = _keyed(docs)
+    kept = apply_quality_rules(keyed, id_col="__key").where("kept").select("__key", F.col("boilerplate").alias("__lines")).dropDuplicates(["__key"])
+    return _measured(remove_boilerplate(keyed.join(kept, "__key"), hashes_col="__lines")).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    found = near_duplicates(docs, shingle=SHINGLE_WORDS, max_bits=MAX_BITS).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(found.distinct(), "doc_id", "left_semi")
-    repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    """One document of each group of near-duplicates: that with the smallest id, one without an id
+    only where the whole group has none. NULL and empty texts are near-duplicates of each other."""
+    marked = docs.withColumn("__whole", F.xxhash64("text"))
+    found = near_duplicates(marked, "__whole", shingle=SHINGLE_WORDS, max_bits=MAX_BITS).select("__whole", "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), "__whole")
+    firsts = marked.groupBy("__whole").agg(F.min(order).alias("__first"))
+    first = firsts.join(found, "__whole").groupBy("component_id").agg(F.min("__first").alias("__first")).select("__first")
+    kept = marked.withColumn("__first", order).join(first, "__first", "left_semi").select(*docs.columns, "__whole")
+    repeated = marked.groupBy("doc_id", "__whole").count().where("count > 1").limit(1).count()
+    return (kept.dropDuplicates(["doc_id", "__whole"]) if repeated else kept).select(docs.columns)
 
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    found = find_spans(docs, learn_spans(docs), name="__spans")
+    found = find_spans(docs, span_model(spark), name="__spans")
     return _measured(found.withColumn("text", redacted(F.col("text"), F.col("__spans")))).select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("__copies"))
-    repeated = docs.join(taken.dropDuplicates(["doc_id"]), "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    """Documents as often as the mix of sources takes them; repeated rows equally often. Texts
+    without words add nothing to a mix and go."""
+    keyed = _keyed(docs)
+    taken = mix_sources(keyed, id_col="__key").where("taken > 0").groupBy("__key").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("__copies"))
+    repeated = keyed.join(taken, "__key").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     return repeated.select(docs.columns)
 
 
