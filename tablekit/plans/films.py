@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.text import parse_year_text, valid_double
 from tablekit.operators.columns import exact_mean
-from tablekit.operators.pairs import pair_counts
+from tablekit.operators.pairs import pair_counts, top_pairs
 from tablekit.operators.profiling import fixed_bin_histogram
 from tablekit.operators.ranking import top_k
 from tablekit.operators.udfs import udf_scalar, udf_sql
@@ -252,11 +252,7 @@ def costar_pair_counts(credits: DataFrame, max_group_items: int = 2048) -> DataF
 
 def top_costar_pairs(credits: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` pairs sharing most films; ties by actor_a then actor_b."""
-    return top_k(
-        costar_pair_counts(credits),
-        [F.col("films").desc(), F.col("actor_a").asc(), F.col("actor_b").asc()],
-        k,
-    )
+    return top_pairs(credits, FILM, "actor", k, "actor_a", "actor_b", "films")
 
 
 def film_data_quality(raw_credits: DataFrame, raw_ratings: DataFrame) -> DataFrame:

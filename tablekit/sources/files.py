@@ -96,22 +96,31 @@ def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", par
     writer.csv(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("year", "month"), mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("year", "month"), mode: str = "overwrite", sort: Sequence[str] = (), **options) -> None:
     """Parquet split into folders by ``by`` (year then month by default).
 
     Overwrite replaces everything under ``path``. Rows are rebalanced on the partition
     columns first so each folder gets a few well-sized files instead of one small file per
     task; NULL partition values go to Hive's default folder and read back as NULL.
+
+    With ``sort`` the rows of each file are ordered by these columns. A filter on the first of
+    them then skips the row groups and pages whose value range it misses. ``options`` go to
+    the Parquet writer.
     """
-    balanced = df.hint("rebalance", *by)
+    balanced = _ordered(df.hint("rebalance", *by), by, sort)
     # A session set to dynamic overwrite would leave stale folders behind.
-    balanced.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
+    balanced.write.mode(mode).options(**options).option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
+
+
+def _ordered(df: DataFrame, by: Sequence[str], sort: Sequence[str]) -> DataFrame:
+    return df.sortWithinPartitions(*by, *sort) if sort else df
 
 
-def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str] = ("year", "month")) -> None:
-    """Rewrite only the partitions present in ``df``; every other folder is left as it is."""
+def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str] = ("year", "month"), sort: Sequence[str] = ()) -> None:
+    """Rewrite only the partitions present in ``df``; every other folder is left as it is. Rows
+    are ordered by ``sort`` as in :func:`write_partitioned`."""
     (
-        df.hint("rebalance", *by)
+        _ordered(df.hint("rebalance", *by), by, sort)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)

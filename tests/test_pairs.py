@@ -7,7 +7,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablekit.operators.pairs import group_members, group_pairs, pair_counts
+from tablekit.operators.pairs import group_members, group_pairs, likely_members, pair_counts, top_pairs
 
 
 def brute_force(data):
@@ -44,6 +44,20 @@ def test_group_of_n_gives_n_choose_2_pairs(spark):
     assert pairs.where("item_a >= item_b").count() == 0
 
 
+def test_top_pairs_build_few_pairs(spark):
+    rnd = random.Random(5)
+    # Twelve frequent actors and many who appear once or twice.
+    data = [(f"f{f}", f % 3, f"star{rnd.randrange(12):02d}") for f in range(300) for _ in range(4)]
+    data += [(f"f{rnd.randrange(300)}", None, f"extra{i // 2}") for i in range(3000)]
+    df = spark.createDataFrame(data, "title string, year int, actor string")
+    expected = sorted(((-n, a, b) for (a, b), n in brute_force(data).items()))
+    for k in (3, 20):
+        assert [(-r.groups, r.item_a, r.item_b) for r in top_pairs(df, ["title", "year"], "actor", k).collect()] == expected[:k]
+    members = group_members(df, ["title", "year"], "actor")
+    assert 10 * group_pairs(likely_members(members, 3)).count() < group_pairs(members).count()
+    assert top_pairs(df.where("false"), ["title"], "actor", 3).collect() == []
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["x", "y", "z"]), st.sampled_from([None, 1]), st.sampled_from(["p", "q", "r", "s", None])), max_size=30))
 def test_pairs_property(spark, data):

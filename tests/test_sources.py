@@ -1,8 +1,11 @@
 # Every row in this module is made up for the tests, including the deliberately malformed
 # values (unreadable numbers and dates, stray spaces, repeated header lines).
+import glob
 import json
 import os
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tablekit.plans.films import read_credit_export, type_credits
 from tablekit.plans.orders import EXPORT_HEADER, read_order_exports
@@ -148,3 +151,21 @@ def test_json_layout_behind_blanks_and_in_folders(spark, scratch):
     write(f"{scratch}/in/day=2/b.json", json.dumps(people[0]))
     got = rows(read_people_export(spark, f"{scratch}/in"), "name", "age")
     assert got == [("Ana", 31), ("Ana", 31), ("Bo", 30)]
+
+
+def test_sorted_files_let_a_filter_skip_row_groups(spark, scratch):
+    states = ["CA", "GA", "MA", "NY", "OR", "TX", "WA", None]
+    lines = spark.range(40_000).select(
+        F.get(F.array(*map(F.lit, states)), F.pmod(F.xxhash64("id"), F.lit(8)).cast("int")).alias("state"), F.sha2(F.col("id").cast("string"), 256).alias("line"), F.lit(2019).alias("year")
+    )
+    read = {}
+    for sort in ((), ("state",)):
+        path = f"{scratch}/{len(sort)}"
+        write_partitioned(lines, path, ["year"], sort=sort, **{"parquet.block.size": 100_000})
+        ranges = []
+        for file in glob.glob(f"{path}/year=2019/*.parquet"):
+            meta = pq.ParquetFile(file).metadata
+            ranges += [meta.row_group(i).column(0).statistics for i in range(meta.num_row_groups)]
+        read[sort] = sum(r.has_min_max and r.min <= "NY" <= r.max for r in ranges) / len(ranges)
+        assert spark.read.parquet(path).where("state = 'NY'").count() == lines.where("state = 'NY'").count()
+    assert read[()] == 1 and read[("state",)] < 0.35
