@@ -94,3 +94,8 @@ def valid_double(col) -> Column:
     """The value, with NaN turned into NULL so aggregates skip it."""
     c = as_column(col)
     return F.when(~F.isnan(c), c)
+
+
+def folded_text(text: str | None) -> str | None:
+    """Text without regard to case (Unicode case folding) and to the amount of white space."""
+    return None if text is None else " ".join(text.casefold().split())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.jobs.outputs import deliver
-from tablekit.plans import films
+from tablekit.plans import films, similar
 from tablekit.sources.tables import read_table
 
 
@@ -157,6 +157,16 @@ def analyse_films(spark, credits, ratings, output_dir=None):
     return _delivered(spark, "film-analysis", answers, output_dir, {"joined_rows": answers.joined_rows})["top_costar_pairs"]
 
 
+def film_catalogue(spark, tables_dir):
+    """Runs :func:`tablekit.plans.films.film_catalogue` over the stored tables."""
+    return films.film_catalogue(*_both(spark, tables_dir))
+
+
+def similar_films(spark, tables_dir):
+    """Runs :func:`tablekit.plans.similar.similar_films` over the stored tables."""
+    return similar.similar_films(typed_credits(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- the same results in plain SQL (DuckDB)
 
 # Typed credits and ratings as CTEs named credits and ratings.
@@ -359,3 +369,42 @@ def actor_career_spells(spark, tables_dir):
 def repair_film_ratings(spark, tables_dir):
     """Runs :func:`tablekit.plans.films.repair_film_ratings` over the stored tables."""
     return films.repair_film_ratings(*_both(spark, tables_dir))
+
+FILM_CATALOGUE_SQL = TYPED_FILMS_CTE + r""", spellings AS (
+  SELECT actor, COUNT(*) AS n, trim(regexp_replace(lower(strip_accents(actor)), '\s+', ' ', 'g')) AS key
+  FROM credits WHERE actor IS NOT NULL GROUP BY actor
+), canonical AS (
+  SELECT actor, first_value(actor) OVER (PARTITION BY key ORDER BY n DESC, actor) AS usual FROM spellings
+), casts AS (
+  SELECT title, year, list_sort(list(DISTINCT usual) FILTER (usual IS NOT NULL)) AS actors
+  FROM credits LEFT JOIN canonical USING (actor) GROUP BY title, year
+), credited AS (
+  SELECT title, year, COUNT(*) AS n, trim(regexp_replace(lower(title), '\s+', ' ', 'g')) AS folded
+  FROM credits WHERE year IS NOT NULL GROUP BY title, year
+), best AS (
+  SELECT DISTINCT ON (folded, year) folded, year, title AS used FROM credited ORDER BY folded, year, n DESC, title
+), repaired AS (
+  SELECT r.rating, r.year, CASE WHEN c.title IS NULL THEN COALESCE(b.used, r.title) ELSE r.title END AS title
+  FROM ratings r LEFT JOIN credited c ON c.title = r.title AND c.year = r.year
+  LEFT JOIN best b ON b.year = r.year AND b.folded = trim(regexp_replace(lower(r.title), '\s+', ' ', 'g'))
+), rated AS (
+  SELECT title, year, COUNT(v) AS ratings, CAST(SUM(CAST(v AS DECIMAL(20,4))) AS DOUBLE) / COUNT(v) AS mean_rating, MAX(v) AS best_rating
+  FROM (SELECT *, CASE WHEN NOT isnan(rating) THEN rating END AS v FROM repaired) GROUP BY title, year
+), films AS (SELECT title, year FROM casts UNION SELECT title, year FROM rated)
+SELECT f.title, f.year, COALESCE(c.actors, []) AS actors, COALESCE(r.ratings, 0) AS ratings, r.mean_rating, r.best_rating,
+       (SELECT MAX(e.year) FROM films e WHERE e.title = f.title AND e.year < f.year) AS previous_year
+FROM films f
+LEFT JOIN casts c ON c.title = f.title AND c.year IS NOT DISTINCT FROM f.year
+LEFT JOIN rated r ON r.title = f.title AND r.year IS NOT DISTINCT FROM f.year"""
+
+SIMILAR_FILMS_SQL = TYPED_FILMS_CTE + """, billed AS (SELECT DISTINCT title, year, actor FROM credits WHERE actor IS NOT NULL
+), sized AS (SELECT *, COUNT(*) OVER (PARTITION BY title, year) AS size FROM billed
+), pairs AS (
+  SELECT a.title, a.year, b.title AS similar_title, b.year AS similar_year, COUNT(*) AS shared_actors,
+         COUNT(*) / (a.size + b.size - COUNT(*)) AS similarity
+  FROM sized a JOIN sized b ON a.actor = b.actor AND (a.title <> b.title OR a.year IS DISTINCT FROM b.year)
+  GROUP BY a.title, a.year, a.size, b.title, b.year, b.size
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY title, year
+                               ORDER BY similarity DESC, shared_actors DESC, similar_title, similar_year NULLS LAST) AS rank FROM pairs)
+SELECT title, year, CAST(rank AS INTEGER) AS rank, similar_title, similar_year, shared_actors, similarity FROM ranked WHERE rank <= 10"""

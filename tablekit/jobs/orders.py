@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.jobs.outputs import deliver
-from tablekit.plans import current, orders, store
+from tablekit.plans import current, erasure, orders, store
 from tablekit.session import application_dir, work_dir
 from tablekit.sources.tables import read_table, table_path
 
@@ -176,6 +176,24 @@ def quarantine_order_lines(spark, tables_dir, output_dir=None):
     return made["rejected"]
 
 
+def recover_order_lines(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.recover_order_lines` over the stored tables."""
+    return orders.recover_order_lines(raw_lines(spark, tables_dir))
+
+
+def address_retention(spark, tables_dir):
+    """Runs :func:`tablekit.plans.orders.address_retention` over the stored tables."""
+    return orders.address_retention(report_lines(spark, tables_dir))
+
+
+def erase_addresses(spark, tables_dir, addresses=None, output_dir=None):
+    """Publishes the order store under ``output_dir``, erases ``addresses`` from it (by default those
+    of orders whose number ends in 00) and returns what was erased per month."""
+    folder = output_dir or work_dir(spark, "erasure")
+    path = store.publish_order_lines(spark, raw_lines(spark, tables_dir), f"{folder}/store").store
+    return erasure.erase_addresses(spark, path, erasure.addresses_of_orders(spark, path) if addresses is None else addresses)
+
+
 def publish_order_lines(spark, tables_dir, output_dir=None):
     """Replaces the year-month store ``output_dir/store`` by the clean lines, reports their number
     as the table ``output_dir/counts`` and returns the store read back from its root."""
@@ -542,3 +560,36 @@ def monthly_new_addresses(spark, tables_dir):
 def repeat_buyer_interval(spark, tables_dir):
     """Runs :func:`tablekit.plans.orders.repeat_buyer_interval` over the stored tables."""
     return orders.repeat_buyer_interval(report_lines(spark, tables_dir))
+
+ADDRESS_RETENTION_SQL = CLEAN_LINES_CTE + """, active AS (SELECT DISTINCT address, month FROM report_lines
+), firsts AS (SELECT address, MIN(month) AS first_month FROM active GROUP BY address
+), grid AS (SELECT *, CAST(UNNEST(range(13 - first_month)) AS INTEGER) AS months_later FROM firsts)
+SELECT first_month, months_later, COUNT(a.month) AS addresses, COUNT(a.month) / COUNT(*) AS share
+FROM grid g LEFT JOIN active a ON a.address = g.address AND a.month = first_month + months_later
+GROUP BY first_month, months_later"""
+
+ERASE_ADDRESSES_SQL = CLEAN_LINES_CTE + r""", folded AS (
+  SELECT year, month, order_id, trim(regexp_replace(lower(address), '\s+', ' ', 'g')) AS place FROM clean_lines
+), marked AS (SELECT *, place IN (SELECT place FROM folded WHERE order_id LIKE '%00') AS gone FROM folded)
+SELECT year, month, COUNT(*) FILTER (gone) AS lines_erased, COUNT(*) FILTER (NOT gone) AS lines_left FROM marked GROUP BY year, month"""
+
+
+def _usual(key: str, field: str) -> str:
+    return (
+        f"usual_{field} AS (SELECT {key}, {field} AS u_{field} FROM complete GROUP BY {key}, {field} "
+        f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY COUNT(*) DESC, {field}) = 1)"
+    )
+
+
+# The steps from the address to the month are those of clean lines, over recovered ones.
+RECOVER_ORDER_LINES_SQL = CLEAN_LINES_CTE.replace("FROM complete", "FROM recovered").replace("received_at, file_name\n  FROM stamped", "filled\n  FROM stamped").replace(
+    "), parts AS (", f"""), {_usual("product", "price")}, {_usual("order_id", "order_date")}, {_usual("order_id", "address")}, recovered AS (
+  SELECT order_id, product, quantity, COALESCE(price, u_price) AS price, COALESCE(order_date, u_order_date) AS order_date,
+         COALESCE(address, u_address) AS address,
+         list_filter([CASE WHEN address IS NULL THEN 'address' END, CASE WHEN order_date IS NULL THEN 'order_date' END,
+                      CASE WHEN price IS NULL THEN 'price' END], lambda x: x IS NOT NULL) AS filled
+  FROM typed LEFT JOIN usual_price USING (product) LEFT JOIN usual_order_date USING (order_id) LEFT JOIN usual_address USING (order_id)
+  WHERE order_id <> 'Order ID' AND product IS NOT NULL AND quantity IS NOT NULL
+    AND (price IS NULL OR order_date IS NULL OR address IS NULL)
+    AND COALESCE(price, u_price) IS NOT NULL AND COALESCE(order_date, u_order_date) IS NOT NULL AND COALESCE(address, u_address) IS NOT NULL
+), parts AS (""") + f"SELECT {CLEAN_COLUMN_LIST}, filled FROM clean_lines"

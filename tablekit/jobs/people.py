@@ -36,6 +36,11 @@ def people_history(spark, tables_dir, store=None):
     return people.read_history(spark, store)
 
 
+def complete_people(spark, tables_dir):
+    """Runs :func:`tablekit.plans.people.complete_people` over the stored tables."""
+    return people.complete_people(_people(spark, tables_dir), read_table(spark, tables_dir, "people_sends"))
+
+
 # ---------------------------------------------------------------- the same results in plain SQL (DuckDB)
 
 ENRICH_PEOPLE_SQL = """
@@ -64,3 +69,15 @@ starts AS (
 SELECT person_id, name, age, city, sent_at AS valid_from,
        lead(sent_at) OVER (PARTITION BY person_id ORDER BY sent_at) AS valid_to
 FROM starts WHERE changed"""
+
+COMPLETE_PEOPLE_SQL = r"""
+WITH owners AS (
+  SELECT trim(regexp_replace(lower(name), '\s+', ' ', 'g')) AS folded, MIN(person_id) AS person_id
+  FROM people_sends WHERE name IS NOT NULL GROUP BY folded HAVING COUNT(DISTINCT person_id) = 1),
+last AS (
+  SELECT person_id, (MAX({'at': sent_at, 'value': age}) FILTER (age BETWEEN 0 AND 119)).value AS age,
+         (MAX({'at': sent_at, 'value': city}) FILTER (city IS NOT NULL)).value AS city
+  FROM people_sends GROUP BY person_id)
+SELECT o.person_id, p.name, COALESCE(CASE WHEN p.age BETWEEN 0 AND 119 THEN p.age END, l.age) AS age, COALESCE(p.city, l.city) AS city
+FROM people p LEFT JOIN owners o ON o.folded = trim(regexp_replace(lower(p.name), '\s+', ' ', 'g'))
+LEFT JOIN last l ON l.person_id = o.person_id"""

@@ -10,16 +10,16 @@ import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablekit.functions.text import parse_year_text, valid_double
+from tablekit.functions.text import folded_text, parse_year_text, valid_double
 from tablekit.operators.columns import exact_mean
 from tablekit.operators.pairs import pair_counts, top_pairs
 from tablekit.operators.profiling import fixed_bin_histogram
 from tablekit.operators.ranking import top_k
 from tablekit.operators.udfs import udf_scalar, udf_sql
-from tablekit.sources.files import scan_tsv
+from tablekit.sources.files import scan_tsv, scan_tsv_header
 
 CREDIT_COLUMNS = ("actor", "title", "year")
 RATING_COLUMNS = ("rating", "title", "year")
@@ -94,6 +94,24 @@ def preview_and_join(credits: DataFrame, ratings: DataFrame, key: str = "title",
     return result
 
 
+def join_film_files(spark: SparkSession, credits_path: str, ratings_path: str, n: int = 5, show: bool = False) -> KeyJoin:
+    """The file preview job over two tab-separated files that name their columns in a first line
+    and share the film id ``movieId``: the first ``n`` rows of each, and (movieId, title, year,
+    actor, rating) for every credit and rating with the same id.
+
+    Columns are found by name, in whatever order a file has them. Fields are read as text and
+    typed here, so a title or name made of digits stays as it is.
+    """
+    film_id = F.col("movieId").cast("long").alias("movieId")
+    credits = scan_tsv_header(spark, credits_path, infer=False, exact=True).select(film_id, "title", F.col("year").cast("int").alias("year"), "actor")
+    ratings = scan_tsv_header(spark, ratings_path, infer=False, exact=True).select(film_id, F.col("rating").cast("double").alias("rating"))
+    result = KeyJoin(credits.limit(n), ratings.limit(n), credits.join(ratings, "movieId"))
+    if show:
+        result.credits_preview.show(n, truncate=False)
+        result.ratings_preview.show(n, truncate=False)
+    return result
+
+
 def best_film_per_year(credits: DataFrame | None, ratings: DataFrame) -> DataFrame:
     """(year, title, rating): per year, the highest valid rating among films with at least
     one credit; ties go to the smallest title.
@@ -477,11 +495,6 @@ def actor_career_spells(credits: DataFrame, spells: Callable[[list[int]], list[t
     return spelled.select("actor", "spell.first_year", "spell.last_year", films.alias("films"))
 
 
-def folded_title(title: str) -> str:
-    """A title without regard to case and to the amount of white space."""
-    return " ".join(title.casefold().split())
-
-
 def repair_film_ratings(credits: DataFrame, ratings: DataFrame) -> DataFrame:
     """(rating, title, year, match): ratings under the title that the credits of that year use.
 
@@ -490,7 +503,7 @@ def repair_film_ratings(credits: DataFrame, ratings: DataFrame) -> DataFrame:
     and ``none`` otherwise. Only ratings without their exact credit are compared by folded title,
     and each distinct title is folded once.
     """
-    fold = udf_scalar(folded_title, "string")
+    fold = udf_scalar(folded_text, "string")
     credited = credits.where(F.col("year").isNotNull()).groupBy(*FILM).agg(F.count("*").alias("credits"))
     rated = ratings.where(F.col("year").isNotNull() & F.col("title").isNotNull()).select(*FILM).distinct()
     unmatched = rated.join(credited, [*FILM], "left_anti").withColumn("folded", fold("title"))
@@ -503,3 +516,29 @@ def repair_film_ratings(credits: DataFrame, ratings: DataFrame) -> DataFrame:
     match = F.when(F.col("credited"), "exact").when(F.col("used").isNotNull(), "repaired").otherwise("none")
     title = F.coalesce("used", "title")
     return found.select("rating", title.alias("title"), "year", match.alias("match"))
+
+
+def film_catalogue(credits: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(title, year, actors, ratings, mean_rating, best_rating, previous_year): the clean film table.
+
+    One row per film that is credited or rated, after actors and titles got their usual spelling
+    (:func:`resolve_actor_names`, :func:`repair_film_ratings`). ``actors`` lists the cast once, in
+    code-point order. NULL and NaN ratings don't count. ``previous_year`` is that of the last
+    earlier film of the same title. A NULL year is a film of its own without a previous one.
+    """
+    spelled = resolve_actor_names(credits).where("actor != canonical").select("actor", "canonical")
+    billed = credits.select("actor", *FILM).distinct().join(spelled, "actor", "left")
+    cast = billed.select(*FILM, F.coalesce("canonical", "actor").alias("actor")).groupBy(*FILM).agg(F.sort_array(F.collect_set("actor")).alias("actors"))
+    rating = valid_double("rating")
+    rated = repair_film_ratings(credits, ratings).groupBy(*FILM).agg(
+        F.count(rating).alias("ratings"), exact_mean(rating, "decimal(20,4)").alias("mean_rating"), F.max(rating).alias("best_rating")
+    )
+    # One row from each side at most, brought together by grouping, in which NULL years are equal.
+    sides = cast.unionByName(rated, allowMissingColumns=True).groupBy(*FILM).agg(
+        F.coalesce(F.max("actors"), F.array().cast("array<string>")).alias("actors"),
+        F.coalesce(F.max("ratings"), F.lit(0)).alias("ratings"),
+        F.max("mean_rating").alias("mean_rating"),
+        F.max("best_rating").alias("best_rating"),
+    )
+    earlier = F.lag("year").over(Window.partitionBy("title").orderBy(F.col("year").asc_nulls_first()))
+    return sides.withColumn("previous_year", earlier)

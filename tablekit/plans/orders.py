@@ -97,6 +97,36 @@ def clean_order_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return enrich_order_lines(complete).select(*CLEAN_COLUMNS, *keep)
 
 
+def recover_order_lines(raw: DataFrame) -> DataFrame:
+    """Lines that cleaning drops for a missing field, with the gap filled from clean lines.
+
+    A missing price becomes the usual one of the product; a missing date or address becomes the
+    usual one of the order (the most frequent value, ties to the smallest). Order number, product
+    and quantity are never guessed, and lines that stay incomplete are left out. ``filled``
+    names the fields that were filled, in alphabetical order; the other columns are those of
+    :func:`clean_order_lines`.
+    """
+    typed = type_order_lines(raw.select(*RAW_COLUMNS))
+    named = typed.where("order_id IS NOT NULL AND product IS NOT NULL AND quantity IS NOT NULL").where(F.col("order_id") != HEADER_ORDER_ID)
+    complete = F.col("price").isNotNull() & F.col("order_date").isNotNull() & F.col("address").isNotNull()
+    good, gaps = named.where(complete), named.where(~complete)
+    # Few orders have a gap; only their lines are counted.
+    siblings = good.join(gaps.where("order_date IS NULL OR address IS NULL").select("order_id").distinct(), "order_id", "left_semi")
+    sources = {"price": (good, "product"), "order_date": (siblings, "order_id"), "address": (siblings, "order_id")}
+    filled = gaps
+    for field, (lines, key) in sources.items():
+        filled = filled.join(_usual_value(lines, key, field), key, "left")
+    names = [F.when(F.col(field).isNull(), F.lit(field)) for field in sorted(sources)]
+    filled = filled.withColumn("filled", F.array_compact(F.array(*names)))
+    filled = filled.withColumns({field: F.coalesce(field, f"usual_{field}") for field in sources}).where(complete)
+    return enrich_order_lines(filled).select(*CLEAN_COLUMNS, "filled")
+
+
+def _usual_value(lines: DataFrame, key: str, field: str) -> DataFrame:
+    counts = lines.groupBy(key, field).agg(F.count("*").alias("lines"))
+    return counts.groupBy(key).agg(F.min_by(field, F.struct(-F.col("lines"), F.col(field))).alias(f"usual_{field}"))
+
+
 def lines_of_year(clean: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Clean lines ordered in ``year``; lines without a parsed time are out."""
     return clean.where(F.col("year") == year)
@@ -331,6 +361,25 @@ def monthly_new_addresses(lines: DataFrame) -> DataFrame:
     return months.join(counted, "month", "left").select("month", F.coalesce("new", F.lit(0)).alias("new_addresses"))
 
 
+def address_retention(lines: DataFrame) -> DataFrame:
+    """(first_month, months_later, addresses, share): of the addresses whose first order of the year
+    is in a month, how many ordered in each month from then to December, and their share.
+
+    An address is reduced to its set of months before anything is compared, so its number of
+    orders does not matter.
+    """
+    active = lines.select("address", "month").distinct().groupBy("address").agg(F.collect_set("month").alias("months"))
+    active = active.groupBy("months").agg(F.count("*").alias("addresses")).withColumn("first_month", F.array_min("months"))
+    later = F.explode(F.sequence(F.lit(0), 12 - F.col("first_month"))).alias("months_later")
+    held = F.when(F.array_contains("months", F.col("first_month") + F.col("months_later")), F.col("addresses")).otherwise(0)
+    return (
+        active.select("first_month", "months", "addresses", later)
+        .groupBy("first_month", "months_later")
+        .agg(F.sum(held).alias("held"), F.sum("addresses").alias("new"))
+        .select("first_month", "months_later", F.col("held").alias("addresses"), (F.col("held") / F.col("new")).alias("share"))
+    )
+
+
 def repeat_buyer_interval(lines: DataFrame) -> DataFrame:
     """(address, orders, median_days): the median time between an address's consecutive orders.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablekit.functions.text import folded_text
 from tablekit.operators.ranking import dense_row_id
+from tablekit.operators.udfs import udf_scalar
 from tablekit.session import path_exists
 from tablekit.sources.files import overwrite_partitions, scan_json, scan_partitioned
 
@@ -71,6 +73,32 @@ def people_history(sends: DataFrame) -> DataFrame:
     )
 
 
+def complete_people(people: DataFrame, sends: DataFrame, oldest: int = 119) -> DataFrame:
+    """(person_id, name, age, city): people with their id, and gaps filled from what was sent.
+
+    A record belongs to the one person whose sends bear its name, whatever the case and white
+    space; where several persons or none do, the id is NULL and nothing is filled. An age below 0
+    or above ``oldest`` is missing. A missing age or city becomes the latest one sent for that
+    person (the greatest, if sends tie). Values that are there never change.
+    """
+    fold = udf_scalar(folded_text, "string")
+
+    def valid_age(age: Column) -> Column:
+        return F.when(age.between(0, oldest), age)
+
+    names = sends.where("name IS NOT NULL").select("person_id", "name").distinct().withColumn("folded", fold("name"))
+    owners = names.groupBy("folded").agg(F.min("person_id").alias("person_id"), F.max("person_id").alias("other")).where("person_id = other")
+
+    def latest(value: Column) -> Column:
+        return F.max(F.when(value.isNotNull(), F.struct("sent_at", value.alias("value"))))["value"]
+
+    last = sends.groupBy("person_id").agg(latest(valid_age(F.col("age"))).alias("last_age"), latest(F.col("city")).alias("last_city"))
+    known = owners.select("folded", "person_id").join(last, "person_id")
+    return people.withColumn("folded", fold("name")).join(known, "folded", "left").select(
+        "person_id", "name", F.coalesce(valid_age(F.col("age")), "last_age").alias("age"), F.coalesce("city", "last_city").alias("city")
+    )
+
+
 def merge_sends(spark: SparkSession, new: DataFrame, store: str, buckets: int = 16) -> None:
     """Merge newly arrived sends into the history kept in the folder ``store``.
 

@@ -12,6 +12,12 @@ from pyspark.sql.types import StructType
 # Writers keep leading and trailing spaces, which are part of the exported values.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Quotes are doubled inside quoted fields, so backslashes and line breaks are ordinary text.
+EXACT_TEXT = {"multiLine": "true", "escape": '"', "lineSep": "\n"}
+# What Spark puts in place of a missing field while it reads; the default, an empty text, would
+# turn every empty text into NULL. A field that holds this one character and no other is NULL too.
+MISSING = "\u0000"
+
 
 def scan_csv(spark: SparkSession, path: str, header: bool = True, infer: bool = True, **options) -> DataFrame:
     """CSV with a header and inferred types; an empty field is NULL. ``path`` may be a
@@ -47,9 +53,20 @@ def scan_tsv(
     return df.toDF(*names)
 
 
-def scan_tsv_header(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
-    """Tab-separated export whose first line names the columns."""
-    return spark.read.csv(path, sep="\t", header=True, inferSchema=infer)
+def scan_tsv_header(spark: SparkSession, path: str, infer: bool = True, exact: bool = False) -> DataFrame:
+    """Tab-separated export whose first line names the columns.
+
+    ``exact`` reads files written by :func:`write_tsv_exact`, whose quoted fields may hold tabs,
+    quotes, backslashes and line breaks. Such a file is read by one task, since a line break no
+    longer tells where a row ends; a large export should come in several files.
+    """
+    return spark.read.options(**({**EXACT_TEXT, "nullValue": MISSING} if exact else {})).csv(path, sep="\t", header=True, inferSchema=infer)
+
+
+def write_tsv_exact(df: DataFrame, path: str) -> None:
+    """Tab-separated text with a header line from which every value can be read back as it was: an
+    empty text is a pair of quotes and a NULL is nothing."""
+    df.write.options(**KEEP_SPACES, **EXACT_TEXT).csv(path, sep="\t", header=True)
 
 
 def scan_json(spark: SparkSession, path: str, multiline: bool | None = False, schema: StructType | str | None = None) -> DataFrame:

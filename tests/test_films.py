@@ -5,6 +5,7 @@ import math
 import pytest
 
 from tablekit.plans import films
+from tablekit.sources.files import write_tsv_exact
 
 from .conftest import rows
 
@@ -222,3 +223,35 @@ def test_titles_are_compared_by_unicode_case_folding(spark):
 def test_rating_spread_is_exact(spark):
     ratings = spark.createDataFrame([(2.4, "Dawn", 1999), (4.4, "Dawn", 1999), (1.0, "Echo", 1999), (3.1, "Echo", 1999)], "rating double, title string, year int")
     assert rows(films.film_rating_spread(ratings), "title") == [("Echo",)]
+
+
+def test_film_catalogue(spark):
+    credits = spark.createDataFrame(
+        [("Zoë Lee", "Dawn", 1999), ("Zoë Lee", "Dawn", 1999), ("ZOE LEE ", "Dawn", 1999), ("Bo", "Dawn", 1999), ("ZOE LEE ", "Dawn", 2005),
+         (None, "Dawn", None), (None, "Echo", 2001), ("Zoë Lee", "Dawn", 2005)],
+        "actor string, title string, year int",
+    )
+    ratings = spark.createDataFrame(
+        [(8.0, "dawn ", 1999), (6.0, "Dawn", 1999), (NAN, "Dawn", 1999), (None, "Dawn", 2005), (5.0, "Fog", 1980)],
+        "rating double, title string, year int",
+    )
+    assert rows(films.film_catalogue(credits, ratings)) == [
+        ("Dawn", None, [], 0, None, None, None),
+        ("Dawn", 1999, ["Bo", "Zoë Lee"], 2, 7.0, 8.0, None),
+        ("Dawn", 2005, ["Zoë Lee"], 0, None, None, 1999),
+        ("Echo", 2001, [], 0, None, None, None),
+        ("Fog", 1980, [], 1, 5.0, 5.0, None),
+    ]
+
+
+def test_film_files_join_by_id_with_every_value_as_it_was(spark, scratch):
+    titles = ["007", "", 'say "so"', '"', "a\tb", "line\nbreak", "line\r\nbreak", "\rx", "back\\slash", '\\"', " spaced ", "#hash", "null", "\\N", "é"]
+    credits = [(i, title, None if i % 2 else 1999, names) for i, title in enumerate(titles) for names in (None, title)]
+    ratings = [(8.5, i) for i in range(len(titles))] + [(NAN, 0), (None, 1), (1.0, None), (1.0, 99)]
+    write_tsv_exact(spark.createDataFrame(credits, "movieId long, title string, year int, actor string"), f"{scratch}/credits")
+    write_tsv_exact(spark.createDataFrame(ratings, "rating double, movieId long"), f"{scratch}/ratings")
+    made = films.join_film_files(spark, f"{scratch}/credits", f"{scratch}/ratings", show=True)
+    assert made.joined.dtypes == [("movieId", "bigint"), ("title", "string"), ("year", "int"), ("actor", "string"), ("rating", "double")]
+    expected = [(*c, r) for c in credits for r, film in ratings if film == c[0]]
+    assert sorted(map(repr, map(tuple, made.joined.collect()))) == sorted(map(repr, expected))
+    assert (made.credits_preview.count(), made.ratings_preview.count()) == (5, 5)

@@ -275,3 +275,32 @@ def test_forecast_beats_the_plain_mean(spark, tables):
     daily = found.groupby("day")[["units", "forecast", "plain"]].sum()
     assert ((daily["units"] - daily["forecast"]) ** 2).sum() < ((daily["units"] - daily["plain"]) ** 2).sum()
     assert ((found["units"] - found["forecast"]) ** 2).sum() <= 1.1 * ((found["units"] - found["plain"]) ** 2).sum()
+
+
+def test_recovered_lines_take_the_usual_value(spark):
+    near, far = "1 Oak St, Ashby, NY 10001", "2 Elm St, Ashby, CA 94000"
+    data = [
+        line("1", "A", price="5"), line("2", "A", price="5"), line("3", "A", price="4"),
+        line("4", "B", address=near), line("4", "C", address=far),       # a tie: the smaller address
+        line("4", "D", address=None, date=None),
+        line("5", "A", price="N/A"), line("5", "A", price="N/A"),        # repeats are kept
+        line("6", "Z", price=None),                                      # nothing known about the product
+        line("7", "A", quantity="one"), line(None, "A", price=None), line("8", None),
+        line("Order ID", "Product", "1", None, address=None),
+        (None,) * 6 + (T, "orders_2019_03.csv"),
+    ]
+    found = orders.recover_order_lines(raw_lines(spark, data))
+    assert found.columns == [*orders.CLEAN_COLUMNS, "filled"]
+    assert rows(found, "order_id", "product", "price", "state", "month", "filled") == [
+        ("4", "D", 10.0, "NY", 3, ["address", "order_date"]), ("5", "A", 5.0, "NY", 3, ["price"]), ("5", "A", 5.0, "NY", 3, ["price"]),
+    ]
+
+
+def test_address_retention(spark):
+    data = [
+        line("1", "A", date="11/05/19 10:00", address="a"), line("2", "A", date="12/05/19 10:00", address="a"),
+        line("2", "A", date="12/05/19 10:00", address="a"), line("3", "A", date="11/09/19 10:00", address="b"),
+        line("4", "A", date="12/31/19 10:00", address="c"),
+    ]
+    lines = orders.lines_of_year(orders.clean_order_lines(raw_lines(spark, data)))
+    assert rows(orders.address_retention(lines)) == [(11, 0, 2, 1.0), (11, 1, 1, 0.5), (12, 0, 1, 1.0)]

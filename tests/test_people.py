@@ -2,7 +2,7 @@
 # values (unreadable numbers and dates, stray spaces, repeated header lines).
 from datetime import datetime
 
-from tablekit.plans.people import enrich_people, merge_sends, people_city_summary, people_flag_mismatch, people_history, read_history
+from tablekit.plans.people import complete_people, enrich_people, merge_sends, people_city_summary, people_flag_mismatch, people_history, read_history
 
 from .conftest import rows
 
@@ -67,3 +67,23 @@ def test_history_merged_in_batches(spark, scratch):
     latest = read_history(spark, store, latest=True).orderBy("person_id").collect()
     assert [tuple(r) for r in latest] == [v for v in VERSIONS if v[-1] is None]
     assert spark.read.parquet(f"{store}/sends").count() == len(set(SENT))
+
+
+def test_complete_people(spark):
+    sends = spark.createDataFrame(
+        [
+            (1, datetime(2019, 1, 1), "Ana Fee", 40, "Ashby"), (1, datetime(2019, 2, 1), " ana  FEE", -1, None),
+            (1, datetime(2019, 1, 1), "Ana Fee", 41, "Aldham"),                       # the greatest counts on a tie
+            (2, datetime(2019, 1, 1), "Bo", 30, "Ashby"), (3, datetime(2019, 1, 1), "BO", 31, "Ashby"),
+        ],
+        "person_id bigint, sent_at timestamp_ntz, name string, age bigint, city string",
+    )
+    people = spark.createDataFrame(
+        [("ANA Fee ", 120, None, None), ("Ana Fee", 7, "Elmwood", None), ("Ana Fee", 7, "Elmwood", None),
+         ("Bo", None, None, None), ("Cy", -1, "Ashby", None), (None, 5, None, None)],
+        PEOPLE,
+    )
+    assert rows(complete_people(people, sends)) == [
+        (None, None, 5, None), (None, "Bo", None, None), (None, "Cy", None, "Ashby"),
+        (1, "ANA Fee ", 41, "Ashby"), (1, "Ana Fee", 7, "Elmwood"), (1, "Ana Fee", 7, "Elmwood"),
+    ]
