@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.jobs.outputs import deliver
 from tablekit.plans import films, similar
+from tablekit.session import work_dir
 from tablekit.sources.tables import read_table
 
 
@@ -36,6 +39,14 @@ def credit_rating_join(spark, tables_dir):
     return films.credit_rating_join(*_both(spark, tables_dir))
 
 
+def join_stored_films(spark, tables_dir, output_dir=None, name=None):
+    """Stores credits and ratings by film below ``output_dir``, as catalog tables that begin with
+    ``name``, and returns their join, which like every later one needs no shuffle."""
+    name = name or f"films_{uuid.uuid4().hex[:12]}"
+    tables = films.store_by_film(*_both(spark, tables_dir), output_dir or work_dir(spark, "films-by-key"), name)
+    return films.credit_rating_join(*map(spark.table, tables))
+
+
 def credits_with_ratings_left(spark, tables_dir):
     """Runs :func:`tablekit.plans.films.credits_with_ratings_left` over the stored tables."""
     return films.credits_with_ratings_left(*_both(spark, tables_dir))
@@ -190,6 +201,8 @@ LOAD_FILM_RATINGS_SQL = TYPED_FILMS_CTE + "SELECT rating, title, year FROM ratin
 CREDIT_RATING_JOIN_SQL = TYPED_FILMS_CTE + """
 SELECT c.title, c.year, c.actor, r.rating FROM credits c JOIN ratings r ON c.title = r.title AND c.year = r.year"""
 
+JOIN_STORED_FILMS_SQL = CREDIT_RATING_JOIN_SQL
+
 CREDITS_WITH_RATINGS_LEFT_SQL = TYPED_FILMS_CTE + """
 SELECT c.title, c.year, c.actor, r.rating FROM credits c LEFT JOIN ratings r ON c.title = r.title AND c.year = r.year"""
 

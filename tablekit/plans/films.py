@@ -19,7 +19,7 @@ from tablekit.operators.pairs import pair_counts, top_pairs
 from tablekit.operators.profiling import fixed_bin_histogram
 from tablekit.operators.ranking import top_k
 from tablekit.operators.udfs import udf_scalar, udf_sql
-from tablekit.sources.files import scan_tsv, scan_tsv_header
+from tablekit.sources.files import scan_tsv, scan_tsv_header, write_bucketed
 
 CREDIT_COLUMNS = ("actor", "title", "year")
 RATING_COLUMNS = ("rating", "title", "year")
@@ -61,6 +61,20 @@ def credit_rating_join(credits: DataFrame, ratings: DataFrame) -> DataFrame:
     return credits.join(ratings, FILM, "inner").select("title", "year", "actor", "rating")
 
 
+def store_by_film(credits: DataFrame, ratings: DataFrame, folder: str, name: str, buckets: int = 64) -> tuple[str, str]:
+    """Store typed credits and ratings as the catalog tables ``name_credits`` and ``name_ratings``, both
+    dealt by film, and return their names.
+
+    The shuffle that every join of the two needs is paid here once: :func:`credit_rating_join`,
+    :func:`credits_with_ratings_left` and other joins on title and year read matching files side
+    by side. Choose ``buckets`` so that a bucket fits into a task's memory.
+    """
+    tables = f"{name}_credits", f"{name}_ratings"
+    for table, rows in zip(tables, (credits, ratings), strict=True):
+        write_bucketed(rows, table, f"{folder}/{table}", FILM, buckets)
+    return tables
+
+
 def credits_with_ratings_left(credits: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every credit, with its film's ratings where they exist and NULL otherwise."""
     return credits.join(ratings, FILM, "left").select("title", "year", "actor", "rating")

@@ -145,6 +145,13 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str] = ("year",
     )
 
 
+def write_bucketed(df: DataFrame, table: str, path: str, by: Sequence[str], buckets: int) -> None:
+    """Store a new catalog table under ``path``, dealt by a hash of ``by`` into as many files as
+    ``buckets``. Tables with equal keys and numbers of buckets join without a shuffle."""
+    dealt = df.repartition(buckets, *by)
+    dealt.write.option("path", path).bucketBy(buckets, by[0], *by[1:]).sortBy(by[0], *by[1:]).saveAsTable(table)
+
+
 def scan_partitioned(spark: SparkSession, path: str, schema: StructType | str | None = None, **keys) -> DataFrame:
     """Read a partitioned store from its root, keeping the partition columns, and keep only
     the partitions matching ``keys`` (for example ``year=2019``). The filter becomes a

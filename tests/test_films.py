@@ -1,6 +1,7 @@
 # Every row in this module is made up for the tests, including the deliberately malformed
 # values (unreadable numbers and dates, stray spaces, repeated header lines).
 import math
+import uuid
 
 import pytest
 
@@ -255,3 +256,15 @@ def test_film_files_join_by_id_with_every_value_as_it_was(spark, scratch):
     expected = [(*c, r) for c in credits for r, film in ratings if film == c[0]]
     assert sorted(map(repr, map(tuple, made.joined.collect()))) == sorted(map(repr, expected))
     assert (made.credits_preview.count(), made.ratings_preview.count()) == (5, 5)
+
+
+def test_films_stored_by_key_join_without_a_shuffle(spark, scratch, film_tables):
+    credits, ratings = film_tables
+    names = films.store_by_film(credits, ratings, scratch, f"films_{uuid.uuid4().hex[:8]}", buckets=3)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for join in (films.credit_rating_join, films.credits_with_ratings_left):
+        stored = join(*map(session.table, names))
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, join(credits, ratings).collect()))
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan

@@ -69,12 +69,14 @@ def all_jobs():
 UNPARTITIONED_WINDOW = "Window ["
 # Jobs that apply a user's Python function, or number rows over Arrow batches.
 IN_PYTHON = ("resolve_actor_names", "actor_career_spells", "number_order_lines", "enrich_people")
+# Jobs that compare text by Unicode case folding, which Spark has no function for.
+FOLDING = ("repair_film_ratings", "film_catalogue", "complete_people")
 
 
 @pytest.mark.parametrize("job", list(all_jobs()))
 def test_every_job_stays_in_the_jvm_and_never_windows_the_whole_table(spark, small_tables, job):
     text = plan(job(spark, small_tables))
-    assert any(node in text for node in ("EvalPython", "MapInArrow")) == (job.__name__ in IN_PYTHON)
+    assert any(node in text for node in ("EvalPython", "MapInArrow")) == (job.__name__ in IN_PYTHON + FOLDING)
     for line in text.splitlines():
         if UNPARTITIONED_WINDOW in line:
             assert "], [], [" not in line, line
