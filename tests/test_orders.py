@@ -107,6 +107,14 @@ def test_number_order_lines_dense(spark):
     assert numbered[0]["order_ts"] is None
 
 
+def test_lines_are_not_dealt_by_file_name_to_leave_files_out(spark, capsys):
+    raw = raw_lines(spark, [line("1", "A", file="a.csv"), line("2", "A", file="b.csv"), line("3", "A", file="b.csv")])
+    left = store.without_files(raw, spark.createDataFrame([("b.csv",)], "file_name string").checkpoint())
+    assert [r.order_id for r in left.collect()] == ["1"]
+    left.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_publish_and_merge_late_files(spark, scratch):
     data = [
         line("1", "A", date="12/30/19 10:00", file="orders_2019_12.csv"),
