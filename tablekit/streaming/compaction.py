@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,17 +82,21 @@ def compact_store(spark: SparkSession, store: str, target_bytes: int = 128 << 20
 
 def _rewrite(spark: SparkSession, store: str, crowded: list[tuple]) -> tuple[list[str], list[str]]:
     """Write the lines of crowded months anew, outside the store: (old files, new files)."""
-    months = spark.createDataFrame(crowded, "in_year int, in_month int, parts int")
+    firsts = accumulate((parts for *_, parts in crowded), initial=0)
+    months = spark.createDataFrame([(*month, first) for month, first in zip(crowded, firsts)], "in_year int, in_month int, parts int, first int")
     match = F.col("year").eqNullSafe(F.col("in_year")) & F.col("month").eqNullSafe(F.col("in_month"))
     # A row's place in its file deals it to a part, so that copies of a line spread as well and a
     # task run again deals the same way.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     lines = spark.read.schema(CLEAN_SCHEMA_DDL).parquet(store).select("*", place.alias("place"), F.col("_metadata.file_name").alias("file"))
-    chosen = lines.join(months, match)
+    # One row per month goes to the lines; dealt by month, all lines of one would meet in one task.
+    chosen = lines.join(F.broadcast(months), match)
     old = [r.file for r in chosen.select("file").distinct().collect()]
     staging = work_dir(spark, "compaction")
-    dealt = chosen.withColumn("part", F.pmod("place", "parts")).repartition(sum(parts for *_, parts in crowded), *MONTH, "part")
-    dealt.drop("place", "file", "in_year", "in_month", "parts", "part").write.partitionBy(*MONTH).parquet(staging)
+    # Each part has a task of its own, which writes one file.
+    part = (F.col("first") + F.pmod("place", "parts")).cast("int")
+    dealt = chosen.repartitionById(sum(parts for *_, parts in crowded), part)
+    dealt.drop("place", "file", "in_year", "in_month", "parts", "first").write.partitionBy(*MONTH).parquet(staging)
     return old, spark.read.schema(CLEAN_SCHEMA_DDL).parquet(staging).inputFiles()
 
 

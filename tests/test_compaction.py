@@ -87,3 +87,14 @@ def test_a_stopped_run_loses_and_doubles_nothing(spark, scratch, monkeypatch, st
         assert rows(streaming.read_clean_store(spark, f"{scratch}/store")) == stored
     assert {after for *_, after in rows(compaction.compact_store(spark, f"{scratch}/store"))} == {1}
     assert json.loads(compaction.read_text(spark, f"{scratch}/store/{compaction.PENDING}")) == {}
+
+
+def test_each_part_of_a_month_is_a_file(spark, scratch):
+    for n in range(10):
+        lines = [(f"{n}-{i}", "Pen", "1", "2.5", "01/05/19 10:00", "1 Oak St, Port Alder, CA 94012", None, f"f{n}") for i in range(30)]
+        spark.createDataFrame(lines, orders.RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{n:03d}")
+    stored = ingest(spark, scratch)
+    [month] = compaction.months_of_store(spark, f"{scratch}/store").collect()
+    got = rows(compaction.compact_store(spark, f"{scratch}/store", target_bytes=-(-month.bytes // 8)))
+    assert got == [(2019, 1, 300, 10, 8)]
+    assert rows(streaming.read_clean_store(spark, f"{scratch}/store")) == stored
