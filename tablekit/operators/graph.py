@@ -3,8 +3,8 @@
 Co-stars are actors sharing a film. Connectivity and hop distances do not need the
 co-star edge list: they run on the bipartite graph of items and groups, whose size is the
 number of memberships rather than the sum of squared group sizes, and so does PageRank with
-weighted edges. With edges of equal weight it needs the distinct co-star pairs, which come from
-the salted pair generator.
+weighted edges. With edges of equal weight it also needs the pairs that share several films,
+which are counted once with the salted pair generator.
 
 Each round is a few joins and aggregations. The state carried between rounds is written
 to the reliable checkpoint folder, so lineage stays short and a lost executor only costs
@@ -105,7 +105,6 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-6,
     max_rounds: int = 200,
-    checkpoint_every: int = 5,
     max_group_items: int = 2048,
     max_degree_per_task: int = 100_000,
     weighted: bool = False,
@@ -119,92 +118,96 @@ def pagerank(
     if ``weighted``, as much as there are groups that its two items share.
     """
     members = _members(df, group_cols, item_col)
-    if weighted:
-        vertices, incoming, held = _shares_by_group(members)
-    else:
-        vertices, incoming, held = _shares_by_edge(members, max_group_items, max_degree_per_task)
+    # Numbers stand for the names until the end, so that a round moves and compares little.
+    items = members.select("item").distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    vertices, incoming, held = _shares(members, items, weighted, max_group_items, max_degree_per_task)
     try:
-        return _iterate(vertices, incoming, damping, tolerance, max_rounds, checkpoint_every)
+        return _iterate(items, vertices, incoming, damping, tolerance, max_rounds)
     finally:
-        for edges in held:
-            edges.unpersist()
+        for links in held:
+            links.unpersist()
+
 
+def _shares(
+    members: DataFrame, items: DataFrame, weighted: bool, max_group_items: int, max_degree_per_task: int
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame], list[DataFrame]]:
+    """What each item receives in a round, without a list of all edges: what each of its groups sends
+    in total, less its own part. Two items that share several groups would count once for each. That is their
+    weight; for edges of weight 1 the surplus is taken off again, from a list of only those pairs.
 
-def _shares_by_group(members: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame], list[DataFrame]]:
-    """Weighted edges without a list of them: an item receives what each of its groups sends in
-    total, less its own part. The memberships are kept once by item and once by group, so a
-    round only shuffles ranks and partial sums."""
+    The memberships are kept once by item and once by group, so a round only shuffles ranks and
+    partial sums. An item with more than ``max_degree_per_task`` links has them split over several
+    partitions; its share is sent to each of them."""
     sizes = members.groupBy(GROUP).agg((F.count("*") - 1).alias("others")).where("others > 0")
-    numbered = sizes.withColumn("group", F.monotonically_increasing_id()).checkpoint(eager=True)
-    linked = members.join(numbered, GROUP).select("item", "group", "others")
+    groups = sizes.withColumn("group", F.monotonically_increasing_id()).checkpoint(eager=True)
+    linked = members.join(groups, GROUP).join(items, "item").select("id", "group", "others").checkpoint(eager=True)
+    totals = linked.groupBy("id").agg(F.sum("others").alias("total"), F.count("*").alias("groups"))
+    vertices = items.select("id").join(totals, "id", "left").fillna(0)
+    links = F.col("groups")
+    if not weighted:
+        pairs = group_pairs(linked.select(F.col("group").alias(GROUP), F.col("id").alias("item")), "id", "other", max_group_items)
+        again = pairs.groupBy("id", "other").agg((F.count("*") - 1).alias("surplus")).where("surplus > 0").checkpoint(eager=True)
+        again = again.union(again.select("other", "id", "surplus"))
+        surplus = again.groupBy("id").agg(F.sum("surplus").alias("surplus"), F.count("*").alias("partners"))
+        vertices = vertices.join(surplus, "id", "left").fillna(0).withColumn("total", F.col("total") - F.col("surplus"))
+        links = F.greatest("groups", "partners")
+    fan = F.greatest(F.ceil(links / F.lit(max_degree_per_task)), F.lit(1)).cast("int")
+    vertices = vertices.select("id", "total", "groups", fan.alias("fan")).checkpoint(eager=True)
+    # At most one item for every max_degree_per_task links.
+    wide = F.broadcast(vertices.where("fan > 1").select("id", "fan"))
     parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_item = linked.repartition(parts, "item").persist()
-    by_group = linked.select("item", "group").repartition(parts, "group").persist()
-    totals = by_item.groupBy("item").agg(F.sum("others").alias("total"), F.count("*").alias("groups"))
-    vertices = members.select("item").distinct().join(totals, "item", "left").fillna({"total": 0, "groups": 0})
 
-    def incoming(ranks: DataFrame) -> DataFrame:
-        shares = ranks.select("item", (F.col("rank") / F.col("total")).alias("share"), "groups")
-        sent = by_item.join(shares, "item").groupBy("group").agg(F.sum("share").alias("sent"))
-        own = shares.select("item", -F.col("groups") * F.col("share"))
-        return by_group.join(sent, "group").select("item", "sent").union(own).groupBy("item").agg(F.sum("sent").alias("incoming"))
-
-    return vertices, incoming, [by_item, by_group]
-
-
-def _shares_by_edge(members: DataFrame, max_group_items: int, max_degree_per_task: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame], list[DataFrame]]:
-    """Edges of weight 1, of which each pair of items has one however many groups it shares.
-
-    The edge list is partitioned by source once and reused by every round, so a round only
-    shuffles the rank vector and the partial sums. A source with more than
-    ``max_degree_per_task`` neighbours has its edges split over several partitions by a hash of
-    the neighbour; its share is sent to each of them."""
-    pairs = group_pairs(members, "a", "b", max_group_items).select("a", "b").distinct()
-    directed = pairs.toDF("src", "dst").union(pairs.select("b", "a")).checkpoint(eager=True)
-    degree = directed.groupBy(F.col("src").alias("item")).agg(F.count("*").alias("total"))
-    fan = F.ceil(F.col("total") / F.lit(max_degree_per_task)).cast("int")
-    wide = degree.where(F.col("total") > max_degree_per_task).select(F.col("item").alias("src"), fan.alias("fan"))
-    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64("dst"), F.coalesce(F.col("fan"), F.lit(1))).cast("int")
-    held = directed.join(wide, "src", "left").select("src", salt.alias("salt"), "dst").repartition(parts, "src", "salt").persist()
-    vertices = members.select("item").distinct().join(degree, "item", "left").fillna({"total": 0})
+    def by_source(edges: DataFrame, target: str) -> DataFrame:
+        salt = F.pmod(F.xxhash64(target), F.coalesce(F.col("fan"), F.lit(1))).cast("int")
+        dealt = edges.join(wide, "id", "left").withColumn("salt", salt).drop("fan").repartition(parts, "id", "salt")
+        return dealt.sortWithinPartitions("id", "salt").persist()
+
+    by_item = by_source(linked.select("id", "group"), "group")
+    by_group = linked.select("id", "group").repartition(parts, "group").sortWithinPartitions("group").persist()
+    held = [by_item, by_group] if weighted else [by_item, by_group, by_source(again, "other")]
 
     def incoming(ranks: DataFrame) -> DataFrame:
-        copies = F.explode(F.sequence(F.lit(0), fan - 1)).alias("salt")
-        share = ranks.select(F.col("item").alias("src"), (F.col("rank") / F.col("total")).alias("share"), copies)
-        return held.join(share, ["src", "salt"]).groupBy(F.col("dst").alias("item")).agg(F.sum("share").alias("incoming"))
+        share = (F.col("rank") / F.col("total")).alias("share")
+        copies = ranks.select("id", share, F.explode(F.sequence(F.lit(0), F.col("fan") - 1)).alias("salt"))
+        sent = by_item.join(copies, ["id", "salt"]).groupBy("group").agg(F.sum("share").alias("sent"))
+        received = by_group.join(sent, "group").select("id", "sent").union(ranks.select("id", -F.col("groups") * share))
+        for repeated in held[2:]:
+            received = received.union(repeated.join(copies, ["id", "salt"]).select("other", -F.col("surplus") * F.col("share")))
+        return received.groupBy("id").agg(F.sum("sent").alias("incoming"))
 
-    return vertices, incoming, [held]
+    return vertices, incoming, held
 
 
 def _iterate(
-    vertices: DataFrame, incoming: Callable[[DataFrame], DataFrame], damping: float, tolerance: float, max_rounds: int, checkpoint_every: int
+    items: DataFrame,
+    vertices: DataFrame,
+    incoming: Callable[[DataFrame], DataFrame],
+    damping: float,
+    tolerance: float,
+    max_rounds: int,
 ) -> DataFrame:
     """Power iteration over the items, with their ``total`` edge weight. ``incoming`` gives what each item receives from the ranks
     of items with neighbours (``total`` above 0)."""
     n = vertices.count()
     if not n:
-        return vertices.select("item", F.lit(0.0).alias("rank"))
-    held = ranks = vertices.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+        return items.select("item", F.lit(0.0).alias("rank"))
+    # Written in every round: a round names the ranks several times, so a plan over a few of them would soon be huge.
+    ranks = vertices.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
     dangling = ranks.where("total = 0").count() / n
-    try:
-        for i in range(1, max_rounds + 1):
-            received = F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(dangling / n)
-            updated = (
-                ranks.withColumnRenamed("rank", "old")
-                .join(incoming(ranks.where("total > 0")), "item", "left")
-                .select(*vertices.columns, "old", (F.lit((1.0 - damping) / n) + F.lit(damping) * received).alias("rank"))
-            )
-            updated = updated.checkpoint(eager=True) if i % checkpoint_every == 0 else updated.persist()
-            # One job per round: the largest relative change and the rank held by items
-            # without neighbours, which the next round spreads evenly.
-            change, dangling = updated.agg(
-                F.max(F.abs(F.col("rank") / F.col("old") - 1)), F.coalesce(F.sum(F.when(F.col("total") == 0, F.col("rank"))), F.lit(0.0))
-            ).first()
-            held.unpersist()
-            held, ranks = updated, updated.drop("old")
-            if change < tolerance:
-                return ranks.select("item", "rank").checkpoint(eager=True)
-        raise RuntimeError(f"ranks still changing by {change} of their value after {max_rounds} rounds")
-    finally:
-        held.unpersist()
+    for _ in range(max_rounds):
+        received = F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(dangling / n)
+        updated = (
+            ranks.withColumnRenamed("rank", "old")
+            .join(incoming(ranks.where("total > 0")), "id", "left")
+            .select(*vertices.columns, "old", (F.lit((1.0 - damping) / n) + F.lit(damping) * received).alias("rank"))
+            .checkpoint(eager=True)
+        )
+        # The largest relative change and the rank held by items without neighbours, which the
+        # next round spreads evenly.
+        change, dangling = updated.agg(
+            F.max(F.abs(F.col("rank") / F.col("old") - 1)), F.coalesce(F.sum(F.when(F.col("total") == 0, F.col("rank"))), F.lit(0.0))
+        ).first()
+        ranks = updated.drop("old")
+        if change < tolerance:
+            return ranks.join(items, "id").select("item", "rank").checkpoint(eager=True)
+    raise RuntimeError(f"ranks still changing by {change} of their value after {max_rounds} rounds")

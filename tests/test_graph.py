@@ -4,8 +4,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablekit.operators.graph import connected_components, hop_distances, pagerank
+from tablekit.operators.graph import _members, _shares, connected_components, hop_distances, pagerank
 
 
 def graph(data):
@@ -75,6 +76,17 @@ def test_pagerank_matches_power_iteration(spark):
         assert sum(got.values()) == pytest.approx(1.0)
 
 
+def test_pagerank_rounds_keep_memberships_and_repeated_pairs_only(spark):
+    data = [("f1", f"a{i:03d}") for i in range(200)] + [("f2", "a000"), ("f2", "a001")]
+    members = _members(make(spark, data), ["film"], "actor")
+    items = members.select("item").distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    vertices, _, held = _shares(members, items, False, 2048, 100_000)
+    assert {r["total"] for r in vertices.collect()} == {199}
+    assert sum(links.count() for links in held) == 2 * len(data) + 2
+    for links in held:
+        links.unpersist()
+
+
 def test_pagerank_fails_before_it_has_converged_and_leaves_no_cache(spark):
     cached = spark.sparkContext._jsc.getPersistentRDDs().size()
     with pytest.raises(RuntimeError):
