@@ -14,6 +14,7 @@ from tablekit.plans.staff import read_staff_export
 from tablekit.sources.files import (
     infer_csv_types,
     overwrite_partitions,
+    pieces_for,
     scan_partitioned,
     scan_tsv,
     write_csv,
@@ -169,3 +170,16 @@ def test_sorted_files_let_a_filter_skip_row_groups(spark, scratch):
         read[sort] = sum(r.has_min_max and r.min <= "NY" <= r.max for r in ranges) / len(ranges)
         assert spark.read.parquet(path).where("state = 'NY'").count() == lines.where("state = 'NY'").count()
     assert read[()] == 1 and read[("state",)] < 0.35
+
+
+def test_lines_of_one_folder_that_one_task_reads_are_written_by_several(spark, scratch):
+    lines = spark.range(100_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit(2019).alias("year")).coalesce(1)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        write_partitioned(lines, f"{scratch}/store", ["year"], pieces=pieces_for(50_000_000))
+    finally:
+        spark.conf.set(size, before)
+    assert len(glob.glob(f"{scratch}/store/year=2019/*.parquet")) > 1
+    assert rows(spark.read.parquet(f"{scratch}/store")) == rows(lines)
