@@ -107,6 +107,14 @@ def test_number_order_lines_dense(spark):
     assert numbered[0]["order_ts"] is None
 
 
+def test_lines_are_numbered_in_as_many_parts_as_asked_for(spark):
+    clean = orders.clean_order_lines(raw_lines(spark, [line(str(i), "A") for i in range(100)]))
+    numbered = orders.number_order_lines(clean, 9)
+    assert numbered.rdd.getNumPartitions() == 9
+    assert numbered.columns == ["line_no", *clean.columns]
+    assert sorted(numbered.drop("line_no").collect()) == sorted(clean.collect())
+
+
 def test_lines_are_not_dealt_by_file_name_to_leave_files_out(spark, capsys):
     raw = raw_lines(spark, [line("1", "A", file="a.csv"), line("2", "A", file="b.csv"), line("3", "A", file="b.csv")])
     left = store.without_files(raw, spark.createDataFrame([("b.csv",)], "file_name string").checkpoint())
