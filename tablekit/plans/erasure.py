@@ -18,7 +18,7 @@ from tablekit.functions.text import folded_text
 from tablekit.operators.udfs import udf_scalar
 from tablekit.plans.store import CLUSTERED, PARTITIONS, STORE_SCHEMA_DDL, partition_predicate
 from tablekit.session import path_exists, read_text, replace_text
-from tablekit.sources.files import overwrite_partitions, scan_partitioned
+from tablekit.sources.files import overwrite_partitions, pieces_for, scan_partitioned
 
 STAGED = "_erasure/lines"
 PENDING = "_erasure/pending.json"
@@ -31,7 +31,7 @@ def finish_erasure(spark: SparkSession, store: str) -> None:
     if not months:
         return
     left = spark.read.schema(STORE_SCHEMA_DDL).parquet(f"{store}/{STAGED}")
-    overwrite_partitions(left, store, PARTITIONS, sort=CLUSTERED)
+    overwrite_partitions(left, store, PARTITIONS, sort=CLUSTERED, pieces=pieces_for(sum(lines for *_, lines in months)))
     # A month without any line left is not among those rows: it gets an empty file.
     for year, month, lines in months:
         if not lines:
