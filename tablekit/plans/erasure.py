@@ -20,6 +20,8 @@ from tablekit.plans.store import CLUSTERED, PARTITIONS, STORE_SCHEMA_DDL, partit
 from tablekit.session import path_exists, read_text, replace_text
 from tablekit.sources.files import overwrite_partitions, pieces_for, scan_partitioned
 
+#: So many addresses are sent to the lines; for more, the lines are dealt by address.
+FEW_ADDRESSES = 2_000_000
 STAGED = "_erasure/lines"
 PENDING = "_erasure/pending.json"
 
@@ -48,11 +50,12 @@ def addresses_of_orders(spark: SparkSession, store: str, ending: str = "00") ->
     return scan_partitioned(spark, store, STORE_SCHEMA_DDL).where(F.col("order_id").endswith(ending)).select("address").distinct()
 
 
-def erase_addresses(spark: SparkSession, store: str, addresses: DataFrame) -> DataFrame:
+def erase_addresses(spark: SparkSession, store: str, addresses: DataFrame, few: int = FEW_ADDRESSES) -> DataFrame:
     """Remove every stored line at one of the ``addresses``, whatever its case and white space.
 
     Returns one row per ``year`` and ``month`` that the store held: ``lines_erased`` and
     ``lines_left``. Months without such lines keep their files. Erasing again removes nothing.
+    Up to ``few`` stored spellings of the addresses go to the lines, which then stay where they are read.
     """
     store = store.rstrip("/")
     finish_erasure(spark, store)
@@ -62,6 +65,8 @@ def erase_addresses(spark: SparkSession, store: str, addresses: DataFrame) -> Da
     spellings = lines.select("address").distinct().withColumn("folded", fold("address"))
     # Written once: the request may itself be read from the store that changes below.
     gone = spellings.join(asked, "folded", "left_semi").select("address", F.lit(True).alias("gone")).checkpoint()
+    if gone.count() <= few:
+        gone = F.broadcast(gone)
     marked = lines.join(gone, "address", "left")
     erased = F.count("gone")
     # One row per month.

@@ -42,6 +42,13 @@ def test_lines_go_and_other_months_keep_their_files(spark, order_store):
     assert {r.lines_erased for r in again.collect()} == {0}
 
 
+@pytest.mark.parametrize("few", [0, 1, 100])
+def test_many_addresses_go_like_few(spark, order_store, few):
+    report = erasure.erase_addresses(spark, order_store, asked(spark, HERE), few=few)
+    assert rows(report) == [(None, None, 1, 0), (2019, 3, 3, 2), (2019, 4, 1, 0), (2019, 5, 0, 1)]
+    assert rows(store.read_store(spark, order_store), "order_id") == [("3",), ("3",), ("5",)]
+
+
 def test_store_takes_new_files_afterwards(spark, order_store):
     erasure.erase_addresses(spark, order_store, asked(spark, HERE))
     late = raw_lines(spark, [line("7", "G", date="04/02/19 10:00", address=THERE, received=dt.datetime(2019, 5, 2), file="orders_2019_05.csv")])
